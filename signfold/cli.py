@@ -85,7 +85,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _hand_in(spark: SparkSession, args: argparse.Namespace) -> int:
     """Cluster, merge and verify in one run that resumes where it stopped."""
-    return _verdict(HandIn(spark, args.edges, args.output, strict=args.strict, **_sweep(args)).run())
+    job = HandIn(spark, args.edges, args.output, strict=args.strict, **_sweep(args))
+    return _verdict(job.run())
 
 
 def _suite(spark: SparkSession, args: argparse.Namespace) -> None:

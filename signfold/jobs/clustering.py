@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from signfold.functions.ranks import DEFAULT_SEED, DEFAULT_TRIALS, DEFAULT_WIDTH, murmur_rank
 from signfold.learning.same_group import learn_signs
-from signfold.operators.bucket import best_bucket_trial, multilevel_bucket_clustering
+from signfold.operators.bucket import best_bucket_trial, bucket_clustering
 from signfold.operators.costs import agreement_ratio
-from signfold.operators.graph import ENDS, both_directions, graph_vertices
-from signfold.operators.labels import label_vertices
+from signfold.operators.graph import ENDS, graph_vertices
 from signfold.operators.pivot import pivot_clustering
 from signfold.operators.sizes import cluster_count, cluster_sizes, largest_clusters
 from signfold.plans.scratch import materialize
@@ -90,8 +89,8 @@ def pivot_report(edges: DataFrame, assignment: DataFrame, k: int = 10) -> DataFr
         F.struct(F.sum("size").alias("n_vertices"), F.count("*").alias("n_clusters"))
     )
     fit = agreement_ratio(edges, assignment).select(F.struct("n_edges", "ratio"))
-    top = largest_clusters(assignment, k).withColumns({"shape": shape.scalar(), "fit": fit.scalar()})
-    return top.select(
+    top = largest_clusters(assignment, k)
+    return top.withColumns({"shape": shape.scalar(), "fit": fit.scalar()}).select(
         "place",
         "cluster_id",
         "size",
@@ -102,13 +101,14 @@ def pivot_report(edges: DataFrame, assignment: DataFrame, k: int = 10) -> DataFr
     )
 
 
-def cluster_by_learned_signs(edges: DataFrame, judgements: DataFrame, signs_path: str) -> DataFrame:
+def cluster_by_learned_signs(
+    edges: DataFrame, judgements: DataFrame, signs_path: str, trials: int = 1
+) -> DataFrame:
     """Sign an unweighted graph with a model of the judged pairs, and cluster it by those signs.
 
-    The signs are kept as a Parquet table at ``signs_path``. Returns ``(id, cluster_id)``.
+    The signs are kept as a Parquet table at ``signs_path``. Returns ``(id, cluster_id)`` from the
+    best of ``trials`` undirected bucket sweeps.
     """
-    spark = edges.sparkSession
-    write_table(learn_signs(edges, judgements), signs_path)
-    signed = spark.read.parquet(signs_path).select(*ENDS, F.col("sign").alias("weight"))
-    clusters = multilevel_bucket_clustering(both_directions(signed))
-    return label_vertices(graph_vertices(edges), clusters)
+    signs = write_table(learn_signs(edges, judgements), signs_path)
+    signed = signs.select(*ENDS, F.col("sign").alias("weight"))
+    return bucket_clustering(signed, trials, vertices=graph_vertices(edges), directed=False)

@@ -19,6 +19,8 @@ from signfold.sources.text import read_assignment, read_weighted_edges
 
 logger = logging.getLogger(__name__)
 
+MERGED_FILE = "clustering.csv"
+
 
 class HandIn:
     """Cluster edge files by rank buckets, merge the output into one file, and verify that file.
@@ -55,7 +57,7 @@ class HandIn:
         stages: dict[str, Callable[[str], None]] = {
             "edges": self._parse,
             "parts": self._cluster,
-            "clustering.csv": self._merge,
+            MERGED_FILE: self._merge,
             "report": self._verify,
         }
         resuming = True
@@ -91,7 +93,7 @@ class HandIn:
 
     def _verify(self, output: str) -> None:
         edges, winner = self._read("edges"), self._read("winner").first()
-        merged = read_assignment(self._spark, (self._folder / "clustering.csv").literal, strict=True)
+        merged = read_assignment(self._spark, (self._folder / MERGED_FILE).literal, strict=True)
         n_vertices, n_clusters = cluster_sizes(merged).agg(total("size"), F.count("*")).first()
         report = verify_clustering(edges, merged).select(
             F.lit(edges.count()).cast("bigint").alias("n_edges"),

@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signfold.learning.classifier import Prediction, fit, is_held_out, predict_held_out
-from signfold.operators.graph import (
-    ENDS,
-    decided_pairs,
-    join_ends,
-    simple_pairs,
-    vertex_degrees,
-)
+from signfold.operators.graph import ENDS, decided_pairs, join_ends, simple_pairs, vertex_degrees
 from signfold.operators.triangles import POSITIVE, UNSIGNED, ForwardLists
 from signfold.plans.scratch import materialize
 
@@ -36,8 +30,12 @@ def learn_signs(edges: DataFrame, judgements: DataFrame) -> DataFrame:
     """
     examples = _examples(edges, _verdicts(judgements).where(~is_held_out()))
     model = fit(examples, list(_features()))
-    scored = examples.where(F.col("is_edge") == 1).select(*ENDS, model.probability().alias("p_same"))
-    return scored.withColumn("sign", F.when(F.col("p_same") >= 0.5, 1).otherwise(-1).cast("tinyint"))
+    sign = F.when(F.col("p_same") >= 0.5, 1).otherwise(-1).cast("tinyint")
+    return (
+        examples.where(F.col("is_edge") == 1)
+        .select(*ENDS, model.probability().alias("p_same"))
+        .withColumn("sign", sign)
+    )
 
 
 def _verdicts(judgements: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ with no bound on its cost, so several sweeps with different seeds are tried.
 
 All sweeps advance together, with ``trial`` in every key: the number of Spark steps is the number of
 buckets, whatever the number of trials. An edge votes once per sweep, in the step of its source, and
-the state holds only the vertices that have made a choice.
+the state holds only the vertices that have had their turn.
 """
 
 import itertools
@@ -43,7 +43,7 @@ from signfold.operators.labelings import Labelings
 from signfold.operators.labels import label_edges, same_cluster
 from signfold.operators.merges import apply_merges, best_merges, compose_levels
 from signfold.plans.scratch import materialize, materialize_observed, release
-from signfold.plans.skew import HotKeys, spread_join
+from signfold.plans.skew import HotKeys, colocate, hot_keys, spread_join
 
 logger = logging.getLogger(__name__)
 
@@ -234,7 +234,7 @@ def _net_votes(edges: DataFrame) -> DataFrame:
 
 def _contract(votes: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     return (
-        label_edges(votes, labels, hubs=hubs)
+        label_edges(votes, labels, keep_unlabelled=True, hubs=hubs)
         .where(~same_cluster())
         .groupBy(F.col("src_cluster").alias("src"), F.col("dst_cluster").alias("dst"))
         .agg(F.sum("net").alias("net"))
@@ -249,35 +249,44 @@ def _sweep(
     votes = materialize(
         spread_join(votes, schedule.withColumnRenamed("id", "src"), "src", hot=hubs)
     )
-    moved = materialize(_as_labels(_choose(_due(votes, trials, 0), F.col("dst"))))
-    for bucket in range(1, n_buckets):
-        previous, moved = moved, materialize(_step(_due(votes, trials, bucket), moved))
+    busy_voters = hot_keys(votes, "src") if hubs else {}
+
+    buckets = F.array(*[f"bucket_{trial}" for trial in range(trials)])
+    turns = F.posexplode(buckets).alias("trial", "bucket")
+    ballots = votes.select(turns, *ENDS, "net")
+    starters = schedule.select(turns, "id", F.col("id").alias("cluster_id"))
+    # A vertex outside all buckets never chooses, but still needs its row in the end.
+    entry = F.least("bucket", F.lit(n_buckets - 1))
+
+    labels = None
+    for bucket in range(n_buckets):
+        due = ballots.where(ballots.bucket == bucket)
+        present = starters.where(entry == bucket).drop("bucket")
+        if labels is None:
+            due = due.withColumn("cluster_id", due.dst)
+        else:
+            moved = labels.where(labels.cluster_id != labels.id).withColumnRenamed("id", "dst")
+            due = spread_join(due, moved, "dst", "left", hubs, by=["trial"])
+            present = present.unionByName(labels)
+        giants = {} if labels is None else hot_keys(labels, "cluster_id")
+        merged = apply_merges(present, _choices(due, busy_voters), ["trial"], giants=giants)
+        previous, labels = labels, materialize(merged)
         release(previous)
-    runs = Labelings.of(moved, "trial", range(trials)).covering(schedule).materialized()
-    release(schedule, votes, moved)
-    return runs
-
-
-def _due(votes: DataFrame, trials: int, bucket: int) -> DataFrame:
-    """The votes cast in this bucket, once for each trial that puts their source there."""
-    turns = [F.when(F.col(f"bucket_{trial}") == bucket, trial) for trial in range(trials)]
-    due = votes.select(F.explode(F.array(*turns)).alias("trial"), *ENDS, "net")
-    return due.where(F.col("trial").isNotNull())
-
 
-def _step(due: DataFrame, moved: DataFrame) -> DataFrame:
-    """Let a bucket choose. A label changes only in its own bucket, so no chooser has moved yet."""
-    seen = spread_join(due, moved.withColumnRenamed("id", "dst"), ["trial", "dst"], "left")
-    choices = _choose(seen, F.coalesce("cluster_id", "dst"))
-    return apply_merges(moved, choices, ["trial"]).unionByName(_as_labels(choices))
-
-
-def _choose(due: DataFrame, label: Column) -> DataFrame:
-    gains = due.groupBy("trial", F.col("src").alias("src_cluster"), label.alias("dst_cluster"))
-    return best_merges(gains.agg(F.sum("net").alias("gain")), ["trial"])
+    runs = Labelings.of(labels, "trial", range(trials)).materialized()
+    release(schedule, votes, labels)
+    return runs
 
 
-def _as_labels(choices: DataFrame) -> DataFrame:
-    return choices.select(
-        "trial", F.col("src_cluster").alias("id"), F.col("dst_cluster").alias("cluster_id")
+def _choices(due: DataFrame, busy_voters: HotKeys) -> DataFrame:
+    """The merges of one bucket. A label changes only in its own bucket, so no voter has moved."""
+    votes = due.selectExpr(
+        "trial", "src AS src_cluster", "coalesce(cluster_id, dst) AS dst_cluster", "net"
+    )
+    gains = (
+        colocate(votes, ["trial", "src_cluster"], busy_voters)
+        .groupBy("trial", "src_cluster", "dst_cluster")
+        .agg(F.sum("net").alias("gain"))
     )
+    # The choices are already partitioned for the join that follows; a broadcast would add a job.
+    return best_merges(gains, ["trial"]).hint("merge")

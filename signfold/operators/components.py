@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     levels = []
     for step in itertools.count():
         levels.append(materialize(_lowest_neighbors(live, step)))
-        between = label_edges(live, levels[-1]).select("src_cluster", "dst_cluster").toDF(*ENDS)
+        labelled = label_edges(live, levels[-1], keep_unlabelled=True)
+        between = labelled.select("src_cluster", "dst_cluster").toDF(*ENDS)
         contracted, n_pairs = materialize_counted(simple_pairs(between))
         logger.info("%d pairs are left after %d contraction(s)", n_pairs, step + 1)
         release(live)

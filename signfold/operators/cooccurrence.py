@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signfold.operators.graph import simple_pairs
-from signfold.plans.limits import shuffle_partitions
+from signfold.plans.limits import fan_out
 from signfold.plans.scratch import materialize, release
 from signfold.plans.skew import hot_keys, spread_join
 
@@ -21,8 +21,7 @@ def cooccurrence_edges(rows: DataFrame, basket: str, item: str) -> DataFrame:
     named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
     entries = materialize(named.dropna().distinct())
     sized = _with_size(_with_size(entries, entries, "basket"), entries, "item")
-    # The work that follows is far heavier than these bytes suggest, so keep every partition.
-    links = materialize(sized.repartition(shuffle_partitions(rows.sparkSession), "basket", "item"))
+    links = materialize(fan_out(sized, "basket", "item"))
     item_is_busier = F.col("item_size") >= F.col("basket_size")
 
     from_items = (
@@ -39,6 +38,7 @@ def cooccurrence_edges(rows: DataFrame, basket: str, item: str) -> DataFrame:
             shared.withColumnRenamed("item", "src"),
             shared.withColumnRenamed("item", "dst"),
             ["corner", "opposite"],
+            "inner",
         )
         .where(F.col("src") < F.col("dst"))
         .select("src", "dst")
@@ -52,7 +52,7 @@ def _with_size(rows: DataFrame, entries: DataFrame, side: str) -> DataFrame:
     """Add the size of each row's basket or item. One of size 1 is on no cycle and is left out."""
     size = f"{side}_size"
     sizes = entries.groupBy(side).agg(F.count("*").alias(size)).where(F.col(size) >= 2)
-    return spread_join(rows, sizes, side, hot=hot_keys(entries, side))
+    return spread_join(rows, sizes, side, "inner", hot_keys(entries, side))
 
 
 def _paths(links: DataFrame, corner_is_busier: Column, corner: str, via: str) -> DataFrame:
@@ -63,7 +63,7 @@ def _paths(links: DataFrame, corner_is_busier: Column, corner: str, via: str) ->
 
     starts = links.where(corner_is_busier).select(via, stop("start"))
     return (
-        spread_join(links.select(via, stop("end")), starts, via)
+        spread_join(links.select(via, stop("end")), starts, via, "inner")
         .where(F.col("end") < F.col("start"))
         .select(
             F.col("start")[corner].alias("corner"), F.col("end")[corner].alias("opposite"), via

@@ -166,7 +166,7 @@ def find_hubs(edges: DataFrame) -> HotKeys:
 
 
 def join_ends(
-    edges: DataFrame, table: DataFrame, how: str = "inner", hubs: HotKeys | None = None
+    edges: DataFrame, table: DataFrame, how: str = "left", hubs: HotKeys | None = None
 ) -> DataFrame:
     """Join a table with one row per ``id`` to both ends of the edges, spreading out the hubs.
 
@@ -177,7 +177,7 @@ def join_ends(
         hubs = find_hubs(edges)
     for end in ENDS:
         names = [end if name == "id" else f"{end}_{name}" for name in table.columns]
-        edges = spread_join(edges, table.toDF(*names), end, how, hubs)
+        edges = spread_join(edges, table.toDF(*names), end, how, hubs, keep_lane=end == "src")
     return edges
 
 

@@ -55,7 +55,7 @@ def same_cluster() -> Column:
 def cluster_graph(
     edges: DataFrame, assignment: DataFrame, *, hubs: HotKeys | None = None
 ) -> DataFrame:
-    """Contract each cluster to one vertex: ``(cluster_a, cluster_b, n_pos, n_neg)``.
+    """Shrink each cluster to one vertex: ``(cluster_a, cluster_b, n_pos, n_neg)``.
 
     The smaller label comes first, and the edges inside a cluster give a row with equal labels.
     """

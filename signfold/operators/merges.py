@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signfold.operators.graph import find_hubs, graph_vertices, sign_counts, sign_edges
-from signfold.operators.labels import label_edges, label_vertices
+from signfold.operators.graph import edge_ends, find_hubs, sign_counts, sign_edges, usable_edges
+from signfold.operators.labels import label_vertices
 from signfold.plans.skew import HotKeys, spread_join
 
 
@@ -22,12 +22,14 @@ def merge_gains(
         negative edges. A vertex's own label is a candidate too if an edge leads there.
     """
     hubs = find_hubs(edges)
+    followers = assignment.where(F.col("cluster_id") != F.col("id")).select("id", "cluster_id")
+    votes = usable_edges(edges)
+    votes = spread_join(votes, followers.toDF("src", "label"), "src", "left_anti", hubs)
     if active is not None:
-        edges = spread_join(edges, active.select("id").toDF("src"), "src", "left_semi", hubs)
+        votes = spread_join(votes, active.select("id").toDF("src"), "src", "left_semi", hubs)
     return (
-        label_edges(edges, assignment, keep_unlabelled=True, hubs=hubs)
-        .where(F.col("src") == F.col("src_cluster"))
-        .groupBy("src_cluster", "dst_cluster")
+        spread_join(votes, followers.toDF("dst", "label"), "dst", hot=hubs)
+        .groupBy(F.col("src").alias("src_cluster"), F.coalesce("label", "dst").alias("dst_cluster"))
         .agg(*sign_counts())
         .withColumn("gain", F.col("n_pos") - F.col("n_neg"))
     )
@@ -61,7 +63,7 @@ def apply_merges(
     hot keys among the labels, for an assignment that is costly to compute twice.
     """
     renames = merges.select(*by, F.col("src_cluster").alias("cluster_id"), "dst_cluster")
-    return spread_join(assignment, renames, [*by, "cluster_id"], "left", giants).select(
+    return spread_join(assignment, renames, "cluster_id", "left", giants, by=by).select(
         *by, "id", F.coalesce("dst_cluster", "cluster_id").alias("cluster_id")
     )
 
@@ -91,13 +93,13 @@ def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     outgoing = spread_join(sign_edges(edges), labelled.toDF("src"), "src", "left_anti", hubs)
     targets = assignment.select("id", "cluster_id").toDF("dst", "dst_cluster")
     gains = (
-        spread_join(outgoing, targets, "dst", hot=hubs)
+        spread_join(outgoing, targets, "dst", "inner", hubs)
         .groupBy(F.col("src").alias("src_cluster"), "dst_cluster")
         .agg(F.sum("sign").alias("gain"))
     )
     return (
-        graph_vertices(edges)
-        .join(labelled, "id", "left_anti")
+        spread_join(edge_ends(edges), labelled, "id", "left_anti", hubs)
+        .distinct()
         .join(best_merges(gains).withColumnRenamed("src_cluster", "id"), "id", "left")
         .select("id", F.coalesce("dst_cluster", "id").alias("cluster_id"), "gain")
     )

@@ -17,8 +17,9 @@ from signfold.plans.skew import spread_join
 
 DEFAULT_PERMILLES = (250, 500, 900, 990, 999)
 
-# 2^14 registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
+# 2^15 registers give a standard error of 0.6%.
+_SKETCH_BITS = 15
+_SKETCH_MERGERS = 1000
 # Positions in the sorted order are right to within one part in this many.
 _QUANTILE_ACCURACY = 20_000
 # How many standard deviations fit into the error that a sampled estimate promises.
@@ -34,10 +35,20 @@ def approx_graph_size(edges: DataFrame) -> DataFrame:
     src, dst = F.col("src"), F.col("dst")
     pair = F.when(src != dst, F.xxhash64(F.least(src, dst), F.greatest(src, dst)))
     vertices = F.hll_union(F.hll_sketch_agg(src, _SKETCH_BITS), F.hll_sketch_agg(dst, _SKETCH_BITS))
-    return usable_edges(edges).agg(
-        F.count("*").alias("n_edges"),
-        F.hll_sketch_estimate(vertices).alias("n_vertices"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(pair, _SKETCH_BITS)).alias("n_pairs"),
+    # Merged in two stages, so that no single task has to fetch a sketch from every input split.
+    return (
+        usable_edges(edges)
+        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(
+            F.count("*").alias("n_edges"),
+            vertices.alias("vertices"),
+            F.hll_sketch_agg(pair, _SKETCH_BITS).alias("pairs"),
+        )
+        .agg(
+            total("n_edges").alias("n_edges"),
+            F.hll_sketch_estimate(F.hll_union_agg("vertices")).alias("n_vertices"),
+            F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("n_pairs"),
+        )
     )
 
 
@@ -85,10 +96,10 @@ def sampled_signed_costs(
 
     relevant = spread_join(clusterings, materialize(graph_vertices(sample)), "id", "left_semi")
     solutions = Labelings.of(relevant, SOLUTION, labeling_names(clusterings, SOLUTION))
+    everything = F.lit(n_edges).cast("bigint")
+    estimate = F.col("signed_cost") * share(everything, F.col("n_edges"))
     return solutions.edge_scores(sample).select(
-        SOLUTION,
-        F.lit(n_edges).cast("bigint").alias("n_edges"),
-        (share(F.col("signed_cost"), F.col("n_edges")) * n_edges).alias("cost_estimate"),
+        SOLUTION, everything.alias("n_edges"), F.least(estimate, everything).alias("cost_estimate")
     )
 
 

@@ -1,10 +1,14 @@
 """How much data the library is willing to handle in one place."""
 
+import math
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
 TASK_ROWS_SETTING = "spark.signfold.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
+_BYTES_PER_HEAVY_TASK = 256 * 1024
+
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows beyond which one join key, or one block of a graph, is split up.
@@ -22,6 +26,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a DataFrame reads. Spark reports an unknown size as huge."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of work that is far heavier than the size of its input suggests.
+
+    Adaptive execution goes by bytes, and would merge such partitions into too few tasks.
+    """
+    wanted = math.ceil(input_bytes(frame) / _BYTES_PER_HEAVY_TASK)
+    return frame.repartition(max(1, min(wanted, shuffle_partitions(frame.sparkSession))), *keys)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a short list, such as the names of some runs, and fail rather than cut it short."""
     rows = frame.limit(limit + 1).collect()

@@ -58,12 +58,11 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return table, figures["n_rows"]
 
 
-def release(*tables: DataFrame) -> None:
-    """Free the storage of tables returned by `materialize`. Other DataFrames are left alone."""
+def release(*tables: DataFrame | None) -> None:
+    """Free the storage of tables returned by `materialize`. Anything else is left alone."""
     for table in tables:
-        path = _tables.pop(table, None)
-        if path is not None:
-            Location(table.sparkSession, path).delete()
+        if table in _tables:
+            Location(table.sparkSession, _tables.pop(table)).delete()
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -6,49 +6,64 @@ downstream relies on the join's partitioning, which is rarely true in graph code
 keys are found from a sample and salted here, and adaptive execution is left with the lighter ones.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signfold.plans.limits import shuffle_partitions, task_rows
+from signfold.plans.limits import input_bytes, shuffle_partitions, task_rows
 
 Key = str | Sequence[str]
-HotKeys = tuple[int, ...]
+
+# The fingerprint of each hot key value, heaviest first, and the number of lanes it is split into.
+HotKeys = Mapping[int, int]
 
 MAX_HOT_KEYS = 1000
+
 _SIGHTINGS_OF_A_HOT_KEY = 100
-_BYTES_PER_TASK_ROW = 64
-_LANES_PER_PARTITION = 4
+_BYTES_PER_TASK_ROW = 32
+# Lanes land in partitions by hash, so they have to be small for the load to even out.
+_LANES_PER_PARTITION = 32
 _LANE = "_lane"
 
 
 def hot_keys(rows: DataFrame, *keys: Key) -> HotKeys:
-    """Fingerprints of the key values that have more rows than one task should get.
+    """The key values that have more rows than one task should get.
 
-    Several keys of one type, such as both ends of an edge, are counted together in one pass. Only
-    the `MAX_HOT_KEYS` heaviest are returned; any other holds under a thousandth of the rows. The
+    Several keys of one type, such as both ends of an edge, are counted together in one pass, which
+    is skipped for an input too small to overload a task. A value gets lanes in proportion to its
+    share of the rows, so their total depends only on the number of partitions. Only the
+    `MAX_HOT_KEYS` heaviest values are fetched; any other holds under a thousandth of the rows. The
     answer steers the placement of rows, so a miss costs time but never changes a result.
     """
-    limit = task_rows(rows.sparkSession)
-    if _input_bytes(rows) <= limit * _BYTES_PER_TASK_ROW:
-        return ()
+    spark = rows.sparkSession
+    limit = task_rows(spark)
+    if input_bytes(rows) <= limit * _BYTES_PER_TASK_ROW:
+        return {}
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
-    fingerprints = F.array(*[F.xxhash64(*_columns(key)) for key in keys])
+    fingerprints = F.explode(F.array(*[_fingerprint(key) for key in keys])).alias("fingerprint")
+    sightings = rows.sample(fraction, seed=0).select(fingerprints).groupBy("fingerprint").count()
     heaviest = (
-        rows.sample(fraction, seed=0)
-        .select(F.explode(fingerprints).alias("fingerprint"))
-        .groupBy("fingerprint")
-        .count()
-        .where(F.col("count") > limit * fraction)
+        sightings.where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
+        .select("fingerprint", F.col("count") / sightings.agg(F.sum("count")).scalar())
     )
-    return tuple(row.fingerprint for row in heaviest.collect())
+    budget = _LANES_PER_PARTITION * shuffle_partitions(spark) * len(keys)
+    lanes = {fingerprint: math.ceil(share * budget) for fingerprint, share in heaviest.collect()}
+    return {fingerprint: n_lanes for fingerprint, n_lanes in lanes.items() if n_lanes > 1}
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Key,
+    how: str = "left",
+    hot: HotKeys | None = None,
+    *,
+    by: Sequence[str] = (),
+    keep_lane: bool = False,
 ) -> DataFrame:
     """Equi-join skewed ``rows`` to a ``lookup`` table that has few rows per key.
 
@@ -56,47 +71,57 @@ def spread_join(
     still broadcasts the lookup table if it measures it to be small.
 
     Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``. Where every row has a match,
+            prefer ``left``, which keeps Spark from broadcasting ``rows`` instead.
         hot: The result of `hot_keys`. Pass it when ``rows`` is costly to compute a second time, or
             is joined repeatedly. By default ``rows`` is sampled.
+        by: Further columns to join on, such as a trial number, that do not decide what is hot.
+        keep_lane: Hand the lanes on to a `spread_join` that follows at once with the same ``hot``,
+            so that copies of a row stay as finely divided as they are here.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    columns = _columns(on)
+    columns = [*by, *_columns(on)]
     if hot is None:
-        hot = hot_keys(rows, columns)
+        hot = hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, columns, how)
 
-    spark = rows.sparkSession
-    last_lane = F.when(_is_hot(columns, hot), _lane_count(spark) - 1).otherwise(0)
-    copies = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
-    dealt = rows.withColumn(_LANE, lane_of(spark, columns, hot))
-    return dealt.join(copies, [*columns, _LANE], how).drop(_LANE)
+    copies = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), _lane_count(on, hot) - 1)))
+    joined = rows.withColumn(_LANE, lane_of(rows, on, hot)).join(copies, [*columns, _LANE], how)
+    return joined if keep_lane else joined.drop(_LANE)
+
 
+def colocate(rows: DataFrame, key: Key, hot: HotKeys) -> DataFrame:
+    """Prepare for a chain of aggregations that all group by ``key`` or more.
 
-def lane_of(spark: SparkSession, key: Key, hot: HotKeys) -> Column:
+    Without hot keys, one shuffle by ``key`` serves the whole chain. With them the rows stay where
+    they are, so that each aggregation combines them on the map side before its own shuffle.
+    """
+    return rows if hot else rows.repartition(*_columns(key))
+
+
+def lane_of(rows: DataFrame, key: Key, hot: HotKeys) -> Column:
     """A number that splits the rows of a hot key into lanes, and is 0 for every other key.
 
-    It follows from the partition that a row comes from. That separates even exact copies of one
-    row, and unlike a random salt it is the same when a lost task runs again.
+    It is a hash of a row's integers and of the partition that the row comes from. That separates
+    even exact copies, and unlike a random salt it is the same when a lost task runs again.
     """
-    return F.when(_is_hot(key, hot), F.spark_partition_id() % _lane_count(spark)).otherwise(0)
+    if not hot:
+        return F.lit(0)
+    integers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
+    return F.pmod(F.hash(F.spark_partition_id(), *integers), _lane_count(key, hot))
 
 
-def _is_hot(key: Key, hot: HotKeys) -> Column:
-    return F.xxhash64(*_columns(key)).isin(list(hot))
+def _lane_count(key: Key, hot: HotKeys) -> Column:
+    lanes = F.expr("map({})".format(", ".join(f"{value}L, {n}" for value, n in hot.items())))
+    # A map is searched entry by entry, so the set test keeps the ordinary rows away from it.
+    return F.when(_fingerprint(key).isin(list(hot)), lanes[_fingerprint(key)]).otherwise(1)
 
 
-def _lane_count(spark: SparkSession) -> int:
-    return _LANES_PER_PARTITION * shuffle_partitions(spark)
+def _fingerprint(key: Key) -> Column:
+    return F.xxhash64(*_columns(key))
 
 
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
-
-
-def _input_bytes(frame: DataFrame) -> int:
-    """The size of the tables that a DataFrame reads. Spark reports an unknown size as huge."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))

@@ -32,12 +32,12 @@ def edge_files(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def result_folders(spark: SparkSession, data_dir: str, kind: str | None = None) -> dict[str, str]:
-    """``{folder: path}`` of the output folders archived in ``result_lines``, restored to scratch.
-
-    With ``kind``, the folders are those that ``result_folders`` lists as of that kind.
-    """
-    lines = listing = read_table(spark, data_dir, "result_lines")
-    if kind is not None:
-        listing = read_table(spark, data_dir, "result_folders").where(F.col("kind") == kind)
-    return restore_folders(lines, labeling_names(listing, "folder"), scratch_path(spark, "results"))
+def result_folders(spark: SparkSession, data_dir: str, kind: str) -> dict[str, str]:
+    """``{folder: path}`` of the archived output folders of one kind, restored to scratch."""
+    listing = read_table(spark, data_dir, "result_folders").where(F.col("kind") == kind)
+    return restore_folders(
+        read_table(spark, data_dir, "result_lines"),
+        labeling_names(listing, "folder"),
+        scratch_path(spark, "results"),
+        keep_order=False,
+    )

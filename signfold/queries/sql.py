@@ -203,7 +203,8 @@ def components(graph: str, ids: str) -> str:
         SELECT id, id FROM {ids}
         UNION ALL
         SELECT there, min(fresh.cluster_id)
-        FROM reach fresh JOIN links ON here = fresh.id JOIN recurring.reach so_far ON so_far.id = there
+        FROM reach fresh JOIN links ON here = fresh.id
+        JOIN recurring.reach so_far ON so_far.id = there
         WHERE fresh.cluster_id < so_far.cluster_id GROUP BY there)
     FROM reach)"""
 
@@ -274,10 +275,11 @@ def clustering_verdicts(graph: str, entries: str, names: str) -> str:
             WHEN (SELECT list(id ORDER BY id) FROM entries e WHERE e.solution = n.solution)
                 IS DISTINCT FROM (SELECT list(id ORDER BY id) FROM ids)
                 THEN 'coverage_gaps' END AS failed_check
-        FROM {names} n)
+        FROM {names} n),
+    passed AS (FROM entries JOIN checked USING (solution) WHERE failed_check IS NULL)
     SELECT solution, failed_check IS NULL AS valid, failed_check,
            if(valid, coalesce(complete_cost, 0), NULL) AS cost
-    FROM checked LEFT JOIN {scores("judged", "entries", "solution")} USING (solution))"""
+    FROM checked LEFT JOIN {scores("judged", "passed", "solution")} USING (solution))"""
 
 
 def matching_verdicts(graph: str, entries: str, names: str) -> str:

@@ -14,9 +14,13 @@ TUNING = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Vertex tables are far smaller than edge tables, so hashing them beats sorting the edges.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # The late steps of a loop have few bytes but still enough work for every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Every step of a loop generates the same classes as the step before.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loops build many plans, and these two make each one slower to build and to start.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 
 from pyspark.sql import SparkSession
@@ -10,17 +11,20 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 class Location:
-    """A file or folder, given as a plain path or as a URI such as ``hdfs://`` or ``s3a://``."""
+    """A file or folder, given as a plain path or as a URI such as ``hdfs://`` or ``s3a://``.
+
+    Attributes:
+        path: The absolute path, with its scheme.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self.path: str = self._path.toString()
+        self.path: str = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, relative_path: str) -> Location:
-        return Location(self._spark, f"{self.path}/{relative_path}")
+        return self._at(f"{self.path.rstrip('/')}/{relative_path}")
 
     def __str__(self) -> str:
         return self.path
@@ -28,17 +32,17 @@ class Location:
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self._path.getName()
+        return self.path.rpartition("/")[2]
 
     @property
     def parent(self) -> Location:
         """The folder that holds this location."""
-        return Location(self._spark, self._path.getParent().toString())
+        return self._at(self._handle().getParent().toString())
 
     @property
     def uri(self) -> str:
         """The percent-encoded form in which Spark reports the paths of the files it reads."""
-        return self._spark._jvm.org.apache.hadoop.fs.Path(self.path).toUri().toString()
+        return self._handle().toUri().toString()
 
     @property
     def literal(self) -> str:
@@ -47,39 +51,48 @@ class Location:
 
     def exists(self) -> bool:
         """Whether there is a file or a folder here."""
-        return self._fs.exists(self._path)
+        return self._fs.exists(self._handle())
 
     def is_folder(self) -> bool:
         """Whether there is a folder here."""
-        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+        return self._fs.isDirectory(self._handle())
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._handle()))
 
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
-        if not self._fs.mkdirs(self._path):
+        if not self._fs.mkdirs(self._handle()):
             raise OSError(f"could not create {self}")
 
     def make_empty_file(self) -> None:
         """Create an empty file. It must not exist yet."""
-        self._fs.create(self._path, False).close()
+        self._fs.create(self._handle(), False).close()
 
     def move_to(self, target: Location) -> None:
         """Rename within one filesystem, creating missing parents. The target must not exist."""
-        if target.exists():
+        destination = target._handle()
+        if self._fs.exists(destination):
             raise FileExistsError(target.path)
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._handle(), destination):
             raise OSError(f"could not move {self} to {target}")
 
     def delete(self) -> None:
         """Remove this location. Only for paths that the running application named and wrote."""
-        self._fs.delete(self._path, True)
+        self._fs.delete(self._handle(), True)
 
     def delete_on_exit(self) -> None:
         """Like `delete`, but put off until the application exits."""
-        self._fs.deleteOnExit(self._path)
+        self._fs.deleteOnExit(self._handle())
+
+    def _handle(self):
+        return self._hadoop_path(self.path)
+
+    def _at(self, path: str) -> Location:
+        other = copy.copy(self)
+        other.path = path
+        return other

@@ -42,10 +42,12 @@ def write_lines(lines: DataFrame, path: str) -> None:
         lines.write.text(staged.path)
 
 
-def write_table(rows: DataFrame, path: str) -> None:
-    """Write a Parquet folder, replacing earlier output."""
-    with _replacing(Location(rows.sparkSession, path)) as staged:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet folder, replacing earlier output, and return the written table."""
+    target = Location(rows.sparkSession, path)
+    with _replacing(target) as staged:
         rows.write.parquet(staged.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.literal)
 
 
 def check_replaceable(target: Location) -> None:

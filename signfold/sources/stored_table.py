@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 
 from signfold.plans.combine import union_all
 from signfold.plans.skew import spread_join
-from signfold.sources.filesystem import SUCCESS_MARKER, Location
+from signfold.sources.filesystem import Location
 
 MAX_DELTAS = 16
 
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_DELTA})-[0-9a-f]+")
+_MARKER = re.compile(rf"(?P<name>(?P<version>\d+)-(?P<kind>{_SNAPSHOT}|{_DELTA})-\w+)\.done")
 
 
 class _Write(NamedTuple):
@@ -29,9 +29,9 @@ class _Write(NamedTuple):
 class StoredTable:
     """A folder of numbered Parquet writes: the latest snapshot plus the deltas that follow it.
 
-    Every write goes to a new subfolder and counts only once Spark has marked it complete, so a stop
-    at any moment leaves the old or the new table whole. Writing a version that is already there
-    does nothing, which makes a replayed micro-batch harmless. There may be one writer at a time.
+    Every write goes to a new subfolder and counts only once a ``.done`` file stands beside it, so a
+    stop at any moment leaves the old or the new table whole. Writing a version that is already
+    there does nothing, which makes a replayed micro-batch harmless. Use one writer at a time.
 
     Args:
         schema: The columns, as DDL.
@@ -41,8 +41,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
         self._spark = spark
         self._folder = Location(spark, path)
-        self._schema = f"{schema}, _version bigint, _deleted boolean"
-        self._columns = StructType.fromDDL(schema).names
+        self._schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
+        self._columns = self._schema.names[:-2]
         self._key = list(key)
 
     def version(self) -> int:
@@ -116,20 +116,21 @@ class StoredTable:
         if version is None:
             version = latest + 1
         if version > latest:
-            folder = self._folder / f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-            rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(folder.path)
+            name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+            stamped = rows.withColumn("_version", F.lit(version)).to(self._schema)
+            stamped.write.parquet((self._folder / name).path)
+            (self._folder / f"{name}.done").make_empty_file()
 
     def _all_writes(self) -> list[_Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return [_Write(int(match[1]), match[2], match[0]) for match in matches]
+        """The complete writes, oldest first."""
+        markers = filter(None, map(_MARKER.fullmatch, self._folder.names()))
+        return [_Write(int(m["version"]), m["kind"], m["name"]) for m in markers]
 
     def _current_writes(self, before: int | None = None) -> list[_Write]:
         """The complete writes back to the last snapshot, newest first."""
         writes = []
         for write in reversed(self._all_writes()):
-            if before is not None and write.version >= before:
-                continue
-            if (self._folder / f"{write.name}/{SUCCESS_MARKER}").exists():
+            if before is None or write.version < before:
                 writes.append(write)
                 if write.kind == _SNAPSHOT:
                     break

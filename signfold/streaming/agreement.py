@@ -30,6 +30,8 @@ class DailyAgreementStream(StreamJob):
         assignment: The clustering to watch. A folder keeps the one it was first started with.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, folder: str, assignment: DataFrame, max_delay: timedelta = DEFAULT_MAX_DELAY
     ):
@@ -43,13 +45,19 @@ class DailyAgreementStream(StreamJob):
         self.labels.replace(assignment, version=0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        # This drops repeats as dropDuplicates would, but an aggregation combines the copies on the
+        # map side. In a stream, the current time is fixed per batch and is the same in a replay.
+        batch_time = F.current_timestamp()
         return (
             usable_edges(stream)
             .where(~F.col("removed"))
             .withColumn("arrival", F.timestamp_seconds(epoch_seconds("arrived_at")))
             .withWatermark("arrival", f"{self.max_delay // timedelta(seconds=1) + 1} seconds")
-            .dropDuplicates(["change_id", "arrival"])
-            .drop("arrival")
+            .withColumn("seen", batch_time)
+            .groupBy("arrival", *stream.columns)
+            .agg(F.min("seen").alias("first_seen"))
+            .where(F.col("first_seen") == batch_time)
+            .select(*stream.columns)
         )
 
     def commit(self, batch: DataFrame, version: int) -> None:

@@ -56,8 +56,8 @@ def replay(
     inbox = Location(spark, job.folder) / "inbox"
     if inbox.exists():
         raise FileExistsError(f"{inbox} has already received rows")
-    progress = _elapsed(history, arrival) if arrival else hashed_draw(DEFAULT_SEED, *history.columns)
-    turn = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
+    place = _elapsed(history, arrival) if arrival else hashed_draw(DEFAULT_SEED, *history.columns)
+    turn = F.least(F.floor(place * deliveries), F.lit(deliveries - 1))
     for delivery in range(deliveries):
         with staging_beside(inbox) as staged:
             history.where(turn == delivery).write.format(feed.file_format).save(staged.path)

@@ -55,7 +55,8 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Stored once, because every further use would read the source and run its state again.
         stored = materialize(batch, self.spark)
-        self.commit(stored, batch_id + 1)
+        if not stored.isEmpty():
+            self.commit(stored, batch_id + 1)
         release(stored)
 
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:

@@ -46,7 +46,7 @@ class SignFlipStream(StreamJob):
         affected = materialize(linked.where(F.col("is_new") | F.col("previous.is_new")))
 
         is_flip = (F.col("sign") + F.col("previous.sign")).eqNullSafe(0)
-        flips = affected.where(is_flip).withColumn("previous_change_id", F.col("previous.change_id"))
+        flips = affected.where(is_flip).selectExpr("*", "previous.change_id AS previous_change_id")
         retracted = affected.where(~is_flip & ~F.col("is_new"))
         self.history.append(affected.where("is_new"), version=version)
         self.flips.upsert(flips, deleted=retracted, version=version)
