@@ -284,8 +284,8 @@ def _choices(due: DataFrame, busy_voters: HotKeys) -> DataFrame:
         "trial", "src AS src_cluster", "coalesce(cluster_id, dst) AS dst_cluster", "net"
     )
     gains = (
-        colocate(votes, ["trial", "src_cluster"], busy_voters)
-        .groupBy("trial", "src_cluster", "dst_cluster")
+        colocate(votes, ["src_cluster", "trial"], busy_voters)
+        .groupBy("src_cluster", "trial", "dst_cluster")
         .agg(F.sum("net").alias("gain"))
     )
     # The choices are already partitioned for the join that follows; a broadcast would add a job.

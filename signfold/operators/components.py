@@ -37,7 +37,7 @@ logger = logging.getLogger(__name__)
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``(id, cluster_id)``: the smallest id that each vertex can reach, in either direction.
 
-    Weights are ignored. ``vertices`` adds vertices that may have no edge.
+    Weights are ignored. ``vertices``, if given, lists every end once and may add isolated ones.
     """
     graph = materialize(usable_edges(edges).select(*ENDS))
     live = without_loops(graph)
@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
             break
     if n_pairs:
         levels.append(_union_find(live))
-    roots = materialize(compose_levels(graph_vertices(graph, vertices), levels))
+    everyone = graph_vertices(graph) if vertices is None else vertices
+    roots = materialize(compose_levels(everyone, levels))
     release(graph, live, *levels)
     return canonical_labels(roots)
 

@@ -72,7 +72,7 @@ def canonical_labels(assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
     The assignment is read more than once, so pass a stored table. Other columns pass through.
     """
-    cluster = [*by, "cluster_id"]
+    cluster = ["cluster_id", *by]
     names = listed_labels(assignment).groupBy(*cluster).agg(F.min("id").alias("smallest"))
     return (
         spread_join(assignment, names, cluster, "left")

@@ -43,7 +43,7 @@ def best_merges(gains: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     preference = F.struct((-F.col("gain")).alias("loss"), "dst_cluster")
     return (
         gains.where(F.col("gain") >= 0)
-        .groupBy(*by, "src_cluster")
+        .groupBy("src_cluster", *by)
         .agg(F.min(preference).alias("best"))
         .select(*by, "src_cluster", "best.dst_cluster", (-F.col("best.loss")).alias("gain"))
     )

@@ -28,7 +28,7 @@ def repair_clusterings(edges: DataFrame, clusterings: DataFrame) -> DataFrame:
         Labelings.of(clusterings, SOLUTION)
         .against(graph_vertices(edges))
         .where("known")
-        .join(repeated, [SOLUTION, "id"], "left")
+        .join(repeated, ["id", SOLUTION], "left")
         .select(SOLUTION, "id", "cluster_id", action.alias("action"))
     )
     return canonical_labels(materialize(members), [SOLUTION])
@@ -42,4 +42,4 @@ def repair_matchings(edges: DataFrame, matchings: DataFrame) -> DataFrame:
     """
     marked = mark_graph_pairs(edges, simple_pairs(matchings, [SOLUTION]))
     candidates = marked.where("in_graph").select(SOLUTION, *ENDS)
-    return maximal_packing(candidates, [[SOLUTION, end] for end in ENDS])
+    return maximal_packing(candidates, [[end, SOLUTION] for end in ENDS])

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signfold.functions.counts import half, pair_count, share, total
@@ -75,8 +75,10 @@ def approx_hub_vertices(edges: DataFrame, one_in: int = 200) -> DataFrame:
     (suspects,) = ends.freqItems(["id"], support=1 / (4 * one_in)).first()
     suspect = F.when(F.col("id").isin(suspects), F.col("id"))
     counts = ends.groupBy(suspect.alias("id")).agg(F.count("*").alias("degree_estimate"))
-    n_edges = counts.agg(half(total("degree_estimate"))).scalar()
-    return counts.where(F.col("id").isNotNull() & (F.col("degree_estimate") * one_in >= n_edges))
+    # The window holds one row per suspect, and one for all other vertices together.
+    n_edges = half(F.sum("degree_estimate").over(Window.partitionBy()))
+    judged = counts.withColumn("is_hub", F.col("degree_estimate") * one_in >= n_edges)
+    return judged.where(F.col("is_hub") & F.col("id").isNotNull()).drop("is_hub")
 
 
 def sampled_signed_costs(

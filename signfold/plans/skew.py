@@ -43,16 +43,20 @@ def hot_keys(rows: DataFrame, *keys: Key) -> HotKeys:
         return {}
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
     fingerprints = F.explode(F.array(*[_fingerprint(key) for key in keys])).alias("fingerprint")
-    sightings = rows.sample(fraction, seed=0).select(fingerprints).groupBy("fingerprint").count()
     heaviest = (
-        sightings.where(F.col("count") > limit * fraction)
+        rows.sample(fraction, seed=0)
+        .select(fingerprints)
+        .rollup("fingerprint")
+        .count()
+        .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select("fingerprint", F.col("count") / sightings.agg(F.sum("count")).scalar())
+        .limit(MAX_HOT_KEYS + 1)
     )
+    sightings = dict(heaviest.collect())
+    n_sampled = sightings.pop(None, 0)
     budget = _LANES_PER_PARTITION * shuffle_partitions(spark) * len(keys)
-    lanes = {fingerprint: math.ceil(share * budget) for fingerprint, share in heaviest.collect()}
-    return {fingerprint: n_lanes for fingerprint, n_lanes in lanes.items() if n_lanes > 1}
+    lanes = {value: math.ceil(budget * seen / n_sampled) for value, seen in sightings.items()}
+    return {value: n_lanes for value, n_lanes in lanes.items() if n_lanes > 1}
 
 
 def spread_join(
@@ -81,7 +85,8 @@ def spread_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    columns = [*by, *_columns(on)]
+    # Spark sorts fastest when the first column decides most comparisons.
+    columns = [*_columns(on), *by]
     if hot is None:
         hot = hot_keys(rows, on)
     if not hot:
