@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions for signs, ranks, counts and the fields of a line."""

@@ -4,9 +4,12 @@ A rank is a hash of the text ``seed:id``. It does not depend on partitioning or
 retried task and a rerun on another cluster both see the same ranks.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +27,6 @@ _MURMUR_BLOCK_FACTORS = (0xCC9E2D51, 0x1B873593)
 _MURMUR_STATE_OFFSET = 0xE6546B64
 _MURMUR_FINAL_FACTORS = (0x85EBCA6B, 0xC2B2AE35)
 
-_LOW_32_BITS = 0xFFFFFFFF
 _LOW_31_BITS = 0x7FFFFFFF
 
 
@@ -39,7 +41,7 @@ def murmur_rank(vertex: Column, seed: int) -> Column:
 
     The file jobs use it, so that their labels equal those of JVM programs that rank this way.
     """
-    hashed = _let(_rank_text(vertex, seed), _murmur3_of_characters)
+    hashed = _murmur3_of_characters(_rank_text(vertex, seed))
     return hashed.bitwiseAND(_LOW_31_BITS) / float(_LOW_31_BITS)
 
 
@@ -77,50 +79,30 @@ def _rank_text(vertex: Column, seed: int) -> Column:
 
 
 def _murmur3_of_characters(text: Column) -> Column:
-    """Hash ASCII text two characters to a block. Words are held unsigned in bigints.
+    """The unsigned hash of ASCII text, two characters to a block, with an odd last one as the tail.
 
-    Spark's ``hash`` is the same family but works on bytes and has a fixed start value.
+    Spark's ``hash`` works on bytes from a fixed start value, and a loop over the blocks in SQL is
+    interpreted row by row, which is many times slower than hashing whole batches with numpy.
     """
-    length = F.length(text)
 
-    def code(position: Column) -> Column:
-        return F.ascii(F.substring(text, position, 1)).cast("bigint")
-
-    def absorb(state: Column, position: Column) -> Column:
-        block = F.shiftleft(code(position), 16) + code(position + 1)
-        mixed = _rotate(state.bitwiseXOR(_scramble(block)), 13) * 5 + _MURMUR_STATE_OFFSET
-        odd_tail = state.bitwiseXOR(_scramble(code(position)))
-        return F.when(position < length, mixed.bitwiseAND(_LOW_32_BITS)).otherwise(odd_tail)
-
-    def finish(state: Column) -> Column:
-        word = _fold(state.bitwiseXOR(length), 16)
-        word = _fold(_multiply(word, _MURMUR_FINAL_FACTORS[0]), 13)
-        return _fold(_multiply(word, _MURMUR_FINAL_FACTORS[1]), 16)
-
-    block_starts = F.sequence(F.lit(1), length, F.lit(2))
-    return F.aggregate(block_starts, F.lit(_MURMUR_START), absorb, finish)
-
-
-def _scramble(block: Column) -> Column:
-    first, second = _MURMUR_BLOCK_FACTORS
-    return _multiply(_rotate(_multiply(block, first), 15), second)
-
-
-def _multiply(word: Column, factor: int) -> Column:
-    """Multiply modulo 2^32. Taking the factor as signed keeps the product within 64 bits."""
-    signed_factor = factor - 2**32 if factor > _LOW_31_BITS else factor
-    return (word * signed_factor).bitwiseAND(_LOW_32_BITS)
-
-
-def _rotate(word: Column, bits: int) -> Column:
-    rotated = _let(word, lambda w: F.shiftleft(w, bits).bitwiseOR(F.shiftright(w, 32 - bits)))
-    return rotated.bitwiseAND(_LOW_32_BITS)
-
-
-def _fold(word: Column, bits: int) -> Column:
-    return _let(word, lambda w: w.bitwiseXOR(F.shiftright(w, bits)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    # Defined here so that it is sent by value, and executors do not need this package.
+    @F.pandas_udf("bigint")
+    def murmur3(texts: pd.Series) -> pd.Series:
+        def rotate(words: np.ndarray, bits: int) -> np.ndarray:
+            return words << bits | words >> (32 - bits)
+
+        padded = texts.to_numpy().astype(bytes)
+        lengths = np.char.str_len(padded).astype(np.uint32)
+        columns = padded.view(np.uint8).reshape(-1, padded.itemsize).T.astype(np.uint32)
+        state = np.full(len(padded), _MURMUR_START, np.uint32)
+        # Past the end of a text its characters are 0, and a block of 0 leaves the state as it is.
+        for first, second in itertools.zip_longest(columns[::2], columns[1::2], fillvalue=0):
+            block = np.where(second > 0, first << 16 | second, first)
+            state ^= rotate(block * _MURMUR_BLOCK_FACTORS[0], 15) * _MURMUR_BLOCK_FACTORS[1]
+            state = np.where(second > 0, rotate(state, 13) * 5 + _MURMUR_STATE_OFFSET, state)
+        state ^= lengths
+        state = (state ^ state >> 16) * _MURMUR_FINAL_FACTORS[0]
+        state = (state ^ state >> 13) * _MURMUR_FINAL_FACTORS[1]
+        return pd.Series(state ^ state >> 16, dtype=np.int64)
+
+    return murmur3(text)

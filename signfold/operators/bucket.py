@@ -161,7 +161,9 @@ def bucket_width_sweep(
     if not widths:
         raise ValueError("at least one bucket width is needed")
     counts = [bucket_count(width) for width in widths]
-    buckets = [bucket_of(md5_rank(F.col("id"), seed), width) for width in widths]
+    # The short sweeps start late, so that their labels are not carried through the long ones.
+    rank = md5_rank(F.col("id"), seed)
+    buckets = [bucket_of(rank, width) + max(counts) - bucket_count(width) for width in widths]
     schedule = _schedule(graph_vertices(edges), buckets)
     runs = _sweep(_net_votes(edges), schedule, len(widths), max(counts), find_hubs(edges))
     return runs.scores(edges).select(

@@ -20,6 +20,12 @@ from signfold.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITE_OPTIONS = {
+    # Vertex ids rarely repeat within a page, so building dictionaries only slows the write.
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _lock = threading.Lock()
 _run_folders: dict[tuple[str, str | None], str] = {}
 _tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -37,8 +43,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "step")
-    # Vertex ids rarely repeat within a page, so building dictionaries only slows the write.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _tables[table] = path
     return table

@@ -7,6 +7,7 @@ from signfold.operators import comparison, costs, local_search, sizes
 from signfold.operators.bucket import bucket_clustering
 from signfold.operators.labels import resolve_labels
 from signfold.operators.pivot import pivot_clustering
+from signfold.plans.concurrency import run_together
 from signfold.queries import sql
 from signfold.queries.inputs import current_labels, signed_graph, social_graph
 from signfold.sources.tables import read_table
@@ -218,10 +219,11 @@ LEFT JOIN {sql.sizes(sql.CURRENT)} p ON p.cluster_id = previous_id"""
 def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both clustering methods, the current clustering and two trivial ones, by every measure."""
     edges = signed_graph(spark, data_dir)
-    by_buckets = bucket_clustering(edges)
+    methods = [lambda: bucket_clustering(edges), lambda: pivot_clustering(edges)]
+    by_buckets, by_pivots = run_together(spark, methods)
     assignments = {
         "bucket": by_buckets,
-        "pivot": pivot_clustering(edges),
+        "pivot": by_pivots,
         "current": current_labels(spark, data_dir),
         "singletons": by_buckets.withColumn("cluster_id", F.col("id")),
         "one_cluster": by_buckets.withColumn("cluster_id", F.lit(0)),

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # None of these changes a result; the library also runs in a session that is built elsewhere.
@@ -29,8 +30,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session with `TUNING` applied, and ``settings`` on top of it."""
-    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(settings or {})})
+    """Get or create a session. ``settings`` and those of ``spark-submit`` override `TUNING`."""
+    given = dict(settings or {})
     if master is not None:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        given["spark.master"] = master
+    # The submitted settings can only be read once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(given.items())))
+    submitted = SparkConf()
+    defaults = {key: value for key, value in TUNING.items() if not submitted.contains(key)}
+    return SparkSession.builder.appName(app_name).config(map=defaults | given).getOrCreate()

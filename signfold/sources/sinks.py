@@ -51,9 +51,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def check_replaceable(target: Location) -> None:
-    """Refuse a destination folder that holds anything but the output of a Spark job."""
-    if not target.is_folder():
-        return
+    """Refuse a destination that exists and is anything but the output folder of a Spark job."""
+    if target.exists() and not target.is_folder():
+        raise FileExistsError(f"{target} is a file, not an output folder")
     for name in target.names():
         if not name.startswith(_OUTPUT_PREFIXES):
             raise FileExistsError(f"{target} is not an output folder: it holds {name}")

@@ -55,14 +55,16 @@ class StoredTable:
 
         Args:
             before: Read the table as it was before this version was written.
-            matching: Distinct values of some key columns. Only the rows that have them are merged
+            matching: Distinct values of some columns. Only the rows that have them are merged
                 and returned, which spares a small batch from shuffling the whole table.
         """
         writes = self._current_writes(before)
         paths = [(self._folder / write.name).literal for write in writes]
         rows = self._spark.read.schema(self._schema).parquet(*paths)
         if matching is not None and writes:
-            rows = spread_join(rows, matching, matching.columns, "left_semi")
+            is_whole_key = set(matching.columns) == set(self._key)
+            hot = {} if is_whole_key else None
+            rows = spread_join(rows, matching, matching.columns, "left_semi", hot)
         if self._key and len(writes) > 1:
             values = [name for name in [*self._columns, "_deleted"] if name not in self._key]
             rows = rows.groupBy(*self._key).agg(

@@ -107,10 +107,11 @@ def test_a_failed_write_leaves_the_old_output(spark, tmp_path):
     assert written_pairs(output) == [(1, 1)]
 
 
-def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+@pytest.mark.parametrize("target", ["", "thesis.txt"], ids=["folder", "file"])
+def test_what_is_no_output_folder_is_not_replaced(spark, tmp_path, target):
     write_files(tmp_path, {"thesis.txt": "keep me"})
     with pytest.raises(FileExistsError):
-        write_assignment(label_frame(spark, {1: 1}), str(tmp_path))
+        write_assignment(label_frame(spark, {1: 1}), str(tmp_path / target))
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 
