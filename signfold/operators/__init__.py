@@ -9,5 +9,6 @@ They share four kinds of table:
 * an assignment: ``id`` and ``cluster_id``, one row per vertex. Checks and repairs take dirty ones
   too; for everything else, `labels.resolve_labels` cleans a table from an outside tool.
 
-Iterative functions run when they are called and return a DataFrame over their stored result.
+Iterative functions run when they are called and return a DataFrame over their stored result. Most
+functions scan their input more than once, so store a costly one first with `scratch.materialize`.
 """

@@ -18,7 +18,7 @@ def usable_edges(edges: DataFrame) -> DataFrame:
     """Skip rows with a null end and fill in missing weights. Other columns pass through."""
     given = F.col("weight") if "weight" in edges.columns else F.lit(None)
     weight = F.coalesce(given.cast("double"), F.lit(DEFAULT_WEIGHT))
-    return edges.where(_has_both_ends()).withColumn("weight", weight)
+    return _with_both_ends(edges).withColumn("weight", weight)
 
 
 def sign_edges(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def sign_edges(edges: DataFrame) -> DataFrame:
 
 def canonical_edges(edges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One pair per edge, the smaller end first, after the ``keep`` columns. Nothing is merged."""
-    return edges.where(_has_both_ends()).select(
+    return _with_both_ends(edges).select(
         *keep, F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")
     )
 
@@ -56,7 +56,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def edge_ends(edges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Two rows per edge, one for each end as ``id``, after the ``keep`` columns."""
-    return edges.where(_has_both_ends()).select(*keep, F.explode(F.array(*ENDS)).alias("id"))
+    return _with_both_ends(edges).select(*keep, F.explode(F.array(*ENDS)).alias("id"))
 
 
 def graph_vertices(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -185,5 +185,12 @@ def _has_both_ends() -> Column:
     return F.col("src").isNotNull() & F.col("dst").isNotNull()
 
 
+def _with_both_ends(edges: DataFrame) -> DataFrame:
+    """The rows that have both ends, as 64-bit ids."""
+    if any(data_type != "bigint" for name, data_type in edges.dtypes if name in ENDS):
+        edges = edges.withColumns({end: F.col(end).cast("bigint") for end in ENDS})
+    return edges.where(_has_both_ends())
+
+
 def _vertex_ids(vertices: DataFrame) -> DataFrame:
     return vertices.where(F.col("id").isNotNull()).select("id")

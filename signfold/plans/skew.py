@@ -92,7 +92,9 @@ def spread_join(
     if not hot:
         return rows.join(lookup, columns, how)
 
-    copies = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), _lane_count(on, hot) - 1)))
+    # Equal values of different types hash differently, and both sides must agree on what is hot.
+    alike = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in _columns(on)])
+    copies = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), _lane_count(alike, hot) - 1)))
     joined = rows.withColumn(_LANE, lane_of(rows, on, hot)).join(copies, [*columns, _LANE], how)
     return joined if keep_lane else joined.drop(_LANE)
 
@@ -115,13 +117,13 @@ def lane_of(rows: DataFrame, key: Key, hot: HotKeys) -> Column:
     if not hot:
         return F.lit(0)
     integers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
-    return F.pmod(F.hash(F.spark_partition_id(), *integers), _lane_count(key, hot))
+    return F.pmod(F.hash(F.spark_partition_id(), *integers), _lane_count(_fingerprint(key), hot))
 
 
-def _lane_count(key: Key, hot: HotKeys) -> Column:
+def _lane_count(fingerprint: Column, hot: HotKeys) -> Column:
     lanes = F.expr("map({})".format(", ".join(f"{value}L, {n}" for value, n in hot.items())))
     # A map is searched entry by entry, so the set test keeps the ordinary rows away from it.
-    return F.when(_fingerprint(key).isin(list(hot)), lanes[_fingerprint(key)]).otherwise(1)
+    return F.when(fingerprint.isin(list(hot)), lanes[fingerprint]).otherwise(1)
 
 
 def _fingerprint(key: Key) -> Column:

@@ -11,6 +11,7 @@ from signfold.operators.bucket import (
     multilevel_bucket_clustering,
 )
 from signfold.operators.merges import merge_gains
+from signfold.queries import clustering
 from tests import brute_force
 from tests.support import (
     BRIDGE,
@@ -23,6 +24,7 @@ from tests.support import (
     numbered,
     odd_graph,
     rows,
+    stored_rows,
 )
 
 # Edges, then the bucket and the final label of the vertices 1, 2, 3.
@@ -90,6 +92,11 @@ def test_multilevel_follows_its_definition(spark, edges):
     assert as_dict(labels) == brute_force.multilevel(edges, width=0.5)
 
 
+def test_multilevel_query_on_the_sample_tables(spark, small_tables):
+    labels = as_dict(clustering.multilevel_bucket_clustering(spark, small_tables))
+    assert labels == brute_force.multilevel(stored_rows(small_tables, "signed_edges"))
+
+
 @pytest.mark.parametrize("options", [{"trials": 0}, {"width": 0}, {"width": -1}, {"width": NAN}])
 def test_senseless_parameters_are_rejected(spark, options):
     with pytest.raises(ValueError):

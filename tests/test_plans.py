@@ -39,6 +39,12 @@ def test_salting_does_not_change_a_join(spark, tiny_tasks, how):
     assert rows(spread_join(edges, lookup, "dst", how)) == rows(edges.join(lookup, "dst", how))
 
 
+def test_salting_joins_keys_of_different_widths(spark, tiny_tasks):
+    narrow = spark.range(200).selectExpr("7 AS key", "id")
+    wide = frame(spark, [(7, "seven"), (2**40, "huge")], "key bigint, name string")
+    assert spread_join(narrow, wide, "key", "inner").count() == 200
+
+
 @pytest.mark.parametrize("hot_source", ["id", "7"], ids=["a hub", "copies of one edge"])
 def test_a_key_with_a_third_of_the_edges_is_spread(spark, tiny_tasks, hot_source):
     edges = spark.range(30_000, numPartitions=32).selectExpr(
