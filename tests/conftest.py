@@ -17,6 +17,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # On tiny tables the optimising compiler costs more time than it wins back.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on the session's zone.

@@ -70,7 +70,8 @@ def test_sampled_costs(spark, graph):
         "void": {},
     }
     entries = [(name, *row) for name, labels in solutions.items() for row in labels.items()]
-    clusterings = frame(spark, entries + [("void", 1, None)], SCHEMAS["clusterings"])
+    entries += [(name, 1, None) for name in solutions]
+    clusterings = frame(spark, entries, SCHEMAS["clusterings"])
 
     estimates = rows(sketches.sampled_signed_costs(table, clusterings))
 
