@@ -7,7 +7,7 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from fractions import Fraction
 
@@ -92,12 +92,13 @@ def _hand_in(spark: SparkSession, args: argparse.Namespace) -> int:
 def _suite(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cluster several graphs and tabulate their sizes, costs and run times."""
     graphs = {name: read_weighted_edges(spark, path) for name, path in args.graph}
-    _report(run_suite(spark, graphs, args.output))
+    _report(run_suite(spark, graphs, args.output).toLocalIterator())
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the unreadable lines of each edge file, and write those lines to a table."""
-    _report(audit_edge_files(spark, args.edges, args.output).orderBy("file_name"))
+    figures = audit_edge_files(spark, args.edges, args.output)
+    _report(figures.orderBy("file_name").toLocalIterator())
 
 
 def _simplify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,19 +130,20 @@ def _intake(args: argparse.Namespace) -> dict:
     return {"strict": args.strict, "quarantine": args.quarantine}
 
 
-def _report(report: DataFrame) -> None:
-    for row in report.toLocalIterator():
-        _print_row(row)
+def _report(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(json.dumps(row.asDict()))
 
 
 def _verdict(report: DataFrame) -> int:
     row = report.first()
-    _print_row(row)
+    _report([row])
     return EXIT_OK if row.valid else EXIT_INVALID
 
 
-def _print_row(row: Row) -> None:
-    print(json.dumps(row.asDict()))
+def _query_list() -> str:
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in find_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name}\n    {text}" for name, text in summaries.items())
 
 
 _ARGUMENTS = {
@@ -149,7 +151,7 @@ _ARGUMENTS = {
     "solution": {"help": "result file or output folder"},
     "folder": {"help": "input folder"},
     "output": {"help": "path to write to"},
-    "name": {"choices": sorted(find_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(find_queries()), "metavar": "name", "help": "a query, see below"},
     "--trials": {"type": int, "default": DEFAULT_TRIALS, "help": "sweeps to try (%(default)s)"},
     "--width": {"type": Fraction, "default": DEFAULT_WIDTH, "help": "rank bucket width (2/13)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the ranks (%(default)s)"},
@@ -190,7 +192,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command = commands.add_parser(
+            name,
+            help=handler.__doc__,
+            description=handler.__doc__,
+            epilog=_query_list() if handler is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(handler=handler)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signfold.functions.ranks import DEFAULT_SEED, DEFAULT_TRIALS, DEFAULT_WIDTH, murmur_rank
@@ -65,8 +65,8 @@ def run_pivot_job(
     single_file: bool = True,
     strict: bool = False,
     quarantine: str | None = None,
-) -> DataFrame:
-    """Cluster unweighted edge files around pivots, write the labels, and return `pivot_report`.
+) -> list[Row]:
+    """Cluster unweighted edge files around pivots, write the labels, and give the `pivot_report`.
 
     Turn off ``single_file`` to have a large result written by many tasks.
     """
@@ -75,7 +75,10 @@ def run_pivot_job(
     assignment = materialize(pivot_clustering(edges, seed))
     write = write_assignment_single if single_file else write_assignment
     write(assignment, output)
-    return pivot_report(edges, assignment)
+    report = pivot_report(edges, assignment).collect()
+    for row in report:
+        logger.info("%s", row.asDict())
+    return report
 
 
 def pivot_report(edges: DataFrame, assignment: DataFrame, k: int = 10) -> DataFrame:

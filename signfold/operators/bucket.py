@@ -1,13 +1,7 @@
 """Clustering by greedy merges in rank-bucket order.
 
-A *sweep* starts with every vertex as its own cluster and visits the rank buckets in turn. Each
-vertex of the bucket sums the signs of its outgoing edges per neighbouring cluster and joins the
-best one if that does no harm, taking along the vertices that joined it earlier. It is a heuristic
-with no bound on its cost, so several sweeps with different seeds are tried.
-
-All sweeps advance together, with ``trial`` in every key: the number of Spark steps is the number of
-buckets, whatever the number of trials. An edge votes once per sweep, in the step of its source, and
-the state holds only the vertices that have had their turn.
+A single `sweep` is a heuristic with no bound on its cost. The functions here try several seeds and
+keep the cheapest, compare bucket widths, or sweep the graph of clusters again.
 """
 
 import itertools
@@ -35,15 +29,15 @@ from signfold.operators.graph import (
     find_hubs,
     graph_vertices,
     sign_counts,
-    sign_edges,
     usable_edges,
     without_loops,
 )
 from signfold.operators.labelings import Labelings
 from signfold.operators.labels import label_edges, same_cluster
-from signfold.operators.merges import apply_merges, best_merges, compose_levels
-from signfold.plans.scratch import materialize, materialize_observed, release
-from signfold.plans.skew import HotKeys, colocate, hot_keys, spread_join
+from signfold.operators.merges import compose_levels
+from signfold.operators.sweep import net_votes, sweep
+from signfold.plans.scratch import materialize_observed, release
+from signfold.plans.skew import HotKeys
 
 logger = logging.getLogger(__name__)
 
@@ -78,9 +72,8 @@ def bucket_clustering(
         rank: The hash that ranks the vertices.
         directed: If false, an edge votes at both of its ends, not only at its source.
     """
-    return best_bucket_trial(
-        edges, trials, width, seed, vertices=vertices, rank=rank, directed=directed
-    ).assignment
+    runs = _run_trials(edges, trials, width, seed, vertices, rank, directed)
+    return runs.pick(0) if trials == 1 else _cheapest(runs, edges).assignment
 
 
 def best_bucket_trial(
@@ -91,15 +84,9 @@ def best_bucket_trial(
     *,
     vertices: DataFrame | None = None,
     rank: RankFunction = md5_rank,
-    directed: bool = True,
 ) -> BestTrial:
     """Like `bucket_clustering`, and also tell which trial won at what signed cost."""
-    schedule = _schedule(graph_vertices(edges, vertices), _trial_buckets(trials, width, seed, rank))
-    votes = _net_votes(edges if directed else both_directions(usable_edges(edges)))
-    runs = _sweep(votes, schedule, trials, bucket_count(width), find_hubs(edges))
-    trial, cost = runs.cheapest(runs.edge_scores(edges), "signed_cost")
-    logger.info("trial %d of %d wins with signed cost %d", trial, trials, cost)
-    return BestTrial(trial, cost, runs.pick(trial))
+    return _cheapest(_run_trials(edges, trials, width, seed, vertices, rank), edges)
 
 
 def bucket_trials(
@@ -114,18 +101,16 @@ def bucket_trials(
 ) -> DataFrame:
     """``(trial, id, cluster_id)``: the result of every sweep of `bucket_clustering`.
 
-    ``ranks``, a table of ``(id, bucket)``, replaces the seeded buckets and gives a single trial.
-    A vertex that it lacks can be joined but never chooses.
+    ``ranks``, a table of ``(id, bucket)`` with buckets from 0, replaces the seeded buckets and
+    gives a single trial. A vertex that it lacks can be joined but never chooses.
     """
-    everyone = graph_vertices(edges, vertices)
     if ranks is None:
-        schedule = _schedule(everyone, _trial_buckets(trials, width, seed, rank))
-        n_buckets = bucket_count(width)
-    else:
-        given = ranks.groupBy("id").agg(F.min("bucket").alias("bucket"))
-        schedule = _schedule(everyone.join(given, "id", "left"), [F.col("bucket")])
-        trials, n_buckets = 1, (ranks.agg(F.max("bucket")).first()[0] or 0) + 1
-    return _sweep(_net_votes(edges), schedule, trials, n_buckets, find_hubs(edges)).stacked()
+        return _run_trials(edges, trials, width, seed, vertices, rank).stacked()
+    given = ranks.groupBy("id").agg(F.min("bucket").alias("bucket"))
+    everyone = graph_vertices(edges, vertices).join(given, "id", "left")
+    (last,) = given.agg(F.greatest(F.max("bucket"), F.lit(0))).first()
+    runs = sweep(net_votes(edges), everyone, [F.col("bucket")], last + 1, find_hubs(edges))
+    return runs.stacked()
 
 
 def bucket_trial_scores(
@@ -140,14 +125,14 @@ def bucket_trial_scores(
         ``(trial, n_clusters, max_size, signed_cost, complete_cost, best_signed, best_complete)``.
         The two flags mark the earliest trial with the lowest such cost.
     """
-    schedule = _schedule(graph_vertices(edges), _trial_buckets(trials, width, seed, md5_rank))
-    runs = _sweep(_net_votes(edges), schedule, trials, bucket_count(width), find_hubs(edges))
 
     def is_best(cost: str) -> Column:
+        # The window holds one row per trial.
         return F.row_number().over(Window.orderBy(cost, "trial")) == 1
 
     return (
-        runs.scores(edges)
+        _run_trials(edges, trials, width, seed)
+        .scores(edges)
         .select("trial", "n_clusters", "max_size", "signed_cost", "complete_cost")
         .withColumn("best_signed", is_best("signed_cost"))
         .withColumn("best_complete", is_best("complete_cost"))
@@ -161,11 +146,10 @@ def bucket_width_sweep(
     if not widths:
         raise ValueError("at least one bucket width is needed")
     counts = [bucket_count(width) for width in widths]
-    # The short sweeps start late, so that their labels are not carried through the long ones.
     rank = md5_rank(F.col("id"), seed)
+    # The short sweeps start late, so that their labels are not carried through the long ones.
     buckets = [bucket_of(rank, width) + max(counts) - bucket_count(width) for width in widths]
-    schedule = _schedule(graph_vertices(edges), buckets)
-    runs = _sweep(_net_votes(edges), schedule, len(widths), max(counts), find_hubs(edges))
+    runs = sweep(net_votes(edges), graph_vertices(edges), buckets, max(counts), find_hubs(edges))
     return runs.scores(edges).select(
         F.get(F.lit(counts), "trial").alias("n_buckets"),
         "n_clusters",
@@ -183,7 +167,7 @@ def multilevel_bucket_clustering(
     """``(id, cluster_id)`` after sweeping the graph, then the graph of its clusters, and so on.
 
     Level ``k`` uses ``seed + k``. The first level that does not lower the signed cost by more than
-    ``min_saving_percent`` is discarded. Each level works on the contracted graph only; vertices
+    ``min_saving_percent`` is discarded. Each level works on the graph of clusters only; vertices
     learn their final label once, at the end.
     """
     if min_saving_percent < 0:
@@ -204,12 +188,11 @@ def multilevel_bucket_clustering(
     levels = []
     for level in itertools.count():
         votes, hubs = without_loops(graph).select(*ENDS, "net"), find_hubs(graph)
-        buckets = _trial_buckets(1, width, seed + level, md5_rank)
-        schedule = _schedule(graph_vertices(votes), buckets)
-        labels = _sweep(votes, schedule, 1, n_buckets, hubs).pick(0)
-        contracted, figures = materialize_observed(_contract(votes, labels, hubs), net_cut=net_cut)
+        bucket = bucket_of(md5_rank(F.col("id"), seed + level), width)
+        labels = sweep(votes, graph_vertices(votes), [bucket], n_buckets, hubs).pick(0)
+        coarser, figures = materialize_observed(_between(votes, labels, hubs), net_cut=net_cut)
         release(graph)
-        graph, new_cost = contracted, n_negative + figures["net_cut"]
+        graph, new_cost = coarser, n_negative + figures["net_cut"]
         logger.info("level %d takes the signed cost from %d to %d", level, cost, new_cost)
         if 100 * (cost - new_cost) <= min_saving_percent * cost:
             break
@@ -219,76 +202,32 @@ def multilevel_bucket_clustering(
     return compose_levels(graph_vertices(edges), levels)
 
 
-def _trial_buckets(trials: int, width: float, seed: int, rank: RankFunction) -> list[Column]:
-    return [bucket_of(rank(F.col("id"), each), width) for each in trial_seeds(seed, trials)]
-
-
-def _schedule(vertices: DataFrame, buckets: Sequence[Column]) -> DataFrame:
-    """``id`` and ``bucket_0``, ``bucket_1``, ...: the step in which a vertex chooses, per trial."""
-    named = [bucket.alias(f"bucket_{trial}") for trial, bucket in enumerate(buckets)]
-    return vertices.select("id", *named)
+def _run_trials(
+    edges: DataFrame,
+    trials: int,
+    width: float,
+    seed: int,
+    vertices: DataFrame | None = None,
+    rank: RankFunction = md5_rank,
+    directed: bool = True,
+) -> Labelings:
+    buckets = [bucket_of(rank(F.col("id"), each), width) for each in trial_seeds(seed, trials)]
+    votes = net_votes(edges if directed else both_directions(usable_edges(edges)))
+    everyone = graph_vertices(edges, vertices)
+    return sweep(votes, everyone, buckets, bucket_count(width), find_hubs(edges))
 
 
-def _net_votes(edges: DataFrame) -> DataFrame:
-    """The net sign per directed pair. A zero stays, because it still names a candidate."""
-    return sign_edges(edges).groupBy(*ENDS).agg(F.sum("sign").alias("net"))
+def _cheapest(runs: Labelings, edges: DataFrame) -> BestTrial:
+    trial, cost = runs.cheapest(runs.edge_scores(edges), "signed_cost")
+    logger.info("trial %d wins with signed cost %d", trial, cost)
+    return BestTrial(trial, cost, runs.pick(trial))
 
 
-def _contract(votes: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+def _between(votes: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The net votes from cluster to cluster."""
     return (
         label_edges(votes, labels, keep_unlabelled=True, hubs=hubs)
         .where(~same_cluster())
         .groupBy(F.col("src_cluster").alias("src"), F.col("dst_cluster").alias("dst"))
         .agg(F.sum("net").alias("net"))
     )
-
-
-def _sweep(
-    votes: DataFrame, schedule: DataFrame, trials: int, n_buckets: int, hubs: HotKeys
-) -> Labelings:
-    """Run every trial of a schedule over ``(src, dst, net)`` votes."""
-    schedule = materialize(schedule)
-    votes = materialize(
-        spread_join(votes, schedule.withColumnRenamed("id", "src"), "src", hot=hubs)
-    )
-    busy_voters = hot_keys(votes, "src") if hubs else {}
-
-    buckets = F.array(*[f"bucket_{trial}" for trial in range(trials)])
-    turns = F.posexplode(buckets).alias("trial", "bucket")
-    ballots = votes.select(turns, *ENDS, "net")
-    starters = schedule.select(turns, "id", F.col("id").alias("cluster_id"))
-    # A vertex outside all buckets never chooses, but still needs its row in the end.
-    entry = F.least("bucket", F.lit(n_buckets - 1))
-
-    labels = None
-    for bucket in range(n_buckets):
-        due = ballots.where(ballots.bucket == bucket)
-        present = starters.where(entry == bucket).drop("bucket")
-        if labels is None:
-            due = due.withColumn("cluster_id", due.dst)
-        else:
-            moved = labels.where(labels.cluster_id != labels.id).withColumnRenamed("id", "dst")
-            due = spread_join(due, moved, "dst", "left", hubs, by=["trial"])
-            present = present.unionByName(labels)
-        giants = {} if labels is None else hot_keys(labels, "cluster_id")
-        merged = apply_merges(present, _choices(due, busy_voters), ["trial"], giants=giants)
-        previous, labels = labels, materialize(merged)
-        release(previous)
-
-    runs = Labelings.of(labels, "trial", range(trials)).materialized()
-    release(schedule, votes, labels)
-    return runs
-
-
-def _choices(due: DataFrame, busy_voters: HotKeys) -> DataFrame:
-    """The merges of one bucket. A label changes only in its own bucket, so no voter has moved."""
-    votes = due.selectExpr(
-        "trial", "src AS src_cluster", "coalesce(cluster_id, dst) AS dst_cluster", "net"
-    )
-    gains = (
-        colocate(votes, ["src_cluster", "trial"], busy_voters)
-        .groupBy("src_cluster", "trial", "dst_cluster")
-        .agg(F.sum("net").alias("gain"))
-    )
-    # The choices are already partitioned for the join that follows; a broadcast would add a job.
-    return best_merges(gains, ["trial"]).hint("merge")

@@ -85,12 +85,13 @@ def read_solution_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFr
     Of a folder only the part files count. Any other path is read as a file or a glob pattern.
     """
     folders = {name: path for name, path in paths.items() if Location(spark, path).is_folder()}
-    parts = [read_part_lines(spark, folders).withColumnRenamed("folder", "solution")]
-    parts += [
+    parts = [
         read_lines(spark, path).withColumn("solution", F.lit(name))
         for name, path in paths.items()
         if name not in folders
     ]
+    if folders or not parts:
+        parts.append(read_part_lines(spark, folders).withColumnRenamed("folder", "solution"))
     return union_all(parts).select("solution", "file_name", "line")
 
 
