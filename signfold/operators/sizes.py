@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signfold.functions.counts import total
+
 
 def cluster_sizes(assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(cluster_id, size)``: the number of members of each cluster."""
@@ -52,9 +54,9 @@ def cluster_size_summary(assignment: DataFrame, by: Sequence[str] = ()) -> DataF
         .withColumn("covers_half", covers_half)
         .groupBy(*by)
         .agg(
-            F.sum(size * clusters).alias("n_vertices"),
-            F.sum(clusters).alias("n_clusters"),
-            F.sum(F.when(size == 1, clusters).otherwise(0)).alias("n_singletons"),
+            total(size * clusters).alias("n_vertices"),
+            total(clusters).alias("n_clusters"),
+            total(F.when(size == 1, clusters)).alias("n_singletons"),
             F.min(F.when(F.col("covers_half"), size)).alias("median_size"),
             F.max(size).alias("max_size"),
         )
