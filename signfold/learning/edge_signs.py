@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signfold.learning.classifier import Prediction, is_held_out, predict_held_out
-from signfold.operators.graph import ENDS, decided_pairs, edge_ends, join_ends
+from signfold.operators.graph import ENDS, decided_pairs
 from signfold.operators.triangles import NEGATIVE, POSITIVE, UNSIGNED, ForwardLists
 from signfold.plans.scratch import materialize
 
@@ -22,16 +22,8 @@ def predict_edge_signs(edges: DataFrame) -> Prediction:
     pairs = materialize(decided_pairs(edges))
     visible = pairs.withColumn("sign", F.when(is_held_out(), UNSIGNED).otherwise(F.col("sign")))
     graph = ForwardLists(visible, (POSITIVE, NEGATIVE, UNSIGNED))
-    degrees = (
-        edge_ends(visible, ["sign"])
-        .groupBy("id")
-        .agg(
-            F.count_if(F.col("sign") == POSITIVE).alias("n_pos"),
-            F.count_if(F.col("sign") == NEGATIVE).alias("n_neg"),
-        )
-    )
     labels = pairs.select(*ENDS, (F.col("sign") == POSITIVE).alias("label"))
-    context = join_ends(graph.common_neighbors().join(labels, list(ENDS)), degrees, hubs=graph.hubs)
+    context = graph.common_neighbors().join(labels, list(ENDS))
     features = _features()
     examples = materialize(context.withColumns(features).select(*ENDS, "label", *features))
     return predict_held_out(examples, list(features), "p_positive")
@@ -39,9 +31,9 @@ def predict_edge_signs(edges: DataFrame) -> Prediction:
 
 def _features() -> dict[str, Column]:
     optimism, activity = [], []
-    for end in ENDS:
-        n_pos = F.col(f"{end}_n_pos") - (F.col("sign") == POSITIVE).cast("int")
-        n_neg = F.col(f"{end}_n_neg") - (F.col("sign") == NEGATIVE).cast("int")
+    for end in ("low", "high"):
+        n_pos = F.col(f"{end}_pos") - (F.col("sign") == POSITIVE).cast("int")
+        n_neg = F.col(f"{end}_neg") - (F.col("sign") == NEGATIVE).cast("int")
         optimism.append(F.log1p(n_pos) - F.log1p(n_neg))
         activity.append(F.log1p(n_pos + n_neg))
     return {

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signfold.learning.classifier import Prediction, fit, is_held_out, predict_held_out
-from signfold.operators.graph import ENDS, decided_pairs, join_ends, simple_pairs, vertex_degrees
+from signfold.operators.graph import ENDS, decided_pairs, simple_pairs
 from signfold.operators.triangles import POSITIVE, UNSIGNED, ForwardLists
 from signfold.plans.scratch import materialize
 
@@ -50,16 +50,13 @@ def _examples(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
     listed = simple_pairs(edges).withColumn("sign", F.lit(POSITIVE))
     pairs = materialize(listed.join(verdicts, list(ENDS), "full").fillna({"sign": UNSIGNED}))
     graph = ForwardLists(pairs, (POSITIVE, UNSIGNED))
-    degrees = vertex_degrees(pairs.where(F.col("sign") == POSITIVE))
-    counted = graph.common_neighbors().join(pairs.drop("sign"), list(ENDS))
-    context = join_ends(counted, degrees, "left", graph.hubs)
+    context = graph.common_neighbors().join(pairs.drop("sign"), list(ENDS))
     features = _features()
     return materialize(context.withColumns(features).select(*ENDS, "label", *features))
 
 
 def _features() -> dict[str, Column]:
-    degrees = [F.coalesce(f"{end}_degree", F.lit(0)) for end in ENDS]
-    low, high = F.least(*degrees), F.greatest(*degrees)
+    low, high = F.least("low_pos", "high_pos"), F.greatest("low_pos", "high_pos")
     common = F.col("n_friends")
     return {
         "is_edge": (F.col("sign") == POSITIVE).cast("double"),

@@ -120,7 +120,8 @@ def approx_conflict_triangles(
     estimate = _estimate_triangles(graph, error, seed)
     n_triangles = F.least(F.lit(estimate), F.expr("n_wedges div 3"))
     return (
-        graph.degrees.agg(total(pair_count(F.col("degree"))).alias("n_wedges"))
+        graph.degrees()
+        .agg(total(pair_count(F.col("degree"))).alias("n_wedges"))
         .withColumn("n_triangles", n_triangles)
         .withColumn("n_conflicts", F.col("n_wedges") - 3 * F.col("n_triangles"))
     )
@@ -134,7 +135,7 @@ def _estimate_triangles(graph: ForwardLists, error: float, seed: int) -> int:
     the estimate supports it. At a stride of 1 the count is exact.
     """
     needed = (_SIGMAS / error) ** 2
-    (ceiling,) = graph.lengths().agg(total(pair_count(F.col("n_forward")))).first()
+    (ceiling,) = graph.degrees().agg(total(pair_count(F.col("n_forward")))).first()
     while True:
         stride = max(1.0, ceiling / (4 * needed))
         chance = F.least(F.lit(1.0), (graph.n_forward() - 1) / stride)

@@ -100,14 +100,21 @@ def test_unsigned_pairs_get_counts_but_give_none(spark):
         for side in sides:
             legs[side][tuple(sorted(signs[other] for other in sides if other != side))] += 1
 
+    def degrees(pair):
+        at_ends = [[sign for other, sign in signs.items() if end in other] for end in pair]
+        return [at.count(sign) for at in sorted(at_ends, key=len) for sign in (POSITIVE, NEGATIVE)]
+
     assert rows(ForwardLists(pairs, kinds).common_neighbors()) == sorted(
-        (*pair, signs[pair], seen[1, 1], seen[-1, 1], seen[-1, -1]) for pair, seen in legs.items()
+        (*pair, signs[pair], seen[1, 1], seen[-1, 1], seen[-1, -1], *degrees(pair))
+        for pair, seen in legs.items()
     )
 
 
 def test_a_hub_points_to_nobody(spark):
     wheel = [(0, v) for v in range(1, 500)] + [(v, v + 1) for v in range(1, 499)]
-    assert max(rows(ForwardLists.unsigned(edge_frame(spark, wheel)).lengths())) <= (3,)
+    degrees = rows(ForwardLists.unsigned(edge_frame(spark, wheel)).degrees())
+    assert degrees[-1] == (499, 0)
+    assert max(n_forward for _, n_forward in degrees) <= 3
 
 
 def test_cooccurrence_with_a_huge_basket_and_a_popular_item(spark, tiny_tasks):
