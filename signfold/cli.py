@@ -7,6 +7,7 @@ import argparse
 import json
 import logging
 import sys
+import traceback
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from fractions import Fraction
@@ -46,7 +47,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.handler(spark, args) or EXIT_OK
     except (ValueError, OSError, AnalysisException) as error:
         print(f"signfold {args.command}: {error}", file=sys.stderr)
-        return EXIT_ERROR
+    except Exception:
+        # Left alone, a crash would end with the status that means an invalid solution.
+        traceback.print_exc()
+    return EXIT_ERROR
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -47,16 +47,15 @@ class DailyAgreementStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # This drops repeats as dropDuplicates would, but an aggregation combines the copies on the
         # map side. In a stream, the current time is fixed per batch and is the same in a replay.
-        batch_time = F.current_timestamp()
         return (
             usable_edges(stream)
             .where(~F.col("removed"))
             .withColumn("arrival", F.timestamp_seconds(epoch_seconds("arrived_at")))
             .withWatermark("arrival", f"{self.max_delay // timedelta(seconds=1) + 1} seconds")
-            .withColumn("seen", batch_time)
+            .withColumn("seen", F.current_timestamp())
             .groupBy("arrival", *stream.columns)
-            .agg(F.min("seen").alias("first_seen"))
-            .where(F.col("first_seen") == batch_time)
+            .agg((F.min("seen") == F.max("seen")).alias("only_in_this_batch"))
+            .where("only_in_this_batch")
             .select(*stream.columns)
         )
 

@@ -14,6 +14,12 @@ from signfold.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 2
 
+_SOURCE_OPTIONS = {
+    "recursiveFileLookup": True,
+    # By default Spark skips a file that lands with a modification time over a week old.
+    "maxFileAge": "36500d",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,7 +31,7 @@ class Feed:
     def stream(self, spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
         """Read the folder as a stream. ``options``, such as ``maxBytesPerTrigger``, go to Spark."""
         reader = spark.readStream.format(self.file_format).schema(self.schema)
-        return reader.options(recursiveFileLookup=True, **options).load(folder)
+        return reader.options(**_SOURCE_OPTIONS | options).load(folder)
 
 
 SIGNED_EDGE_FEED = Feed(EDGES)

@@ -1,6 +1,7 @@
 """The commands, from files to files. Bad lines here are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -126,10 +127,14 @@ def test_suite_records_a_time(run, graph, tmp_path):
     assert len(written_pairs(tmp_path / "out/assignments/bridge")) == 6
 
 
-def test_ingest_takes_each_file_once(spark, run, graph, tmp_path):
-    for _ in range(2):
-        run("ingest", graph.parent, tmp_path / "store")
-    assert EdgeFileIngest(spark, f"{tmp_path}/store").edges.read().count() == len(BRIDGE)
+def test_ingest_takes_each_file_once_however_old(spark, run, graph, tmp_path):
+    run("ingest", graph.parent, tmp_path / "store")
+    write_files(graph.parent, {"old.csv": "8,9\n"})
+    os.utime(graph.parent / "old.csv", (1e9, 1e9))
+    run("ingest", graph.parent, tmp_path / "store")
+
+    edges = EdgeFileIngest(spark, f"{tmp_path}/store").edges.read()
+    assert rows(edges.drop("weight")) == [*BRIDGE, (8, 9)]
 
 
 def test_query_writes_a_table(spark, run, small_tables, tmp_path):
