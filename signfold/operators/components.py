@@ -3,14 +3,12 @@
 The graph is contracted at random: each vertex merges into whichever of itself and its neighbours
 hashes lowest. That removes a constant share of the vertices per step even along a path (Boegeholz,
 Brand and Todor, ICDE 2020), so the number of steps is logarithmic and each is cheaper than the
-last. Once the contracted graph is small enough for one task, union-find finishes it.
+last.
 """
 
 import itertools
 import logging
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +26,6 @@ from signfold.operators.graph import (
 from signfold.operators.labelings import Labelings
 from signfold.operators.labels import canonical_labels, label_edges, same_cluster
 from signfold.operators.merges import compose_levels
-from signfold.plans.limits import task_rows
 from signfold.plans.scratch import materialize, materialize_counted, release
 
 logger = logging.getLogger(__name__)
@@ -50,10 +47,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
         logger.info("%d pairs are left after %d contraction(s)", n_pairs, step + 1)
         release(live)
         live = contracted
-        if n_pairs <= task_rows(edges.sparkSession):
+        if not n_pairs:
             break
-    if n_pairs:
-        levels.append(_union_find(live))
     everyone = graph_vertices(graph) if vertices is None else vertices
     roots = materialize(compose_levels(everyone, levels))
     release(graph, live, *levels)
@@ -101,25 +96,3 @@ def _lowest_neighbors(edges: DataFrame, step: int) -> DataFrame:
         .groupBy(src.alias("id"))
         .agg(F.min_by(lower, F.least(src_hash, dst_hash)).alias("cluster_id"))
     )
-
-
-def _union_find(pairs: DataFrame) -> DataFrame:
-    """Finish a contracted graph whose size has been checked."""
-
-    # Defined here so that it is sent by value, and executors do not need this package.
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(vertex: int) -> int:
-            while (parent := parents.setdefault(vertex, vertex)) != vertex:
-                parents[vertex] = parents[parent]
-                vertex = parent
-            return vertex
-
-        for batch in batches:
-            for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-                low, high = sorted((root(src), root(dst)))
-                parents[high] = low
-        yield pa.record_batch({"id": list(parents), "cluster_id": [root(v) for v in parents]})
-
-    return pairs.coalesce(1).mapInArrow(find_roots, "id bigint, cluster_id bigint")
