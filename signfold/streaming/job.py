@@ -1,7 +1,9 @@
 """What all streaming jobs share: their folder, their start, and exactly-once writes."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from signfold.plans.scratch import materialize, release
 from signfold.sources.stored_table import StoredTable
 
+# Keyed state grows with the data, so it lives on the executors' disks rather than on their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only the keys that it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition reserves megabytes of disk, however few keys it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # One budget for all the stores of an executor, however many partitions it serves.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+_settings_lock = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that maintains stored tables in one folder, next to its checkpoint.
@@ -39,14 +56,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream every ``interval``, or by default until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._process)
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -61,3 +79,17 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the `STATE_SETTINGS` that the session lacks, for a stream to copy as it starts."""
+    with _settings_lock:
+        missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
