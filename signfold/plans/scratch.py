@@ -10,6 +10,9 @@ Each application works in a folder of its own, which is removed when the applica
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -31,11 +34,53 @@ _run_folders: dict[tuple[str, str | None], str] = {}
 _tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
+class Scope:
+    """The scratch paths that were handed out within one `scratch_scope`."""
+
+    def __init__(self, outer: "Scope | None"):
+        self._outer = outer
+        self.paths: dict[str, SparkSession] = {}
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Spare whatever ``result`` reads, which then belongs to the scope around this one."""
+        names = {name for file in result.inputFiles() for name in file.split("/")}
+        for path in list(self.paths):
+            if path.rpartition("/")[2] in names or path == _tables.get(result):
+                spark = self.paths.pop(path)
+                if self._outer is not None:
+                    self._outer.paths[path] = spark
+        return result
+
+
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Remove, on leaving, all scratch data that was made inside and not marked to be kept."""
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for path, spark in scope.paths.items():
+            Location(spark, path).delete()
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
     """A new path on shared storage that lasts as long as the application."""
     return f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """Like `lasting_path`, except that within a `scratch_scope` it ends with that scope."""
+    path = lasting_path(spark, name)
+    if (scope := _scope.get()) is not None:
+        scope.paths[path] = spark
+    return path
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a DataFrame now, and return its rows without their lineage.
 

@@ -43,20 +43,14 @@ def hot_keys(rows: DataFrame, *keys: Key) -> HotKeys:
         return {}
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
     fingerprints = F.explode(F.array(*[_fingerprint(key) for key in keys])).alias("fingerprint")
-    heaviest = (
-        rows.sample(fraction, seed=0)
-        .select(fingerprints)
-        .rollup("fingerprint")
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS + 1)
-    )
-    sightings = dict(heaviest.collect())
-    n_sampled = sightings.pop(None, 0)
-    budget = _LANES_PER_PARTITION * shuffle_partitions(spark) * len(keys)
-    lanes = {value: math.ceil(budget * seen / n_sampled) for value, seen in sightings.items()}
-    return {value: n_lanes for value, n_lanes in lanes.items() if n_lanes > 1}
+    sightings = rows.sample(fraction, seed=0).select(fingerprints, F.lit(1).alias("n_rows"))
+    return _deal_lanes(sightings, limit * fraction, len(keys))
+
+
+def counted_hot_keys(counts: DataFrame, key: Key, n_rows: str) -> HotKeys:
+    """Like `hot_keys`, from a stored table that already tells how many rows each key has."""
+    sightings = counts.select(_fingerprint(key).alias("fingerprint"), F.col(n_rows).alias("n_rows"))
+    return _deal_lanes(sightings, task_rows(counts.sparkSession), 1)
 
 
 def spread_join(
@@ -120,6 +114,21 @@ def lane_of(rows: DataFrame, key: Key, hot: HotKeys) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), *integers), _lane_count(_fingerprint(key), hot))
 
 
+def _deal_lanes(sightings: DataFrame, limit: float, n_keys: int) -> HotKeys:
+    heaviest = (
+        sightings.rollup("fingerprint")
+        .agg(F.sum("n_rows").alias("seen"))
+        .where(F.col("seen") > limit)
+        .orderBy(F.desc("seen"))
+        .limit(MAX_HOT_KEYS + 1)
+    )
+    counts = dict(heaviest.collect())
+    n_counted = counts.pop(None, 0)
+    budget = _LANES_PER_PARTITION * shuffle_partitions(sightings.sparkSession) * n_keys
+    lanes = {value: math.ceil(budget * seen / n_counted) for value, seen in counts.items()}
+    return {value: n_lanes for value, n_lanes in lanes.items() if n_lanes > 1}
+
+
 def _lane_count(fingerprint: Column, hot: HotKeys) -> Column:
     lanes = F.expr("map({})".format(", ".join(f"{value}L, {n}" for value, n in hot.items())))
     # A map is searched entry by entry, so the set test keeps the ordinary rows away from it.

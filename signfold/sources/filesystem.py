@@ -1,9 +1,11 @@
-"""Names and folders on any filesystem that Spark can reach. File contents never pass here."""
+"""Names and folders on any filesystem that Spark can reach. No table's rows ever pass here."""
 
 from __future__ import annotations
 
 import copy
 import re
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -47,7 +49,7 @@ class Location:
     @property
     def literal(self) -> str:
         """The path with its wildcard characters escaped, for readers that expand patterns."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return _escape_wildcards(self.path)
 
     def exists(self) -> bool:
         """Whether there is a file or a folder here."""
@@ -68,9 +70,10 @@ class Location:
         if not self._fs.mkdirs(self._handle()):
             raise OSError(f"could not create {self}")
 
-    def make_empty_file(self) -> None:
-        """Create an empty file. It must not exist yet."""
-        self._fs.create(self._handle(), False).close()
+    def make_file(self, content: bytes = b"") -> None:
+        """Create a small file, by default an empty one. It must not exist yet."""
+        with closing(self._fs.create(self._handle(), False)) as stream:
+            stream.write(content, 0, len(content))
 
     def move_to(self, target: Location) -> None:
         """Rename within one filesystem, creating missing parents. The target must not exist."""
@@ -96,3 +99,12 @@ class Location:
         other = copy.copy(self)
         other.path = path
         return other
+
+
+def literal_path(uri: str) -> str:
+    """Like `Location.literal`, from the percent-encoded form in which Spark reports a file."""
+    return _escape_wildcards(unquote(uri))
+
+
+def _escape_wildcards(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

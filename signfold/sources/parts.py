@@ -68,5 +68,5 @@ def _only_part(folder: Location) -> Location:
         (name,) = names
         return folder / name
     empty = folder / "empty"
-    empty.make_empty_file()
+    empty.make_file()
     return empty

@@ -121,7 +121,7 @@ class StoredTable:
             name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
             stamped = rows.withColumn("_version", F.lit(version)).to(self._schema)
             stamped.write.parquet((self._folder / name).path)
-            (self._folder / f"{name}.done").make_empty_file()
+            (self._folder / f"{name}.done").make_file()
 
     def _all_writes(self) -> list[_Write]:
         """The complete writes, oldest first."""

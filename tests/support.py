@@ -1,9 +1,10 @@
 """Building small tables and reading results back."""
 
+import io
 import math
 import random
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,6 +75,13 @@ def bag(table):
     return Counter(zip(*columns))
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def stored_rows(data_dir, name):
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
