@@ -81,14 +81,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, *, split_by: str | None = None
+) -> DataFrame:
     """Compute a DataFrame now, and return its rows without their lineage.
 
-    The result belongs to ``spark``, by default the session of ``frame``.
+    The result belongs to ``spark``, by default the session of ``frame``. With ``split_by``, each
+    value of that column gets a folder, and a filter on it reads no other.
     """
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.options(**_WRITE_OPTIONS).parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=split_by)
     table = spark.read.schema(frame.schema).parquet(path)
     _tables[table] = path
     return table

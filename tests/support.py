@@ -6,9 +6,11 @@ import random
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,13 +68,30 @@ def as_dict(result):
     return dict(pairs)
 
 
+def rounded(value):
+    """A float cut to ten significant digits, and anything else as it is."""
+    return f"{value + 0.0:.10g}" if isinstance(value, float) else value
+
+
 def bag(table):
-    """The rows of an Arrow table as a multiset, with floats cut to ten significant digits."""
-    columns = [
-        [f"{value + 0.0:.10g}" if isinstance(value, float) else value for value in column]
-        for column in table.to_pydict().values()
-    ]
-    return Counter(zip(*columns))
+    """The `rounded` rows of an Arrow table as a multiset."""
+    return Counter(zip(*[map(rounded, column) for column in table.to_pydict().values()]))
+
+
+@contextmanager
+def recorded_writes():
+    """Collect ``(folder, rows, plan)`` for every Parquet table that is written meanwhile."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        plan = plan_of(writer._df)
+        write(writer, path, **options)
+        folder = Path(path.removeprefix("file:"))
+        n_rows = sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+        writes.append((folder, n_rows, plan))
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield writes
 
 
 def plan_of(result):

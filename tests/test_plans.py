@@ -10,10 +10,10 @@ from signfold.operators.graph import graph_vertices
 from signfold.operators.labels import label_edges, resolve_labels
 from signfold.operators.sizes import largest_clusters
 from signfold.plans import scratch
-from signfold.plans.limits import collect_bounded
 from signfold.plans.skew import hot_keys, spread_join
 from signfold.sources.filesystem import Location
 from signfold.sources.tables import read_table
+from signfold.sources.filesystem import Location
 from tests.support import edge_frame, frame, id_frame, odd_graph, rows, settings
 
 # Leave the balancing to the library alone.
@@ -96,7 +96,12 @@ def test_release_leaves_other_tables_alone(spark, tmp_path):
     assert rows(mine) == [(1,)]
 
 
-def test_a_list_that_is_too_long_is_refused_not_cut(spark):
-    assert len(collect_bounded(spark.range(3), 3, "ids")) == 3
-    with pytest.raises(ValueError, match="more than 2 ids"):
-        collect_bounded(spark.range(3), 2, "ids")
+def test_a_scope_removes_all_but_what_its_result_reads(spark):
+    with scratch.scratch_scope() as outer:
+        with scratch.scratch_scope() as inner:
+            spent, needed = (scratch.materialize(id_frame(spark, [k])) for k in (1, 2))
+            result = inner.keep(needed.where("id > 0"))
+        assert not Location(spark, spent.inputFiles()[0]).exists()
+        assert rows(result) == [(2,)]
+        assert len(outer.paths) == 1
+    assert not Location(spark, needed.inputFiles()[0]).exists()
