@@ -117,7 +117,7 @@ def _match(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the edge files that are new in a folder into stored tables."""
-    stream = EDGE_FILE_FEED.stream(spark, args.folder)
+    stream = EDGE_FILE_FEED.stream(spark, args.folder, maxBytesPerTrigger=args.batch_bytes)
     EdgeFileIngest(spark, args.output).start(stream, args.every).awaitTermination()
 
 
@@ -163,6 +163,7 @@ _ARGUMENTS = {
     "--quarantine": {"metavar": "PATH", "help": "write malformed edge lines to this table"},
     "--many-files": {"action": "store_true", "help": "write with many tasks, not as one part"},
     "--files": {"type": int, "default": 1, "help": "number of parts to write (%(default)s)"},
+    "--batch-bytes": {"type": int, "default": 1 << 36, "help": "the most input for one batch"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
     "--graph": {
         "nargs": 2,
@@ -185,7 +186,7 @@ _COMMANDS: dict[str, tuple[Handler, str]] = {
     "audit": (_audit, "edges output"),
     "simplify": (_simplify, "edges output --strict --quarantine"),
     "match": (_match, "edges output --strict --quarantine"),
-    "ingest": (_ingest, "folder output --every"),
+    "ingest": (_ingest, "folder output --every --batch-bytes"),
     "query": (_query, "name folder output"),
 }
 

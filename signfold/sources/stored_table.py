@@ -5,24 +5,32 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signfold.plans.combine import union_all
+from signfold.plans.limits import input_bytes, shuffle_partitions, task_rows
 from signfold.plans.skew import spread_join
 from signfold.sources.filesystem import Location
 
 MAX_DELTAS = 16
 
-_SNAPSHOT = "snapshot"
-_DELTA = "delta"
-_MARKER = re.compile(rf"(?P<name>(?P<version>\d+)-(?P<kind>{_SNAPSHOT}|{_DELTA})-\w+)\.done")
+_BYTES_PER_ROW = 32
+_MAX_SHARDS_PER_PARTITION = 4
+_SHARD = "_shard"
+_MARKER = re.compile(
+    r"(?P<name>(?P<version>\d+)-(?:(?P<snapshot>snapshot)|delta|since(?P<since>\d+))"
+    r"-[0-9a-f]+(?:-(?P<n_shards>\d+))?)\.done"
+)
 
 
 class _Write(NamedTuple):
+    """One subfolder. It stands in for all versions from ``since`` to its own."""
+
     version: int
-    kind: str
+    since: int
+    n_shards: int
     name: str
 
 
@@ -33,17 +41,31 @@ class StoredTable:
     stop at any moment leaves the old or the new table whole. Writing a version that is already
     there does nothing, which makes a replayed micro-batch harmless. Use one writer at a time.
 
+    A large write is split into shards by a hash of the lookup columns, so that reading some keys
+    opens only their shards. Once there are more than `MAX_DELTAS` deltas they are merged, with an
+    older write only if it is no larger than they are; a row is thus rewritten only a few times.
+
     Args:
         schema: The columns, as DDL.
         key: The columns that identify a row, for a table that is changed with `upsert`.
+        lookup: The columns by which rows are read back, by default the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        lookup: Sequence[str] | None = None,
+    ):
         self._spark = spark
         self._folder = Location(spark, path)
         self._schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
         self._columns = self._schema.names[:-2]
         self._key = list(key)
+        self._lookup = list(key if lookup is None else lookup)
+        self._own_writes: set[str] = set()
 
     def version(self) -> int:
         """The number of the last complete write, or -1 before the first."""
@@ -55,85 +77,145 @@ class StoredTable:
 
         Args:
             before: Read the table as it was before this version was written.
-            matching: Distinct values of some columns. Only the rows that have them are merged
-                and returned, which spares a small batch from shuffling the whole table.
+            matching: Distinct values of some columns. Only the rows that have them are returned,
+                and if they include the lookup columns, only their shards are read.
         """
-        writes = self._current_writes(before)
-        paths = [(self._folder / write.name).literal for write in writes]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        if matching is not None and writes:
-            is_whole_key = set(matching.columns) == set(self._key)
-            hot = {} if is_whole_key else None
-            rows = spread_join(rows, matching, matching.columns, "left_semi", hot)
-        if self._key and len(writes) > 1:
-            values = [name for name in [*self._columns, "_deleted"] if name not in self._key]
-            rows = rows.groupBy(*self._key).agg(
-                *[F.max_by(name, "_version").alias(name) for name in values]
-            )
+        rows = self._merged(self._current_writes(before), matching)
         return rows.where(~F.col("_deleted")).select(*self._columns)
 
     def replace(self, rows: DataFrame, *, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(self._present(rows), _SNAPSHOT, version)
+        self._write(self._present(rows), "snapshot", version)
 
     def append(self, rows: DataFrame, *, version: int | None = None) -> None:
         """Add rows to a table that has no key."""
         if self._key:
             raise ValueError("a table with a key is changed with upsert")
-        self._write(self._present(rows), _DELTA, version)
+        self._write_changes(self._present(rows), version)
 
     def upsert(
         self, rows: DataFrame, *, deleted: DataFrame | None = None, version: int | None = None
     ) -> None:
-        """Insert or update ``rows`` and drop the keys in ``deleted``; each key may appear once.
-
-        Only the changes are written, until `MAX_DELTAS` of them are folded into a new snapshot.
-        """
+        """Insert or update ``rows`` and drop the keys in ``deleted``; each key may appear once."""
         if not self._key:
             raise ValueError("a table without a key is changed with append or replace")
         changes = self._present(rows)
         if deleted is not None:
             tombstones = deleted.select(*self._key, F.lit(True).alias("_deleted"))
             changes = union_all([changes, tombstones])
-        if len(self._current_writes()) <= MAX_DELTAS:
-            self._write(changes, _DELTA, version)
-        else:
-            untouched = self.read().join(changes.select(*self._key), self._key, "left_anti")
-            self.replace(untouched.unionByName(rows.select(*self._columns)), version=version)
+        self._write_changes(changes, version)
 
     def superseded(self) -> list[str]:
         """The subfolders that neither the table nor a replay of its last write needs any more.
 
-        The table never deletes them, because readers may still hold an older version.
+        They stay by default, because readers may still hold an older version.
         """
-        needed = self._current_writes(before=self.version())
-        oldest = needed[-1].version if needed else -1
-        return [(self._folder / w.name).path for w in self._all_writes() if w.version < oldest]
+        return [(self._folder / write.name).path for write in self._superseded_writes()]
+
+    def drop_superseded(self) -> None:
+        """Remove those `superseded` subfolders that this very object has written."""
+        for write in self._superseded_writes():
+            if write.name in self._own_writes:
+                (self._folder / f"{write.name}.done").delete()
+                (self._folder / write.name).delete()
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, F.lit(False).alias("_deleted"))
 
+    def _merged(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key in these writes, even if it marks a deletion."""
+        reader = self._spark.read.schema(self._schema)
+        rows = reader.parquet(*self._paths(writes, matching), recursiveFileLookup=True)
+        if matching is not None and writes:
+            is_whole_key = set(matching.columns) == set(self._key)
+            hot = {} if is_whole_key else None
+            rows = spread_join(rows, matching, matching.columns, "left_semi", hot)
+        if self._key and len(writes) > 1:
+            values = [name for name in [*self._columns, "_deleted"] if name not in self._key]
+            rows = rows.groupBy(*self._key).agg(
+                *[F.max_by(name, "_version").alias(name) for name in values]
+            )
+        return rows.select(*self._columns, "_deleted")
+
+    def _paths(self, writes: Sequence[_Write], matching: DataFrame | None) -> list[str]:
+        finest = max((write.n_shards for write in writes), default=1)
+        can_prune = matching is not None and set(self._lookup) <= set(matching.columns)
+        if finest == 1 or not self._lookup or not can_prune:
+            return [(self._folder / write.name).literal for write in writes]
+        # Shard counts are powers of two, so the finest shards tell the coarser ones.
+        touched = [shard for (shard,) in matching.select(self._shard(finest)).distinct().collect()]
+        paths = []
+        for write in writes:
+            folder = self._folder / write.name
+            wanted = {f"{_SHARD}={shard % write.n_shards}" for shard in touched}
+            shards = [folder / name for name in folder.names() if name in wanted]
+            paths += [location.literal for location in (shards if write.n_shards > 1 else [folder])]
+        return paths
+
+    def _shard(self, n_shards: int) -> Column:
+        values = [F.col(name).cast(self._schema[name].dataType) for name in self._lookup]
+        return F.pmod(F.xxhash64(*values), F.lit(n_shards))
+
+    def _write_changes(self, changes: DataFrame, version: int | None) -> None:
+        writes = self._current_writes()
+        if len(writes) <= MAX_DELTAS:
+            self._write(changes, "delta", version)
+            return
+        absorbed = writes[: MAX_DELTAS // 2]
+        for older in writes[len(absorbed) :]:
+            if older.n_shards > sum(write.n_shards for write in absorbed):
+                break
+            absorbed.append(older)
+        earlier = self._merged(absorbed)
+        if self._key:
+            earlier = earlier.join(changes.select(*self._key), self._key, "left_anti")
+        rows = earlier.unionByName(changes)
+        if absorbed == writes:
+            self._write(rows.where(~F.col("_deleted")), "snapshot", version)
+        else:
+            self._write(rows, f"since{absorbed[-1].since}", version)
+
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         latest = self.version()
         if version is None:
             version = latest + 1
-        if version > latest:
-            name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-            stamped = rows.withColumn("_version", F.lit(version)).to(self._schema)
-            stamped.write.parquet((self._folder / name).path)
-            (self._folder / f"{name}.done").make_file()
+        if version <= latest:
+            return
+        n_shards = self._shard_count(rows)
+        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}-{n_shards}"
+        stamped = rows.withColumn("_version", F.lit(version)).to(self._schema)
+        writer = stamped.write
+        if n_shards > 1 and self._lookup:
+            sharded = stamped.withColumn(_SHARD, self._shard(n_shards)).hint("rebalance", _SHARD)
+            writer = sharded.write.partitionBy(_SHARD)
+        writer.parquet((self._folder / name).path)
+        (self._folder / f"{name}.done").make_file()
+        self._own_writes.add(name)
+
+    def _shard_count(self, rows: DataFrame) -> int:
+        """A power of two that follows the size of the rows' sources, and so also measures them."""
+        by_size = input_bytes(rows) // (_BYTES_PER_ROW * task_rows(self._spark))
+        most = _MAX_SHARDS_PER_PARTITION * shuffle_partitions(self._spark)
+        return 1 << (max(1, min(by_size, most)).bit_length() - 1)
 
     def _all_writes(self) -> list[_Write]:
         """The complete writes, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, self._folder.names()))
-        return [_Write(int(m["version"]), m["kind"], m["name"]) for m in markers]
+        writes = []
+        for marker in filter(None, map(_MARKER.fullmatch, self._folder.names())):
+            version = int(marker["version"])
+            since = 0 if marker["snapshot"] else int(marker["since"] or version)
+            writes.append(_Write(version, since, int(marker["n_shards"] or 1), marker["name"]))
+        return writes
 
     def _current_writes(self, before: int | None = None) -> list[_Write]:
-        """The complete writes back to the last snapshot, newest first."""
+        """The complete writes that no later one stands in for, newest first."""
         writes = []
         for write in reversed(self._all_writes()):
             if before is None or write.version < before:
                 writes.append(write)
-                if write.kind == _SNAPSHOT:
-                    break
+                before = write.since
         return writes
+
+    def _superseded_writes(self) -> list[_Write]:
+        needed = {*self._current_writes(), *self._current_writes(before=self.version())}
+        return [write for write in self._all_writes() if write not in needed]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signfold.functions.signs import contradicts
 from signfold.operators.changes import CHANGE_ORDER, last_changes
-from signfold.operators.graph import ENDS, find_hubs
+from signfold.operators.graph import ENDS, find_hubs, graph_vertices
 from signfold.operators.labels import label_edges, same_cluster
 from signfold.plans.combine import add_up
 from signfold.plans.scratch import materialize, release
@@ -29,7 +29,7 @@ class ClusterCostStream(StreamJob):
 
     def __init__(self, folder: str, edges: DataFrame, assignment: DataFrame):
         super().__init__(edges.sparkSession, folder)
-        self.labels = self._table("labels", ASSIGNMENT)
+        self.labels = self._table("labels", ASSIGNMENT, key=["id"])
         self.pairs = self._table(
             "pairs",
             f"{PAIRS}, cluster_id bigint, n_edges bigint, cost bigint, "
@@ -85,9 +85,8 @@ class ClusterCostStream(StreamJob):
         is_newer = F.col("old").isNull() | (F.struct(*CHANGE_ORDER) > F.col("old.seen"))
         newer = latest.join(old, list(ENDS), "left").where(is_newer)
         stays = ~F.col("removed")
-        labelled = label_edges(
-            newer, self.labels.read(), keep_unlabelled=True, hubs=find_hubs(batch)
-        )
+        labels = self.labels.read(matching=graph_vertices(batch))
+        labelled = label_edges(newer, labels, keep_unlabelled=True, hubs=find_hubs(batch))
         return labelled.select(
             *ENDS,
             F.col("src_cluster").alias("cluster_id"),

@@ -77,8 +77,10 @@ class StreamJob(ABC):
             self.commit(stored, batch_id + 1)
         release(stored)
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(
+        self, name: str, schema: str, key: Sequence[str] = (), lookup: Sequence[str] | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, lookup)
 
 
 @contextmanager

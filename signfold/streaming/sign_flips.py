@@ -23,7 +23,9 @@ class SignFlipStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.history = self._table(
-            "history", f"{PAIRS}, changed_at timestamp_ntz, change_id bigint, sign tinyint"
+            "history",
+            f"{PAIRS}, changed_at timestamp_ntz, change_id bigint, sign tinyint",
+            lookup=ENDS,
         )
         self.flips = self._table(
             "flips",

@@ -9,7 +9,16 @@ from signfold.jobs import maintenance
 from signfold.sources import stored_table
 from signfold.sources.tables import EDGE_CHANGES
 from tests import brute_force
-from tests.support import BRIDGE, as_dict, edge_frame, frame, id_frame, label_frame, rows
+from tests.support import (
+    BRIDGE,
+    as_dict,
+    edge_frame,
+    frame,
+    id_frame,
+    label_frame,
+    recorded_writes,
+    rows,
+)
 
 NOON = datetime(2025, 3, 3, 12)
 CHANGES = [
@@ -50,6 +59,37 @@ def test_deltas_are_folded_into_a_snapshot(spark, labels, monkeypatch):
     assert len(labels.superseded()) == 3
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_table(
+    spark, labels, monkeypatch, tiny_tasks
+):
+    monkeypatch.setattr(stored_table, "MAX_DELTAS", 2)
+    labels.replace(spark.range(10_000).selectExpr("id", "id AS cluster_id"))
+    with recorded_writes() as writes:
+        for step in range(3):
+            labels.upsert(label_frame(spark, {7: -step}), deleted=id_frame(spark, [step]))
+    found = labels.read(matching=frame(spark, [(7,)], "id int"))
+
+    assert max(n_rows for _, n_rows, _ in writes) == 4
+    assert as_dict(found) == {7: -2}
+    assert len(found.inputFiles()) <= len(labels.read().inputFiles()) / 8
+    assert as_dict(labels.read(matching=id_frame(spark, [0, 3, -1]))) == {3: 3}
+    assert labels.read().count() == 10_000 - 3
+
+
+def test_appends_are_compacted_and_only_own_leftovers_dropped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_DELTAS", 2)
+    earlier, table = (stored_table.StoredTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    earlier.append(id_frame(spark, [0]))
+    for step in range(1, 5):
+        table.append(id_frame(spark, [step, step]))
+    assert len(table.superseded()) == 3
+
+    table.drop_superseded()
+
+    assert len(table.superseded()) == 1
+    assert rows(table.read()) == [(step,) for step in (0, 1, 1, 2, 2, 3, 3, 4, 4)]
+
+
 def test_a_stop_during_a_write_leaves_the_old_table(spark, labels):
     labels.replace(label_frame(spark, {1: 1}))
     label = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stopped"))
