@@ -60,6 +60,7 @@ class ExactDedupStream(StreamJob):
             "groups",
             f"digest binary, group_size bigint, keeper struct<doc_id bigint, {_PLACE}>",
             key=["digest"],
+            lookup=(),
         )
         self._collisions = self._table("collisions", f"{_PLACE}, digest binary, content binary")
 
