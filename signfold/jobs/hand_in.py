@@ -13,6 +13,7 @@ from signfold.operators.bucket import best_bucket_trial
 from signfold.operators.sizes import cluster_sizes
 from signfold.operators.validation import verify_clustering
 from signfold.sources.filesystem import SUCCESS_MARKER, Location
+from signfold.sources.lines import listing_digest
 from signfold.sources.parts import merge_parts
 from signfold.sources.sinks import write_assignment, write_table
 from signfold.sources.text import read_assignment, read_weighted_edges
@@ -27,7 +28,8 @@ class HandIn:
 
     Each stage leaves one output in ``folder``: ``edges`` (with ``rejected`` beside it), ``parts``,
     ``clustering.csv`` and ``report``. A later run with the same arguments resumes at the first
-    stage whose output is not complete. A folder begun with other arguments is refused.
+    stage whose output is not complete. A folder begun with other arguments, or before the edge
+    files changed, is refused.
     """
 
     def __init__(
@@ -71,11 +73,12 @@ class HandIn:
 
     def _claim_folder(self) -> None:
         edge_path = Location(self._spark, self._edge_path).path
-        request = json.dumps({"edge_path": edge_path, "strict": self._strict, **self._sweep})
+        inputs = {"edge_path": edge_path, "files": listing_digest(self._spark, self._edge_path)}
+        request = json.dumps({**inputs, "strict": self._strict, **self._sweep})
         if not self._is_complete("request"):
             self._note("request", request=request)
         elif (earlier := self._read("request").first().request) != request:
-            raise ValueError(f"{self._folder} belongs to another run: {earlier}")
+            raise ValueError(f"{self._folder} was begun with other arguments or files: {earlier}")
 
     def _parse(self, output: str) -> None:
         edges = read_weighted_edges(

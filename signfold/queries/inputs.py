@@ -39,5 +39,4 @@ def result_folders(spark: SparkSession, data_dir: str, kind: str) -> dict[str, s
         read_table(spark, data_dir, "result_lines"),
         labeling_names(listing, "folder"),
         scratch_path(spark, "results"),
-        keep_order=False,
     )

@@ -21,6 +21,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -65,6 +66,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._handle()))
 
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether this file, once decompressed, begins with the given bytes."""
+        codec = self._codecs(self._fs.getConf()).getCodec(self._handle())
+        raw = self._fs.open(self._handle())
+        with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+            return all(stream.read() == value for value in prefix)
+
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
         if not self._fs.mkdirs(self._handle()):

@@ -1,6 +1,8 @@
 """Text files as tables of lines that remember where each line came from."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from signfold.sources.filesystem import Location
 
 PART_FILE_PATTERN = "part-*"
 CHECKSUM_SUFFIX = ".crc"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Sorting by these columns gives files in byte order of their names, and lines in file order.
 LINE_ORDER = ("file_name", "split_start", "sequence")
@@ -19,17 +22,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file, a folder tree or a glob pattern.
 
     Returns ``line`` and the `LINE_ORDER` columns; ``file_name`` is the file's full path.
+
+    Raises:
+        ValueError: The path names a file that Spark takes for hidden and would skip in silence.
     """
-    return _located(_scan(spark, [path]), F.col("_metadata.file_path"))
+    files, location = _scan(spark, [path]), Location(spark, path)
+    is_hidden = location.name.startswith(("_", ".")) or location.name.endswith("._COPYING_")
+    if is_hidden and not location.is_folder() and not files.inputFiles():
+        raise ValueError(f"Spark does not read a file named {location.name}; rename or copy it")
+    return _located(files, F.col("_metadata.file_path"))
+
+
+def listing_digest(spark: SparkSession, path: str) -> int:
+    """A hash of the names, sizes and times of the files that `read_lines` would read."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return digest or 0
 
 
-def read_part_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def read_part_lines(
+    spark: SparkSession, folders: Mapping[str, str], *, verbatim: bool = False
+) -> DataFrame:
     """Every line of the data files of some output folders, given as ``{name: path}``.
 
     Data files are the ``part-*`` files directly inside a folder. Checksums, markers, notes and the
     leftovers of stopped attempts in subfolders are not read. Returns ``folder`` (the name),
     ``line`` and the `LINE_ORDER` columns.
 
+    Args:
+        verbatim: Keep a byte order mark at the start of a file, which readers of text drop.
+
     Raises:
         FileNotFoundError: A folder does not exist. A folder without data files is fine.
     """
@@ -46,7 +68,8 @@ def read_part_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFram
     )
     folder = names_by_prefix[F.left(path, F.length(path) - F.length(file_name))]
     data = files.where(folder.isNotNull() & ~file_name.endswith(CHECKSUM_SUFFIX))
-    return _located(data, file_name, folder.alias("folder"))
+    lines = _located(data, file_name, folder.alias("folder"), decode_path(path).alias("path"))
+    return (_with_marks(lines, files.inputFiles()) if verbatim else lines).drop("path")
 
 
 def number_lines(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -88,3 +111,26 @@ def _located(files: DataFrame, file_name: Column, *more: Column) -> DataFrame:
         F.monotonically_increasing_id().alias("sequence"),
         F.col("value").alias("line"),
     )
+
+
+def _with_marks(lines: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """Put the byte order mark back in front of the first line of each file that has one."""
+    spark = lines.sparkSession
+
+    def marked_path(uri: str) -> str | None:
+        file = Location(spark, unquote(uri))
+        return file.path if file.starts_with(BYTE_ORDER_MARK.encode()) else None
+
+    with ThreadPoolExecutor() as pool:
+        marked = list(filter(None, pool.map(marked_path, uris)))
+    if not marked:
+        return lines
+    stored = materialize(lines)
+    firsts = (
+        stored.where(F.col("path").isin(marked) & (F.col("split_start") == 0))
+        .groupBy("path")
+        .agg(F.min("sequence").alias("sequence"))
+        .select("sequence", F.lit(BYTE_ORDER_MARK).alias("mark"))
+    )
+    restored = stored.join(firsts, "sequence", "left")
+    return restored.withColumn("line", F.concat_ws("", "mark", "line")).select(*lines.columns)

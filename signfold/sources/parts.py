@@ -4,7 +4,7 @@ Lines keep their text and their order: by file name, then by position. Every lin
 ends in a single newline.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from signfold.sources.filesystem import Location
 from signfold.sources.lines import LINE_ORDER, read_part_lines
 from signfold.sources.sinks import publish, staging_beside, write_lines
 
+_RUN_BITS = 10
+
 
 def compact_parts(spark: SparkSession, folder: str, output: str, num_files: int = 1) -> None:
     """Rewrite a folder's part files as at most ``num_files`` parts, each written by its own task.
@@ -22,7 +24,7 @@ def compact_parts(spark: SparkSession, folder: str, output: str, num_files: int
     """
     if num_files < 1:
         raise ValueError(f"at least one file is needed, got {num_files}")
-    lines = read_part_lines(spark, {folder: folder})
+    lines = read_part_lines(spark, {folder: folder}, verbatim=True)
     ordered = lines.repartitionByRange(num_files, *LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
     write_lines(ordered.select("line"), output)
 
@@ -34,34 +36,46 @@ def merge_parts(spark: SparkSession, outputs: Mapping[str, str]) -> None:
     has one writer, so prefer `compact_parts` where the reader can take several.
     """
     folders = {str(number): folder for number, folder in enumerate(outputs)}
-    lines = read_part_lines(spark, folders).withColumnRenamed("folder", "file_key")
+    lines = read_part_lines(spark, folders, verbatim=True).withColumnRenamed("folder", "file_key")
     files = {key: Location(spark, outputs[folder]) for key, folder in folders.items()}
-    write_named_files(lines, files, LINE_ORDER)
+    for target in files.values():
+        if target.is_folder():
+            raise IsADirectoryError(f"{target} is a folder, not a file")
+    if files:
+        write_named_files(lines, files.items(), LINE_ORDER, beside=files["0"])
 
 
 def write_named_files(
-    lines: DataFrame, files: Mapping[str, Location], order: Sequence[str]
+    lines: DataFrame, files: Iterable[tuple[str, Location]], order: Sequence[str], beside: Location
 ) -> None:
-    """Write each ``line`` to the file that its alphanumeric ``file_key`` maps to, in ``order``."""
-    if not files:
-        return
-    for target in files.values():
-        if target.is_folder():
-            raise IsADirectoryError(f"{target} is a folder, not a file")
-    n_writers = min(len(files), shuffle_partitions(lines.sparkSession))
-    with staging_beside(next(iter(files.values()))) as staged:
-        (
-            lines.repartition(n_writers, F.col("file_key"))
-            .sortWithinPartitions("file_key", *order)
-            .select("file_key", "line")
-            .write.partitionBy("file_key")
-            .option("maxRecordsPerFile", 0)
-            .text(staged.path)
-        )
-        for key, target in files.items():
+    """Write each ``line`` to the file that goes with its alphanumeric ``file_key``, in ``order``.
+
+    The files are staged next to ``beside``, and ``files`` is read only once they are written.
+    """
+    with staging_beside(beside) as staged:
+        writer = ordered_runs(lines, order).write.partitionBy("file_key")
+        writer.option("maxRecordsPerFile", 0).text(staged.path)
+        for key, target in files:
             publish(_only_part(staged / f"file_key={key}"), target)
 
 
+def ordered_runs(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``(file_key, text)``: each file in one partition, as runs of about a thousand lines in order.
+
+    The lines are sorted and joined in parallel, so the one writer that a file can have only puts
+    finished runs end to end. The last column of ``order`` has to be an integer.
+    """
+    *coarse, fine = order
+    sorted_lines = F.sort_array(F.collect_list(F.struct(fine, "line")))["line"]
+    return (
+        lines.groupBy("file_key", *coarse, F.shiftright(fine, _RUN_BITS).alias("run"))
+        .agg(F.array_join(sorted_lines, "\n", "").alias("text"))
+        .repartition(shuffle_partitions(lines.sparkSession), "file_key")
+        .sortWithinPartitions("file_key", *coarse, "run")
+        .select("file_key", "text")
+    )
+
+
 def _only_part(folder: Location) -> Location:
     names = [name for name in folder.names() if name.startswith("part-")]
     if names:

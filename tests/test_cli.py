@@ -102,6 +102,15 @@ def test_hand_in_resumes_at_the_unfinished_stage(run, graph, tmp_path, monkeypat
     run(*command, "--seed=1", status=EXIT_ERROR)
 
 
+def test_hand_in_never_reports_on_files_that_have_changed(spark, tmp_path):
+    edges = write_files(tmp_path / "edges", {"a.csv": "1,2\n2,3\n"})
+    job = hand_in.HandIn(spark, edges, f"{tmp_path}/work", trials=1, width=1)
+    assert job.run().first().n_edges == 2
+    write_files(edges, {"a.csv": "1,2\n2,3\n3,4\n4,5\n"})
+    with pytest.raises(ValueError, match="other arguments or files"):
+        job.run()
+
+
 def test_audit_numbers_the_bad_lines(spark, run, tmp_path):
     files = write_files(tmp_path / "in", {"a": "1,2\n\n1,2,x\ny\n", "b": "1,2\n"})
     report = run("audit", files, tmp_path / "bad")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signfold.sources.archive import restore_folders
 from signfold.sources.lines import number_lines, read_lines
-from signfold.sources.parts import compact_parts, merge_parts
+from signfold.sources.parts import compact_parts, merge_parts, ordered_runs
 from signfold.sources.sinks import write_assignment, write_assignment_single
 from signfold.sources.tables import SCHEMAS
 from signfold.sources.text import (
@@ -143,14 +143,39 @@ def test_compacting_in_place_keeps_the_order(spark, tmp_path, num_files):
     assert "".join(part.read_text() for part in part_files(folder)) == "".join(files.values())
 
 
-def test_a_long_archived_part_can_be_restored_in_pieces(spark, tmp_path, tiny_tasks):
+def test_a_long_archived_part_keeps_its_name_and_order(spark, tmp_path, tiny_tasks):
     names = ("part-0", "part-0.crc", "part-x/part-0")
-    lines = [("run", name, i, f"{i},0") for name in names for i in range(70)]
+    lines = [("run", name, i, f"{i},0") for name in names for i in reversed(range(3000))]
     archive = frame(spark, lines, SCHEMAS["result_lines"])
-    path = restore_folders(archive, ["run"], str(tmp_path), keep_order=False)["run"]
+    path = restore_folders(archive, ["run"], str(tmp_path))["run"]
 
-    assert len(list(tmp_path.glob("*/part-*0"))) == 4
-    assert rows(read_assignment(spark, path)) == [(i, 0) for i in range(70)]
+    (part,) = tmp_path.glob("*/part-*0")
+    assert part.read_text() == "".join(f"{i},0\n" for i in range(3000))
+    assert rows(read_assignment(spark, path)) == [(i, 0) for i in range(3000)]
+
+
+def test_the_single_writer_gets_finished_runs_instead_of_lines(spark):
+    lines = spark.range(10_000).selectExpr("'a' AS file_key", "id", "string(id) AS line")
+    runs = [row.text for row in ordered_runs(lines.repartition(4), ["id"]).collect()]
+    assert len(runs) == 10
+    assert "\n".join(runs) == "\n".join(map(str, range(10_000)))
+
+
+def test_a_byte_order_mark_survives_merging_and_compacting(spark, tmp_path):
+    files = {"part-0": "\ufeffa\n\ufeffb\n", "part-1 é%": "\ufeff\n", "part-2": "c\n"}
+    folder = write_files(tmp_path / "run [1]", files)
+    merge_parts(spark, {folder: f"{tmp_path}/merged.txt"})
+    compact_parts(spark, folder, f"{tmp_path}/compacted")
+    for result in (tmp_path / "merged.txt", *part_files(tmp_path / "compacted")):
+        assert result.read_text("utf-8") == "".join(files.values())
+
+
+@pytest.mark.parametrize("name", ["_m.csv", ".m.csv", "_m*"])
+def test_a_named_file_never_passes_unread(spark, tmp_path, name):
+    write_files(tmp_path, {"_m.csv": "1,2\n", ".m.csv": "1,2\n"})
+    for reader in (read_pairs, read_assignment):
+        with pytest.raises(ValueError, match="does not read"):
+            reader(spark, f"{tmp_path}/{name}")
 
 
 def test_an_archived_name_cannot_leave_its_folder(spark, tmp_path):
