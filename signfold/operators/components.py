@@ -1,9 +1,9 @@
 """Connected components, and the clusterings that are made of them.
 
-The graph is contracted at random: each vertex merges into whichever of itself and its neighbours
-hashes lowest. That removes a constant share of the vertices per step even along a path (Boegeholz,
-Brand and Todor, ICDE 2020), so the number of steps is logarithmic and each is cheaper than the
-last.
+The graph is contracted at random: each vertex points to whichever of itself and its neighbours
+hashes lowest, and merges into the vertex two such pointers on. That removes a constant share of the
+vertices per step even along a path (Boegeholz, Brand and Todor, ICDE 2020), so the number of steps
+is logarithmic and each is cheaper than the last.
 """
 
 import itertools
@@ -23,9 +23,10 @@ from signfold.operators.graph import (
     usable_edges,
     without_loops,
 )
-from signfold.operators.labelings import Labelings
+from signfold.operators.labelings import Labelings, in_batches, labeling_names
 from signfold.operators.labels import canonical_labels, label_edges, same_cluster
-from signfold.operators.merges import compose_levels
+from signfold.operators.merges import apply_merges, compose_levels
+from signfold.plans.combine import add_up
 from signfold.plans.scratch import materialize, materialize_counted, release
 
 logger = logging.getLogger(__name__)
@@ -40,8 +41,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     live = without_loops(graph)
     levels = []
     for step in itertools.count():
-        levels.append(materialize(_lowest_neighbors(live, step)))
-        labelled = label_edges(live, levels[-1], keep_unlabelled=True)
+        hubs, lowest = find_hubs(live), _lowest_neighbors(live, step)
+        onward = lowest.toDF("src_cluster", "dst_cluster")
+        levels.append(materialize(apply_merges(lowest, onward, giants=hubs)))
+        labelled = label_edges(live, levels[-1], keep_unlabelled=True, hubs=hubs)
         between = labelled.select("src_cluster", "dst_cluster").toDF(*ENDS)
         contracted, n_pairs = materialize_counted(simple_pairs(between))
         logger.info("%d pairs are left after %d contraction(s)", n_pairs, step + 1)
@@ -77,13 +80,16 @@ def consensus_clustering(edges: DataFrame, clusterings: DataFrame) -> DataFrame:
         clusterings: ``(solution, id, cluster_id)``. A solution has no vote on an edge unless it
             lists both ends.
     """
-    solutions = Labelings.of(clusterings, "solution")
+    names, hubs = labeling_names(clusterings, "solution"), find_hubs(edges)
     votes = F.zip_with("src_labels", "dst_labels", lambda a, b: a == b)
-    support = F.size(F.filter(votes, lambda vote: vote))
-    pairs = join_ends(simple_pairs(edges), solutions.table, hubs=find_hubs(edges))
-    return connected_components(
-        pairs.where(2 * support > len(solutions.names)), graph_vertices(edges)
-    )
+
+    def support(solutions: Labelings) -> DataFrame:
+        pairs = join_ends(simple_pairs(edges), solutions.table, hubs=hubs)
+        return pairs.select(*ENDS, F.size(F.filter(votes, lambda vote: vote)).alias("support"))
+
+    pairs = add_up([in_batches(clusterings, "solution", support, names)], ENDS)
+    kept = pairs.where(2 * F.col("support") > len(names))
+    return connected_components(kept, graph_vertices(edges))
 
 
 def _lowest_neighbors(edges: DataFrame, step: int) -> DataFrame:

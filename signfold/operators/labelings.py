@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
@@ -15,20 +15,39 @@ from signfold.operators.costs import complete_disagreements
 from signfold.operators.graph import ENDS, join_ends, usable_edges
 from signfold.operators.labels import listed_labels
 from signfold.operators.sizes import cluster_sizes
-from signfold.plans.combine import add_up
-from signfold.plans.limits import collect_bounded
-from signfold.plans.scratch import materialize
+from signfold.plans.combine import add_up, union_all
+from signfold.plans.scratch import materialize, scratch_scope
 from signfold.plans.skew import HotKeys
 
 Name = int | str
 
-MAX_LABELINGS = 1000
+# So many clusterings share a pass over the edges. It bounds the width of a row, not their number.
+BATCH_SIZE = 128
 
 
 def labeling_names(rows: DataFrame, by: str) -> list[Name]:
     """The sorted values of the column that names the trials or solutions in a table."""
     names = rows.where(F.col(by).isNotNull()).select(by).distinct()
-    return sorted(row[0] for row in collect_bounded(names, MAX_LABELINGS, f"values of {by}"))
+    return sorted(name for (name,) in names.collect())
+
+
+def in_batches(
+    rows: DataFrame,
+    by: str,
+    compute: Callable[[Labelings], DataFrame],
+    names: Sequence[Name] | None = None,
+) -> DataFrame:
+    """All that ``compute`` returns for the clusterings in ``rows``, `BATCH_SIZE` at a time."""
+    names = labeling_names(rows, by) if names is None else list(names)
+    if len(names) <= BATCH_SIZE:
+        return compute(Labelings.of(rows, by, names))
+    results = []
+    for first in range(0, len(names), BATCH_SIZE):
+        batch = names[first : first + BATCH_SIZE]
+        with scratch_scope() as scope:
+            result = compute(Labelings.of(rows.where(F.col(by).isin(batch)), by, batch))
+            results.append(scope.keep(materialize(result)))
+    return union_all(results)
 
 
 def roster(spark: SparkSession, by: StructField, names: Sequence[Name]) -> DataFrame:
@@ -47,11 +66,13 @@ class Labelings:
         table: ``id`` and ``labels``, an array with one entry per name, null where there is none.
         by: The column in which results name the clustering.
         names: The clusterings, in the order of ``labels``.
+        hubs: The hot vertices of the graph, if they are known already.
     """
 
     table: DataFrame
     by: StructField
     names: tuple[Name, ...]
+    hubs: HotKeys | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, by: str, names: Sequence[Name] | None = None) -> Labelings:
@@ -87,7 +108,7 @@ class Labelings:
 
     def on_edges(self, edges: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
         """Each edge once per clustering, with ``src_cluster`` and ``dst_cluster``, maybe null."""
-        joined = join_ends(edges, self.table, "left", hubs)
+        joined = join_ends(edges, self.table, "left", self.hubs if hubs is None else hubs)
         return self._unpivot(
             joined, edges.columns, src_cluster="src_labels", dst_cluster="dst_labels"
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signfold.operators.graph import ENDS, graph_vertices, simple_pairs
-from signfold.operators.labelings import Labelings
+from signfold.operators.labelings import in_batches
 from signfold.operators.labels import canonical_labels
 from signfold.operators.packing import maximal_packing
 from signfold.operators.validation import SOLUTION, duplicate_assignments, mark_graph_pairs
@@ -25,8 +25,7 @@ def repair_clusterings(edges: DataFrame, clusterings: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     members = (
-        Labelings.of(clusterings, SOLUTION)
-        .against(graph_vertices(edges))
+        in_batches(clusterings, SOLUTION, lambda some: some.against(graph_vertices(edges)))
         .where("known")
         .join(repeated, ["id", SOLUTION], "left")
         .select(SOLUTION, "id", "cluster_id", action.alias("action"))

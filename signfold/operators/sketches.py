@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from signfold.functions.counts import half, pair_count, share, total
 from signfold.functions.ranks import DEFAULT_SEED, hashed_draw
 from signfold.operators.graph import ENDS, edge_ends, graph_vertices, usable_edges, vertex_degrees
-from signfold.operators.labelings import Labelings, labeling_names
+from signfold.operators.labelings import in_batches, labeling_names
 from signfold.operators.triangles import POSITIVE, ForwardLists
 from signfold.operators.validation import SOLUTION
 from signfold.plans.scratch import materialize
@@ -97,10 +97,11 @@ def sampled_signed_costs(
     sample = materialize(edges.sample(min(1.0, sample_size / max(n_edges, 1)), seed))
 
     relevant = spread_join(clusterings, materialize(graph_vertices(sample)), "id", "left_semi")
-    solutions = Labelings.of(relevant, SOLUTION, labeling_names(clusterings, SOLUTION))
+    names = labeling_names(clusterings, SOLUTION)
+    scores = in_batches(relevant, SOLUTION, lambda some: some.edge_scores(sample), names)
     everything = F.lit(n_edges).cast("bigint")
     estimate = F.col("signed_cost") * share(everything, F.col("n_edges"))
-    return solutions.edge_scores(sample).select(
+    return scores.select(
         SOLUTION, everything.alias("n_edges"), F.least(estimate, everything).alias("cost_estimate")
     )
 

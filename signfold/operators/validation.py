@@ -7,6 +7,7 @@ read the graph once for all of them.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from signfold.operators.graph import (
     graph_vertices,
     simple_pairs,
 )
-from signfold.operators.labelings import Labelings, labeling_names, roster
+from signfold.operators.labelings import Labelings, in_batches, labeling_names, roster
 from signfold.operators.labels import listed_labels
-from signfold.plans.combine import add_up
+from signfold.plans.combine import add_up, union_all
 
 SOLUTION = "solution"
 
@@ -46,7 +47,7 @@ def coverage_gaps(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     if SOLUTION not in assignment.columns:
         solutions = Labelings.of(_as_only_solution(assignment), SOLUTION, [_ONLY_SOLUTION])
         return _coverage_gaps(edges, solutions).drop(SOLUTION)
-    return _coverage_gaps(edges, Labelings.of(assignment, SOLUTION))
+    return in_batches(assignment, SOLUTION, partial(_coverage_gaps, edges))
 
 
 def verify_clustering(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -62,19 +63,13 @@ def verify_clusterings(
     The checks are `duplicate_assignments`, then `coverage_gaps`. ``cost`` is the complete cost,
     or null for an invalid solution. Pass ``names`` if a solution may have no rows at all.
     """
-    solutions = Labelings.of(clusterings, SOLUTION, names).materialized()
+    measures = in_batches(clusterings, SOLUTION, partial(_coverage_and_costs, edges), names)
     listings = listed_labels(clusterings).groupBy(SOLUTION).agg(F.count("*").alias("n_rows"))
-    coverage = (
-        solutions.against(graph_vertices(edges))
-        .groupBy(SOLUTION)
-        .agg(F.count("cluster_id").alias("n_ids"), F.count_if(_is_gap()).alias("n_gaps"))
-    )
-    costs = solutions.scores(edges).select(SOLUTION, F.col("complete_cost").alias("cost"))
     failures = {
         "duplicate_assignments": F.col("n_rows") > F.col("n_ids"),
         "coverage_gaps": F.col("n_gaps") > 0,
     }
-    return _verdicts(add_up([costs, listings, coverage], [SOLUTION]), failures, "cost")
+    return _verdicts(add_up([measures, listings], [SOLUTION]), failures, "cost")
 
 
 def clustering_leaderboard(edges: DataFrame, clusterings: DataFrame) -> DataFrame:
@@ -147,12 +142,13 @@ def matching_leaderboard(edges: DataFrame, matchings: DataFrame) -> DataFrame:
     names = labeling_names(matchings, SOLUTION)
     matched = edge_ends(matchings, [SOLUTION]).withColumn("cluster_id", F.col("id"))
     both_free = F.col("src_cluster").isNull() & F.col("dst_cluster").isNull()
-    addable = (
-        Labelings.of(matched, SOLUTION, names)
-        .on_edges(simple_pairs(edges), find_hubs(edges))
-        .groupBy(SOLUTION)
-        .agg(F.count_if(both_free).alias("n_addable"))
-    )
+    hubs = find_hubs(edges)
+
+    def count_addable(solutions: Labelings) -> DataFrame:
+        pairs = solutions.on_edges(simple_pairs(edges), hubs)
+        return pairs.groupBy(SOLUTION).agg(F.count_if(both_free).alias("n_addable"))
+
+    addable = in_batches(matched, SOLUTION, count_addable, names)
     return (
         verify_matchings(edges, matchings, names)
         .join(addable, SOLUTION, "left")
@@ -178,6 +174,17 @@ def _coverage_gaps(edges: DataFrame, solutions: Labelings) -> DataFrame:
     return gaps.select(SOLUTION, "id", problem.alias("problem"))
 
 
+def _coverage_and_costs(edges: DataFrame, solutions: Labelings) -> DataFrame:
+    solutions = solutions.materialized()
+    coverage = (
+        solutions.against(graph_vertices(edges))
+        .groupBy(SOLUTION)
+        .agg(F.count("cluster_id").alias("n_ids"), F.count_if(_is_gap()).alias("n_gaps"))
+    )
+    costs = solutions.scores(edges).select(SOLUTION, F.col("complete_cost").alias("cost"))
+    return union_all([costs, coverage])
+
+
 def _is_gap() -> Column:
     return F.col("known") != F.col("cluster_id").isNotNull()
 
