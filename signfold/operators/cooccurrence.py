@@ -5,16 +5,23 @@ meets only there is not wanted. Two items in two baskets form a four-cycle, so e
 found from its busiest corner (Chiba and Nishizeki, SIAM J. Comput. 1985). A step from that corner
 only ever enters a smaller basket or a rarer item, which bounds the work for m rows by m^1.5 beyond
 the cycles themselves, and makes a single huge basket cost no more than its own rows.
+
+Large baskets that are much alike share the same pairs many times over. So a basket lists the pairs
+of its overlaps with others only if those are fewer than its own pairs, and otherwise lists its own.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signfold.operators.graph import simple_pairs
+from signfold.functions.counts import pair_count
+from signfold.operators.graph import ENDS, join_ends, simple_pairs
+from signfold.plans.combine import add_up
 from signfold.plans.limits import fan_out
-from signfold.plans.scratch import materialize, release
+from signfold.plans.scratch import materialize, materialize_counted, release, scratch_scope
 from signfold.plans.skew import hot_keys, spread_join
 
+_BASKETS = ("corner", "opposite")
+
 
 def cooccurrence_edges(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """``(src, dst)``, the smaller first, for the items that share at least two distinct baskets."""
@@ -31,21 +38,50 @@ def cooccurrence_edges(rows: DataFrame, basket: str, item: str) -> DataFrame:
         .where(F.col("count") >= 2)
         .drop("count")
     )
-    # Any two items that the same two baskets have in common are an edge of the result.
-    shared = materialize(_paths(links, ~item_is_busier, corner="basket", via="item"))
-    from_baskets = (
-        spread_join(
-            shared.withColumnRenamed("item", "src"),
-            shared.withColumnRenamed("item", "dst"),
-            ["corner", "opposite"],
-            "inner",
+    with scratch_scope() as scope:
+        shared, n_shared = materialize_counted(
+            _paths(links, ~item_is_busier, corner="basket", via="item")
         )
+        found = from_items.unionByName(_from_baskets(shared)) if n_shared else from_items
+        edges = scope.keep(materialize(simple_pairs(found)))
+    release(entries, links)
+    return edges
+
+
+def _from_baskets(shared: DataFrame) -> DataFrame:
+    """The pairs of items that lie in one overlap, or in the own lists of two baskets."""
+    lists = materialize(_shortest_lists(shared))
+    one, other = (lists.withColumnRenamed("item", end) for end in ENDS)
+    n_baskets = F.when(F.col("corner") == F.col("opposite"), 1).otherwise(2)
+    return (
+        spread_join(one, other, _BASKETS, "inner")
         .where(F.col("src") < F.col("dst"))
-        .select("src", "dst")
+        .groupBy(*ENDS)
+        .agg(F.sum(n_baskets).alias("n_baskets"))
+        .where(F.col("n_baskets") >= 2)
+        .select(*ENDS)
     )
-    edges = materialize(simple_pairs(from_items.unionByName(from_baskets)))
-    release(entries, links, shared)
-    return edges
+
+
+def _shortest_lists(shared: DataFrame) -> DataFrame:
+    """``(corner, opposite, item)``: overlaps of two baskets, and own lists that name one twice."""
+    overlaps = materialize(shared.groupBy(*_BASKETS).count().where(F.col("count") >= 2))
+    basket = F.explode(F.array(*_BASKETS)).alias("id")
+    in_overlaps = spread_join(shared, overlaps.select(*_BASKETS), _BASKETS, "left_semi")
+    own = materialize(in_overlaps.select(basket, "item").distinct())
+
+    sizes = [
+        overlaps.select(basket, pair_count(F.col("count")).alias("n_overlap_pairs")),
+        own.select("id", F.lit(1).alias("n_items")),
+    ]
+    lists_own = (pair_count(F.col("n_items")) < F.col("n_overlap_pairs")).alias("lists_own")
+    choices = materialize(add_up(sizes, ["id"]).select("id", lists_own))
+    listed = join_ends(overlaps.toDF(*ENDS, "count"), choices).where(
+        ~(F.col("src_lists_own") & F.col("dst_lists_own"))
+    )
+    whole = spread_join(own, choices.where("lists_own").select("id"), "id", "left_semi")
+    parts = spread_join(shared, listed.select(*ENDS).toDF(*_BASKETS), _BASKETS, "left_semi")
+    return parts.unionByName(whole.select("id", "id", "item").toDF(*_BASKETS, "item"))
 
 
 def _with_size(rows: DataFrame, entries: DataFrame, side: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Components, triangles, packings and co-occurrence, compared with brute force."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
 import pytest
 
+from signfold.operators import cooccurrence
 from signfold.operators.components import connected_components
 from signfold.operators.cooccurrence import cooccurrence_edges
 from signfold.operators.packing import maximal_matching
@@ -18,11 +20,21 @@ from signfold.operators.triangles import (
     conflict_triangle_packing,
     conflict_triangles,
 )
+from signfold.plans.limits import TASK_ROWS_SETTING
 from signfold.queries import checks, structure
 from signfold.sources.tables import PAIRS, SCHEMAS
 from tests import brute_force
 from tests.odd_tables import odd_tables
-from tests.support import as_dict, edge_frame, frame, odd_graph, rows, stored_rows
+from tests.support import (
+    as_dict,
+    edge_frame,
+    frame,
+    odd_graph,
+    recorded_writes,
+    rows,
+    settings,
+    stored_rows,
+)
 
 
 def conflicts_of(edges):
@@ -57,6 +69,13 @@ def test_matching_is_maximal(spark, tiny_tasks, edges):
     assert brute_force.is_maximal_packing(matching, brute_force.simple_pairs(edges), list)
 
 
+def test_a_matching_does_not_depend_on_the_size_of_a_task(spark):
+    graph = edge_frame(spark, odd_graph(6, 100, 400))
+    with settings(spark, {TASK_ROWS_SETTING: "20"}):
+        in_tiny_tasks = rows(maximal_matching(graph))
+    assert rows(maximal_matching(graph)) == in_tiny_tasks
+
+
 def test_repair_drops_no_pair_needlessly(spark):
     tables = odd_tables()
     edges, matchings = tables["friend_edges"], tables["matchings"]
@@ -75,6 +94,16 @@ def test_conflict_triangles_and_their_packing(spark, tiny_tasks):
     assert 0 < len(packing) <= brute_force.signed_cost(edges, brute_force.multilevel(edges))
 
 
+def test_packing_a_dense_graph_stores_no_more_rows_than_it_has_pairs(spark):
+    rng = random.Random(6)
+    edges = [(*pair, rng.choice([1.0, 1.0, -1.0])) for pair in itertools.combinations(range(18), 2)]
+    with recorded_writes() as writes:
+        packing = rows(conflict_triangle_packing(edge_frame(spark, edges)))
+
+    assert brute_force.is_maximal_packing(packing, conflicts_of(edges), brute_force.sides)
+    assert max(n_rows for _, n_rows, _ in writes) == len(edges) < len(conflicts_of(edges)) / 2
+
+
 def test_open_ended_queries_on_the_sample_tables(spark, small_tables):
     social = stored_rows(small_tables, "friend_edges")
     conflicts = conflicts_of(stored_rows(small_tables, "signed_edges"))
@@ -129,3 +158,25 @@ def test_cooccurrence_with_a_huge_basket_and_a_popular_item(spark, tiny_tasks):
     )
     expected = sorted(pair for pair, n_baskets in together.items() if n_baskets > 1)
     assert rows(cooccurrence_edges(dirty, "b", "i")) == expected
+
+
+def test_baskets_that_are_alike_list_no_more_pairs_than_they_have(spark, monkeypatch):
+    baskets = {number: set(range(60)) - {number} | {100 + number // 2} for number in range(20)}
+    baskets |= {50: {0, 1, 200, 201, *range(300, 400)}, 51: {0, 200, 201}}
+    entries = [(basket, item) for basket, items in baskets.items() for item in items]
+    n_listed, shortest_lists = [], cooccurrence._shortest_lists
+
+    def counting(shared):
+        lists = shortest_lists(shared)
+        sizes = lists.groupBy("corner", "opposite").count().collect()
+        n_listed.extend(math.comb(row["count"], 2) for row in sizes)
+        return lists
+
+    monkeypatch.setattr(cooccurrence, "_shortest_lists", counting)
+    found = rows(cooccurrence_edges(frame(spark, entries, "b bigint, i bigint"), "b", "i"))
+
+    together = Counter(
+        pair for items in baskets.values() for pair in itertools.combinations(sorted(items), 2)
+    )
+    assert found == sorted(pair for pair, n_baskets in together.items() if n_baskets > 1)
+    assert 0 < sum(n_listed) <= together.total()
