@@ -11,6 +11,7 @@ bucket of the vertex it names, so a voter always still carries its own id.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,18 +42,29 @@ def sweep(
     columns = {f"bucket_{trial}": bucket for trial, bucket in enumerate(buckets)}
     schedule = materialize(vertices.withColumns(columns).select("id", *columns))
     voters = schedule.withColumnRenamed("id", "src")
-    scheduled = materialize(spread_join(votes, voters, "src", hot=hubs))
+    scheduled = spread_join(votes, voters, "src", hot=hubs)
+    turns = F.posexplode(F.array(*columns)).alias("trial", "bucket")
+    # With few trials a step needs few votes, so each gets a folder of its own. With many it needs
+    # most of them, and one table for all steps is far less to write.
+    is_split = 2 * len(buckets) <= n_buckets
+    if is_split:
+        scheduled = scheduled.select(*ENDS, "net", turns)
+    scheduled = materialize(scheduled, split_by="bucket" if is_split else None)
     busy_voters = hot_keys(scheduled, "src") if hubs else {}
 
-    turns = F.posexplode(F.array(*columns)).alias("trial", "bucket")
-    ballots = scheduled.select(turns, *ENDS, "net")
+    def ballots(bucket: int) -> DataFrame:
+        if is_split:
+            return scheduled.where(F.col("bucket") == bucket)
+        voting = scheduled.where(" OR ".join(f"{name} = {bucket}" for name in columns))
+        return voting.select(*ENDS, "net", turns).where(F.col("bucket") == bucket)
+
     starters = schedule.select(turns, "id", F.col("id").alias("cluster_id"))
     last = n_buckets - 1
     entry = F.when(starters.bucket.between(0, last), starters.bucket).otherwise(last)
 
     labels = stored = None
     for bucket in range(n_buckets):
-        due = ballots.where(ballots.bucket == bucket)
+        due = ballots(bucket)
         present = starters.where(entry == bucket).drop("bucket")
         if labels is None:
             gains, giants = _first_gains(due), {}
@@ -67,7 +79,7 @@ def sweep(
 
     runs = Labelings.of(labels, "trial", range(len(buckets))).materialized()
     release(schedule, scheduled, stored)
-    return runs
+    return replace(runs, hubs=hubs)
 
 
 def _first_gains(due: DataFrame) -> DataFrame:
