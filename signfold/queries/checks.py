@@ -1,9 +1,11 @@
 """Queries that check, rank and repair submitted clusterings and matchings of the social graph."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signfold.operators import repair, validation
 from signfold.operators.validation import SOLUTION
+from signfold.plans.combine import union_all
 from signfold.queries import sql
 from signfold.queries.inputs import social_graph
 from signfold.sources.tables import read_table
@@ -39,17 +41,23 @@ UNION ALL SELECT *, 'unknown' FROM (FROM given EXCEPT FROM wanted)"""
 
 
 def verify_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the clustering in use, as it is stored, would pass the verifier."""
-    stored = read_table(spark, data_dir, "cluster_labels")
-    return validation.verify_clustering(social_graph(spark, data_dir), stored)
+    """Whether the clustering in use and its proposed successor, as stored, pass the verifier."""
+    names = ["cluster_labels", "candidate_labels"]
+    stored = union_all(
+        read_table(spark, data_dir, name).withColumn("solution", F.lit(name)) for name in names
+    )
+    return validation.verify_clusterings(social_graph(spark, data_dir), stored, names)
 
 
 _STORED = """(
-    SELECT '' AS solution, * FROM cluster_labels WHERE id IS NOT NULL AND cluster_id IS NOT NULL)"""
+    FROM (SELECT 'cluster_labels' AS solution, * FROM cluster_labels
+          UNION ALL SELECT 'candidate_labels', * FROM candidate_labels)
+    WHERE id IS NOT NULL AND cluster_id IS NOT NULL)"""
+_STORED_NAMES = "(SELECT unnest(['cluster_labels', 'candidate_labels']) AS solution)"
 
 VERIFY_CLUSTERING_SQL = f"""
-SELECT valid, failed_check, cost
-FROM {sql.clustering_verdicts(sql.SOCIAL, _STORED, "(SELECT '' AS solution)")}"""
+SELECT solution, valid, failed_check, cost
+FROM {sql.clustering_verdicts(sql.SOCIAL, _STORED, _STORED_NAMES)}"""
 
 
 def clustering_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

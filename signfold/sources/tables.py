@@ -16,6 +16,7 @@ SCHEMAS = {
     "friend_edges": PAIRS,
     "vertices": "id bigint, watched boolean, priority int",
     "cluster_labels": ASSIGNMENT,
+    "candidate_labels": ASSIGNMENT,
     "clusterings": f"solution string, {ASSIGNMENT}",
     "matchings": f"solution string, {PAIRS}",
     "edge_changes": EDGE_CHANGES,

@@ -60,6 +60,7 @@ def odd_tables():
             for v in [*ids[4:], 800, 801]
         ],
         "cluster_labels": labels,
+        "candidate_labels": sorted(groups.items()),
         "clusterings": _stack(_clusterings(groups)) + [("void", None, 1), ("void", 1, None)],
         "matchings": _stack(_matchings(social)) + [("void", None, 1), ("good", 1, None)],
         "edge_changes": odd_changes(signed, 4),
