@@ -19,7 +19,7 @@ from signfold.llm.arrays import binary_array, offsets_of, string_bytes, string_h
 from signfold.llm.batches import Columns, with_computed
 from signfold.llm.columns import whole_text
 from signfold.llm.perfect_hash import PerfectHash
-from signfold.llm.pieces import TOKEN_ID, PieceCache, encode_pieces
+from signfold.llm.pieces import TOKEN_ID, PieceCache, encode_pieces, pack
 from signfold.llm.pretokens import parse_ranks, pretoken_starts
 
 
@@ -69,7 +69,7 @@ class Codec:
         self._hash = PerfectHash(keys)
         self._id_in_slot = np.empty(len(keys), TOKEN_ID)
         self._id_in_slot[self._hash.slots(keys)] = list(ranks.values())
-        self._merged = PieceCache(self._merge)
+        self._merged = PieceCache(lambda pretokens: map(pack, map(self._merge, pretokens)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

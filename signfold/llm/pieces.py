@@ -1,6 +1,7 @@
 """Tokenising texts piece by piece, so that a piece that recurs is encoded only once."""
 
-from collections.abc import Callable, Sequence
+import struct
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +17,34 @@ class PieceCache(dict[bytes, bytes]):
     """The packed token ids of short pieces, computed on first use, in bounded memory.
 
     A full cache forgets its newest quarter, since the common pieces were among the first it met.
+
+    Args:
+        encode: Gives the packed ids of each of a list of pieces.
     """
 
-    def __init__(self, encode: Callable[[bytes], Sequence[int]]):
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, piece: bytes) -> bytes:
-        packed = np.array(self._encode(piece), TOKEN_ID).tobytes()
-        if len(piece) <= MAX_CACHED_PIECE_BYTES:
-            if len(self) >= MAX_CACHED_PIECES:
-                for _ in range(len(self) // 4):
-                    self.popitem()
-            self[piece] = packed
-        return packed
-
     def packed_ids(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each piece."""
-        return pa.array([self[piece] for piece in pieces.to_numpy(False)], pa.large_binary())
+        wanted = pieces.to_numpy(False).tolist()
+        packed = list(map(self.get, wanted))
+        missed = [place for place, ids in enumerate(packed) if ids is None]
+        unknown = [wanted[place] for place in missed]
+        for place, piece, ids in zip(missed, unknown, self._encode(unknown), strict=True):
+            packed[place] = ids
+            if len(piece) <= MAX_CACHED_PIECE_BYTES:
+                self[piece] = ids
+        if len(self) > MAX_CACHED_PIECES:
+            for _ in range(len(self) - 3 * MAX_CACHED_PIECES // 4):
+                self.popitem()
+        return pa.array(packed, pa.large_binary())
+
+
+def pack(ids: Sequence[int]) -> bytes:
+    """Token ids as the bytes of `TOKEN_ID` integers."""
+    return struct.pack(f"<{len(ids)}i", *ids)
 
 
 def encode_pieces(

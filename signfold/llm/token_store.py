@@ -5,6 +5,7 @@ A store is a folder of two Parquet tables. ``shards`` has a row per shard: its d
 The texts are shuffled once, into ranges of ``doc_id``; the ids are never shuffled.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from pathlib import Path
@@ -19,7 +20,7 @@ from signfold.llm.arrays import binary_array, list_array, offsets_of, string_byt
 from signfold.llm.batches import Columns, map_slices
 from signfold.llm.columns import whole_text
 from signfold.llm.grammar import Grammar
-from signfold.llm.pieces import TOKEN_ID, PieceCache, encode_pieces
+from signfold.llm.pieces import TOKEN_ID, PieceCache, encode_pieces, pack
 from signfold.sources.filesystem import Location
 from signfold.sources.sinks import staging_beside
 
@@ -40,7 +41,9 @@ _SHARD_FILE_OPTIONS = {
 }
 
 # Has each kind of cut of `_piece_starts`, next to white space and punctuation of several kinds.
-_PROBE = "It's one  Test,\n\nof\t42 cuts... \"here.\" (l'été, ß.)  \n end.\n"
+_PROBE = "It's one  Test,\n\nof\t42 cuts... \"here.\" (l'été, ß.)  \n the!!\nEnd.\n"
+_WORDS_PER_CALL = 64
+_FIRST_BYTE_OF_MARKS = 0xCC
 
 
 def write_tokens(
@@ -120,46 +123,83 @@ class LibraryEncoder:
     """Encodes with a ``tokenizers`` tokenizer, word by word if that makes no difference to it.
 
     The library is then called only for the words that are new, which is many times faster.
+
+    Attributes:
+        cuts_words: Whether a probe showed that texts may be cut into words.
+        ignores_case: Whether it showed that capitals make no new words.
     """
 
     def __init__(self, definition: bytes):
-        tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
+        self._cache = PieceCache(self._encode_new)
 
-        def encode(text: bytes) -> list[int]:
-            return tokenizer.encode(text.decode(), add_special_tokens=False).ids
-
-        self._cache = PieceCache(encode)
-        probe = pa.array([_PROBE])
+        probe, expected = pa.array([_PROBE]), self._ids(_PROBE)
         by_word = encode_pieces(probe, _piece_starts(probe), self._cache.packed_ids)
-        self.cuts_words = by_word.to_pylist() == [encode(_PROBE.encode())]
+        self.cuts_words = by_word.to_pylist() == [expected]
+        self.ignores_case = self._ids(_PROBE.lower()) == expected
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        if self.ignores_case:
+            texts = _without_capitals(texts)
         starts = _piece_starts(texts) if self.cuts_words else string_bytes(texts)[1][:-1]
         return encode_pieces(texts, starts, self._cache.packed_ids)
 
+    def _encode_new(self, pieces: list[bytes]) -> list[bytes]:
+        """A call costs as much as a word, so words share calls if their last tokens are marked."""
+        texts = [piece.decode() for piece in pieces]
+        words = [text for text in texts if text.lstrip(" ").isalpha()]
+        packed = {}
+        for first in range(0, len(words) if self._ends_word.any() else 0, _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            ids = pack(self._ids(" ".join(some)))
+            last_tokens = np.flatnonzero(self._ends_word[np.frombuffer(ids, TOKEN_ID)])
+            if len(last_tokens) == len(some):
+                stops = ((last_tokens + 1) * TOKEN_ID.itemsize).tolist()
+                packed.update(zip(some, [ids[a:b] for a, b in itertools.pairwise([0, *stops])]))
+        return [packed.get(text) or pack(self._ids(text)) for text in texts]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> LibraryEncoder:
     return LibraryEncoder(definition)
 
 
+def _without_capitals(texts: pa.Array) -> pa.Array:
+    """Lower the ASCII capitals, except before a mark, with which they could combine differently."""
+    data, offsets = string_bytes(texts)
+    is_capital = (data >= ord("A")) & (data <= ord("Z"))
+    is_capital[:-1] &= data[1:] < _FIRST_BYTE_OF_MARKS
+    return binary_array(data | is_capital.view(np.uint8) << 5, offsets)
+
+
 def _piece_starts(texts: pa.Array) -> np.ndarray:
-    """Cut before a lone blank, and between an ASCII letter and a comma or full stop."""
+    """Cut before a lone blank, around a lone newline, and where punctuation ends an ASCII word."""
     data, offsets = string_bytes(texts)
     starts = np.zeros(len(data) + 1, bool)
     starts[offsets] = True
     is_visible = data > ord(" ")
     # Every white space beyond ASCII begins with one of these bytes, and has at most two more.
-    may_be_space = (data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))
+    may_be_space = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
     for step in range(3):
-        is_visible[np.minimum(np.flatnonzero(may_be_space) + step, len(data) - 1)] = False
-    starts[1:-2] |= (data[1:-1] == ord(" ")) & is_visible[:-2] & is_visible[2:]
+        is_visible[np.minimum(may_be_space + step, len(data) - 1)] = False
+    is_lone = is_visible[:-2] & is_visible[2:]
+    is_newline = is_lone & (data[1:-1] == ord("\n"))
+    starts[1:-2] |= is_newline | (is_lone & (data[1:-1] == ord(" ")))
+    starts[2:-1] |= is_newline
+
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    starts[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    starts[1:-1] |= is_letter[:-1] & (data[1:] >= ord("!")) & (data[1:] <= ord("/"))
     return np.flatnonzero(starts[:-1])
 
 

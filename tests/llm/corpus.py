@@ -25,6 +25,7 @@ TRICKY_TEXT = st.lists(
     st.sampled_from(
         [*" \n\t\r\x0b\x1c\x85\xa0 　\0'.,!-_1½٣aSéΣ中。😀́՘"]
         + ["  ", "'s", "'ll", "'re", "'d", "ve", " the", "word", "<|endoftext|>"]
+        + ["J\u030c", "I\u0307", "\u0130", "\u0958", "\u1100", "\u1161", "=", "\u0338", "</w>"]
     ),
     max_size=30,
 ).map("".join)

@@ -47,7 +47,9 @@ def test_only_pretokens_outside_the_vocabulary_are_merged(ranks):
 def test_a_full_cache_forgets_its_newest_pieces(monkeypatch):
     monkeypatch.setattr("signfold.llm.pieces.MAX_CACHED_PIECES", 8)
     cache = PieceCache(list)
-    assert [cache[bytes([k])][0] for k in range(100)] == list(range(100))
+    for first in range(0, 100, 5):
+        pieces = [bytes([k]) for k in range(first, first + 5)]
+        assert cache.packed_ids(pa.array(pieces)).to_pylist() == pieces
     assert len(cache) <= 8
     assert b"\0" in cache
 
