@@ -28,8 +28,8 @@ from signfold.llm.chosen_path import SearchPlan, find_candidates
 from signfold.llm.columns import row_key, whole_text
 from signfold.llm.shingles import sample_tokens, shingle_hashes, short_sketches, similarities
 from signfold.operators.components import connected_components
-from signfold.operators.graph import join_ends
-from signfold.plans.scratch import materialize, materialize_counted, release
+from signfold.operators.graph import ENDS, both_directions, join_ends
+from signfold.plans.scratch import materialize, materialize_counted, release, scratch_scope
 from signfold.plans.skew import spread_join
 
 _MAX_SETS_PER_BLOCK = 1024
@@ -146,6 +146,22 @@ class JaccardJoin:
 
     def _tiles(self, documents: DataFrame, sets: DataFrame) -> DataFrame:
         """One row per tile, with the texts of its one or two blocks as ``members``."""
+        with scratch_scope() as scope:
+            seats = scope.keep(materialize(self._seats(sets)))
+        texts = documents.select(row_key(documents).alias("row_key"), "text")
+        member = F.struct(
+            "set_key",
+            "doc_id",
+            "n_rows",
+            (F.col("block") == F.col("low")).alias("is_left"),
+            (F.col("block") == F.col("high")).alias("is_right"),
+            whole_text().alias("text"),
+        )
+        tiles = texts.join(seats, "row_key").groupBy("low", "high")
+        return tiles.agg(F.collect_set(member).alias("members")).select("members")
+
+    def _seats(self, sets: DataFrame) -> DataFrame:
+        """Each candidate set once for every tile, ``(low, high)``, that its block is part of."""
         pairs, crowds = find_candidates(sets, self.search)
         blocks = self._deal_blocks(sets, pairs, crowds)
         block_of = blocks.select(F.col("set_key").alias("id"), "block")
@@ -161,43 +177,41 @@ class JaccardJoin:
             .distinct()
             .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
         )
-        seats = materialize(blocks.join(sides, "block"))
-        release(pairs, crowds, blocks)
-
-        texts = documents.select(row_key(documents).alias("row_key"), "text")
-        member = F.struct(
-            "set_key",
-            "doc_id",
-            "n_rows",
-            (F.col("block") == F.col("low")).alias("is_left"),
-            (F.col("block") == F.col("high")).alias("is_right"),
-            whole_text().alias("text"),
-        )
-        tiles = texts.join(seats, "row_key").groupBy("low", "high")
-        return tiles.agg(F.collect_set(member).alias("members")).select("members")
+        return blocks.join(sides, "block")
 
     def _deal_blocks(self, sets: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-        """Give each candidate set one block, in its largest crowd or with its greatest partner."""
-        with_partner = pairs.select(
-            F.col("dst").alias("path"),
-            F.lit(0).alias("size"),
-            F.explode(F.array("src", "dst")).alias("set_key"),
-        )
-        homes = (
-            crowds.unionByName(with_partner)
-            .groupBy("set_key")
-            .agg(F.max(F.struct("size", "path"))["path"].alias("home"))
+        """Give each candidate set one block of its home."""
+        homes = materialize(
+            _choose_homes(pairs, crowds)
             .join(sets, "set_key")
             .select("set_key", "home", "first.doc_id", "first.row_key", "n_rows", "n_bytes")
         )
-        homes = materialize(homes)
         load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / _MAX_SETS_PER_BLOCK))
         sizes = materialize(homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")))
         block = F.xxhash64("home", F.pmod("set_key", "n_blocks")).alias("block")
         dealt = spread_join(homes, sizes, "home")
-        blocks = materialize(dealt.select("set_key", "doc_id", "row_key", "n_rows", block))
-        release(homes, sizes)
-        return blocks
+        return materialize(dealt.select("set_key", "doc_id", "row_key", "n_rows", block))
+
+
+def _choose_homes(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """``(set_key, home)``, so that sets which have to be compared mostly share a home.
+
+    A block is sent to each of its tiles, so a few full blocks cost far less than many small ones.
+    The runs find one group as many overlapping crowds; each moves in with the largest crowd that
+    it overlaps. A set then follows its partners, or else stays with the greatest of them.
+    """
+    strongest = F.max("pull").alias("pull")
+    own = crowds.groupBy("set_key").agg(F.max(F.struct("size", "path")).alias("pull"))
+    hosts = materialize(crowds.join(own, "set_key").groupBy("path").agg(strongest))
+    settled = spread_join(crowds, hosts, "path").groupBy("set_key").agg(strongest)
+
+    by_key = F.struct(F.lit(0).cast("bigint").alias("size"), F.greatest(*ENDS).alias("path"))
+    offers = (
+        both_directions(pairs)
+        .join(settled.toDF("dst", "pull"), "dst", "left")
+        .select(F.col("src").alias("set_key"), F.coalesce("pull", by_key).alias("pull"))
+    )
+    return settled.union(offers).groupBy("set_key").agg(F.max("pull")["path"].alias("home"))
 
 
 def _sketch_texts(join: JaccardJoin, texts: pa.Array) -> Columns:
