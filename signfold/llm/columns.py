@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and join hints that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,14 @@ def row_key(documents: DataFrame) -> Column:
     return F.xxhash64(documents["doc_id"], documents["text"])
 
 
+def beside_texts(keys: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, for a join with whole documents.
+
+    It is hashed partition by partition, so it is never broadcast and the texts are never sorted.
+    """
+    return keys.hint("shuffle_hash")
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a temporary column, which differs from every column of ``rows``."""
     taken = {name.lower() for name in rows.columns}

@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signfold.llm.columns import beside_texts
 from signfold.plans.scratch import materialize, release, scratch_path
 from signfold.plans.skew import counted_hot_keys, spread_join
 from signfold.sources.filesystem import Location, literal_path
@@ -117,7 +118,7 @@ class ExactDedupStream(StreamJob):
         rows = self._read(_file_names(self._files.read(before=before)))
         dropped = self._decisions(before).where(~F.col("kept")).select("place")
         placed = rows.select(F.struct(rows["*"]).alias("document"), _place(rows))
-        return placed.join(dropped, "place", "left_anti").select("document.*")
+        return placed.join(beside_texts(dropped), "place", "left_anti").select("document.*")
 
     def _decisions(self, before: int) -> DataFrame:
         rows, groups, collisions = (

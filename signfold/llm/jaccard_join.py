@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from signfold.llm.arrays import list_array, row_sums
 from signfold.llm.batches import Columns, map_slices, with_computed
 from signfold.llm.chosen_path import SearchPlan, find_candidates
-from signfold.llm.columns import row_key, whole_text
+from signfold.llm.columns import beside_texts, row_key, whole_text
 from signfold.llm.shingles import sample_tokens, shingle_hashes, short_sketches, similarities
 from signfold.operators.components import connected_components
 from signfold.operators.graph import ENDS, both_directions, join_ends
@@ -91,7 +91,8 @@ class JaccardJoin:
         keepers = materialize(keepers)
 
         def rows_of(keys: DataFrame) -> DataFrame:
-            return documents.join(keys, row_key(documents) == keys["row_key"], "left_semi")
+            is_listed = row_key(documents) == keys["row_key"]
+            return documents.join(beside_texts(keys), is_listed, "left_semi")
 
         kept, repeated = rows_of(keepers.where("NOT is_repeated")), keepers.where("is_repeated")
         if repeated.isEmpty():

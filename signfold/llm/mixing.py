@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from signfold.functions.counts import total
 from signfold.functions.ranks import DEFAULT_SEED, hashed_draw
-from signfold.llm.columns import row_key
+from signfold.llm.columns import beside_texts, row_key
 from signfold.llm.domains import DomainClassifier, domain_posteriors
 from signfold.plans.scratch import materialize_observed, release
 from signfold.plans.skew import counted_hot_keys, spread_join
@@ -126,7 +126,7 @@ def apply_mixture(documents: DataFrame, mixture: Mixture) -> DataFrame:
     drawn = mixture.rates.where(F.col("copies") > 0).select("row_key", "copies")
     hot = counted_hot_keys(mixture.rates, "row_key", "n_rows")
     return (
-        spread_join(keyed, drawn, "row_key", "inner", hot)
+        spread_join(keyed, beside_texts(drawn), "row_key", "inner", hot)
         .select("document", F.explode(F.sequence(F.lit(1), "copies")))
         .select("document.*")
     )
