@@ -158,7 +158,7 @@ class JaccardJoin:
             (F.col("block") == F.col("high")).alias("is_right"),
             whole_text().alias("text"),
         )
-        tiles = texts.join(seats, "row_key").groupBy("low", "high")
+        tiles = texts.join(beside_texts(seats), "row_key").groupBy("low", "high")
         return tiles.agg(F.collect_set(member).alias("members")).select("members")
 
     def _seats(self, sets: DataFrame) -> DataFrame:
