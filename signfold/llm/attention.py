@@ -103,7 +103,7 @@ class AttentionModel(NamedTuple):
 def train(features: np.ndarray, bags: np.ndarray, labels: np.ndarray, seed: int) -> AttentionModel:
     """Fit a model to labels from 0 to 1, by Adam on small batches of bags."""
     rng = np.random.default_rng(seed)
-    centre = features.mean(axis=0)
+    centre = features.mean(axis=0, dtype=np.float32)
     model = AttentionModel.random(features.shape[1], rng)
     means, squares = ([np.zeros_like(values) for values in model] for _ in _ADAM_RATES)
     sizes = np.diff(bags)

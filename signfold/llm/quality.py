@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signfold.functions.ranks import DEFAULT_SEED, hashed_draw
-from signfold.llm.arrays import binary_array, list_array, offsets_of, string_bytes
+from signfold.llm.arrays import binary_array, list_array, offsets_of
 from signfold.llm.attention import AttentionModel, train
 from signfold.llm.batches import Columns, with_computed
 from signfold.llm.columns import whole_text
@@ -52,7 +52,7 @@ def fit_quality_classifier(
     Args:
         max_documents: The most labelled documents to learn from. They are chosen by hash.
         max_passages: The most passages that those may have together; documents are taken whole or
-            not at all. Training holds about 3 KB per passage in the calling process.
+            not at all. Training holds about 2 KB per passage in the calling process.
     """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
     marks = materialize(marks.groupBy("doc_id").agg(F.avg("quality").alias("label")))
@@ -68,15 +68,16 @@ def fit_quality_classifier(
         [F.col("text")],
         "n_passages int, features binary",
     )
-    bags = encoded.drop("text").toArrow().sort_by("doc_id")
+    bags = encoded.drop("text").toArrow()
     release(marks, sample)
     if not len(bags):
         return QualityClassifier(None)
 
-    offsets = offsets_of(bags["n_passages"].to_numpy())
-    packed, _ = string_bytes(bags["features"].combine_chunks())
-    features = packed.view(np.float16).reshape(offsets[-1], -1).astype(np.float32)
-    targets = bags["label"].to_numpy().astype(np.float32)
+    order = np.argsort(bags["doc_id"].to_numpy())
+    offsets = offsets_of(bags["n_passages"].to_numpy()[order])
+    packed = [np.frombuffer(value.as_buffer(), np.float16) for value in bags["features"]]
+    features = np.concatenate([packed[place] for place in order]).reshape(offsets[-1], -1)
+    targets = bags["label"].to_numpy()[order].astype(np.float32)
     return QualityClassifier(train(features, offsets, targets, seed))
 
 
