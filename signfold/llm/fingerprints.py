@@ -5,7 +5,7 @@ is the sum of those vectors. It has two parts:
 
 * 1,024 uniform lanes, summed modulo 2**16. They tell multisets apart even against an adversary,
   up to 65,535 copies of a paragraph (the lattice hash of Bellare and Micciancio, 1997).
-* 256 lanes of plus or minus the root of the paragraph's length, summed modulo 2**32. Their inner
+* 512 lanes of plus or minus the root of the paragraph's length, summed modulo 2**32. Their inner
   product estimates how many bytes lie in shared paragraphs (Alon, Matias and Szegedy, 1996).
 
 The order of paragraphs never matters. A null text, like one without paragraphs, has the fingerprint
@@ -28,7 +28,7 @@ from signfold.llm.batches import Columns, with_computed
 from signfold.llm.columns import whole_text
 
 EXACT_LANES = 1024
-LIKENESS_LANES = 256
+LIKENESS_LANES = 512
 
 _EXACT_BYTES = 2 * EXACT_LANES
 _HASH_BYTES = _EXACT_BYTES + LIKENESS_LANES // 8
@@ -132,7 +132,7 @@ class Fingerprint:
         return Fingerprint(self.exact - other.exact, self.sketch - other.sketch)
 
     def likeness(self, other: Fingerprint) -> float:
-        """The bytes in shared paragraphs over the bytes in either document, within about 0.05.
+        """The bytes in shared paragraphs over the bytes in either document, give or take 0.03.
 
         It is 1 exactly when the two hold the same paragraphs equally often.
         """
