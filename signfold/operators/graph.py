@@ -16,9 +16,7 @@ ENDS = ("src", "dst")
 
 def usable_edges(edges: DataFrame) -> DataFrame:
     """Skip rows with a null end and fill in missing weights. Other columns pass through."""
-    given = F.col("weight") if "weight" in edges.columns else F.lit(None)
-    weight = F.coalesce(given.cast("double"), F.lit(DEFAULT_WEIGHT))
-    return _with_both_ends(edges).withColumn("weight", weight)
+    return _with_both_ends(edges).withColumn("weight", _weight_of(edges))
 
 
 def sign_edges(edges: DataFrame) -> DataFrame:
@@ -143,21 +141,39 @@ def graph_profile(edges: DataFrame) -> DataFrame:
     ``n_pairs`` counts pairs of different vertices, and ``n_mutual_pairs`` those listed both ways.
     """
     src, dst, weight = F.col("src"), F.col("dst"), F.col("weight")
-    skipped = edges.agg(F.count_if(~_has_both_ends()).alias("n_skipped"))
-    weights = usable_edges(edges).agg(
-        F.count_if(src == dst).alias("n_loops"),
-        F.count_if(attracts(weight)).alias("n_positive"),
-        F.count_if(weight == 0).alias("n_zero"),
-        F.count_if(weight < 0).alias("n_negative"),
-        F.count_if(F.isnan(weight)).alias("n_nan"),
+    usable = _has_both_ends()
+    rows = edges.select(
+        *[F.when(usable, F.col(end).cast("bigint")).alias(end) for end in ENDS],
+        _weight_of(edges).alias("weight"),
+    )
+    # A row is filed under its pair and under each end alone, so one scan and one shuffle serve all.
+    keys = "stack(3, least(src, dst), greatest(src, dst), src, NULL, dst, NULL) AS (low, high)"
+    kinds = {
+        "n_loops": src == dst,
+        "n_positive": attracts(weight),
+        "n_zero": weight == 0,
+        "n_negative": weight < 0,
+        "n_nan": F.isnan(weight),
+    }
+    filed = (
+        rows.selectExpr("*", keys)
+        .groupBy("low", "high")
+        .agg(
+            F.count("*").alias("n_rows"),
+            (F.bool_or(src < dst) & F.bool_or(src > dst)).alias("mutual"),
+            *[F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()],
+        )
     )
-    pairs = (
-        canonical_edges(without_loops(edges).withColumn("rising", src < dst), ["rising"])
-        .groupBy(*ENDS)
-        .agg((F.bool_or("rising") != F.bool_and("rising")).alias("mutual"))
-        .agg(F.count("*").alias("n_pairs"), F.count_if("mutual").alias("n_mutual_pairs"))
+    low, high, n_rows = F.col("low"), F.col("high"), F.col("n_rows")
+    is_pair = high.isNotNull()
+    return filed.agg(
+        total(F.when(low.isNull(), F.expr("n_rows div 3"))).alias("n_skipped"),
+        total(F.when(is_pair, n_rows)).alias("n_edges"),
+        F.count_if(low.isNotNull() & ~is_pair).alias("n_vertices"),
+        *[total(F.when(is_pair, F.col(name))).alias(name) for name in kinds],
+        F.count_if(low < high).alias("n_pairs"),
+        F.count_if(is_pair & F.col("mutual")).alias("n_mutual_pairs"),
     )
-    return add_up([skipped, graph_size(edges).select("n_edges", "n_vertices"), weights, pairs])
 
 
 def find_hubs(edges: DataFrame) -> HotKeys:
@@ -181,6 +197,11 @@ def join_ends(
     return edges
 
 
+def _weight_of(edges: DataFrame) -> Column:
+    given = F.col("weight") if "weight" in edges.columns else F.lit(None)
+    return F.coalesce(given.cast("double"), F.lit(DEFAULT_WEIGHT))
+
+
 def _has_both_ends() -> Column:
     return F.col("src").isNotNull() & F.col("dst").isNotNull()
 
