@@ -140,7 +140,7 @@ def _estimate_triangles(graph: ForwardLists, error: float, seed: int) -> int:
     while True:
         stride = max(1.0, ceiling / (4 * needed))
         chance = F.least(F.lit(1.0), (graph.n_forward() - 1) / stride)
-        sample = graph.sides(keep=hashed_draw(seed, *ENDS) <= chance)
+        sample = graph.some_sides(hashed_draw(seed, *ENDS) <= chance)
         found = F.try_divide(F.size(graph.apexes(POSITIVE, POSITIVE)), chance)
         (estimate,) = sample.agg(total(found)).first()
         if stride <= max(1.0, estimate / needed):

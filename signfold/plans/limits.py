@@ -8,6 +8,7 @@ TASK_ROWS_SETTING = "spark.signfold.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 _BYTES_PER_HEAVY_TASK = 256 * 1024
+_BYTES_PER_HASHED_PART = 16 * 1024 * 1024
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -37,5 +38,14 @@ def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution goes by bytes, and would merge such partitions into too few tasks.
     """
+    return frame.repartition(_heavy_tasks(frame), *keys)
+
+
+def hashed_parts(table: DataFrame) -> int:
+    """As many parts as `fan_out` makes, or more if a task could not hold one of this table's."""
+    return max(_heavy_tasks(table), math.ceil(input_bytes(table) / _BYTES_PER_HASHED_PART))
+
+
+def _heavy_tasks(frame: DataFrame) -> int:
     wanted = math.ceil(input_bytes(frame) / _BYTES_PER_HEAVY_TASK)
-    return frame.repartition(max(1, min(wanted, shuffle_partitions(frame.sparkSession))), *keys)
+    return max(1, min(wanted, shuffle_partitions(frame.sparkSession)))

@@ -114,6 +114,11 @@ def lane_of(rows: DataFrame, key: Key, hot: HotKeys) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), *integers), _lane_count(_fingerprint(key), hot))
 
 
+def lane_count(value: Column, hot: HotKeys) -> Column:
+    """The number of lanes of a key's value, which is 1 unless it is hot."""
+    return _lane_count(F.xxhash64(value), hot) if hot else F.lit(1)
+
+
 def _deal_lanes(sightings: DataFrame, limit: float, n_keys: int) -> HotKeys:
     heaviest = (
         sightings.rollup("fingerprint")
