@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signfold.learning.classifier import Prediction, fit, is_held_out, predict_held_out
-from signfold.operators.graph import ENDS, decided_pairs, simple_pairs
+from signfold.operators.graph import (
+    ENDS,
+    decided_pairs,
+    graph_vertices,
+    join_ends,
+    simple_pairs,
+    usable_edges,
+)
 from signfold.operators.triangles import POSITIVE, UNSIGNED, ForwardLists
 from signfold.plans.scratch import materialize
 
@@ -16,9 +23,13 @@ from signfold.plans.scratch import materialize
 def predict_same_group(edges: DataFrame, judgements: DataFrame) -> Prediction:
     """Score the held-out judged pairs as ``(src, dst, p_same)``, learning from the others.
 
-    A pair is scored even if the graph lacks it, or one of its ends.
+    A pair is scored even if the graph lacks it, or one of its ends. Its features depend only on
+    the edges at those ends, so the rest of the graph is left out before triangles are sought.
     """
-    examples = _examples(edges, _verdicts(judgements))
+    verdicts = materialize(_verdicts(judgements))
+    judged = materialize(graph_vertices(verdicts).withColumn("judged", F.lit(True)))
+    nearby = join_ends(usable_edges(edges).select(*ENDS), judged).where("src_judged OR dst_judged")
+    examples = materialize(_examples(nearby, verdicts).where(F.col("label").isNotNull()))
     return predict_held_out(examples, list(_features()), "p_same")
 
 
@@ -28,7 +39,7 @@ def learn_signs(edges: DataFrame, judgements: DataFrame) -> DataFrame:
     The sign is 1 where the two ends more likely belong together than not, and -1 elsewhere.
     Held-out verdicts are dropped before anything else happens.
     """
-    examples = _examples(edges, _verdicts(judgements).where(~is_held_out()))
+    examples = materialize(_examples(edges, _verdicts(judgements).where(~is_held_out())))
     model = fit(examples, list(_features()))
     sign = F.when(F.col("p_same") >= 0.5, 1).otherwise(-1).cast("tinyint")
     return (
@@ -52,7 +63,7 @@ def _examples(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
     graph = ForwardLists(pairs, (POSITIVE, UNSIGNED))
     context = graph.common_neighbors().join(pairs.drop("sign"), list(ENDS))
     features = _features()
-    return materialize(context.withColumns(features).select(*ENDS, "label", *features))
+    return context.withColumns(features).select(*ENDS, "label", *features)
 
 
 def _features() -> dict[str, Column]:
