@@ -92,6 +92,12 @@ class Labelings:
         """The same labels, computed now and stored."""
         return replace(self, table=materialize(self.table))
 
+    def only(self, names: Sequence[Name]) -> Labelings:
+        """Just these of the clusterings."""
+        labels = [F.get("labels", self.names.index(name)) for name in names]
+        table = self.table.select("id", _label_array(labels))
+        return replace(self, table=table, names=tuple(names))
+
     def pick(self, name: Name) -> DataFrame:
         """One of the clusterings, as ``(id, cluster_id)``."""
         return self.table.select("id", F.get("labels", self.names.index(name)).alias("cluster_id"))

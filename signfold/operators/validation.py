@@ -22,7 +22,8 @@ from signfold.operators.graph import (
 )
 from signfold.operators.labelings import Labelings, in_batches, labeling_names, roster
 from signfold.operators.labels import listed_labels
-from signfold.plans.combine import add_up, union_all
+from signfold.plans.combine import add_up
+from signfold.plans.scratch import materialize_observed
 
 SOLUTION = "solution"
 
@@ -61,15 +62,10 @@ def verify_clusterings(
     """``(solution, valid, failed_check, cost)``: whether each lists every vertex exactly once.
 
     The checks are `duplicate_assignments`, then `coverage_gaps`. ``cost`` is the complete cost,
-    or null for an invalid solution. Pass ``names`` if a solution may have no rows at all.
+    or null for an invalid solution, whose labels are never joined to the edges. Pass ``names`` if a
+    solution may have no rows at all.
     """
-    measures = in_batches(clusterings, SOLUTION, partial(_coverage_and_costs, edges), names)
-    listings = listed_labels(clusterings).groupBy(SOLUTION).agg(F.count("*").alias("n_rows"))
-    failures = {
-        "duplicate_assignments": F.col("n_rows") > F.col("n_ids"),
-        "coverage_gaps": F.col("n_gaps") > 0,
-    }
-    return _verdicts(add_up([measures, listings], [SOLUTION]), failures, "cost")
+    return in_batches(clusterings, SOLUTION, partial(_verify_batch, edges, clusterings), names)
 
 
 def clustering_leaderboard(edges: DataFrame, clusterings: DataFrame) -> DataFrame:
@@ -174,15 +170,27 @@ def _coverage_gaps(edges: DataFrame, solutions: Labelings) -> DataFrame:
     return gaps.select(SOLUTION, "id", problem.alias("problem"))
 
 
-def _coverage_and_costs(edges: DataFrame, solutions: Labelings) -> DataFrame:
+def _verify_batch(edges: DataFrame, clusterings: DataFrame, solutions: Labelings) -> DataFrame:
     solutions = solutions.materialized()
+    entrants = roster(edges.sparkSession, solutions.by, solutions.names)
+    listed = listed_labels(clusterings).where(F.col(SOLUTION).isin(list(solutions.names)))
+    listings = listed.groupBy(SOLUTION).agg(F.count("*").alias("n_rows"))
     coverage = (
         solutions.against(graph_vertices(edges))
         .groupBy(SOLUTION)
         .agg(F.count("cluster_id").alias("n_ids"), F.count_if(_is_gap()).alias("n_gaps"))
     )
-    costs = solutions.scores(edges).select(SOLUTION, F.col("complete_cost").alias("cost"))
-    return union_all([costs, coverage])
+    has_repeats, has_gaps = F.col("n_rows") > F.col("n_ids"), F.col("n_gaps") > 0
+    checked, figures = materialize_observed(
+        add_up([entrants, listings, coverage], [SOLUTION]),
+        valid=F.collect_set(F.when(~has_repeats & ~has_gaps, F.col(SOLUTION))),
+    )
+    totals = [checked.withColumn("cost", F.lit(0).cast("bigint"))]
+    if valid := sorted(figures["valid"]):
+        scores = solutions.only(valid).scores(edges)
+        totals.append(scores.select(SOLUTION, F.col("complete_cost").alias("cost")))
+    failures = {"duplicate_assignments": has_repeats, "coverage_gaps": has_gaps}
+    return _verdicts(add_up(totals, [SOLUTION]), failures, "cost")
 
 
 def _is_gap() -> Column:
