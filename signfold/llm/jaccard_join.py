@@ -2,14 +2,17 @@
 
 1. Documents with the same shingles collapse into one set, however many they are.
 2. The `chosen_path` search finds, from sketches alone, which sets have to be compared.
-3. Those sets are dealt into blocks of bounded size, each next to its likely partners. Every pair of
-   blocks that holds a candidate pair is a tile.
-4. Each tile is compared exactly, from its texts. Two sets meet in only one tile, so a tile can
-   report counts and a spanning forest instead of its pairs.
-
-So no link is false, and no task holds more than two blocks. A group of n near copies that all
-differ is spread over many tasks and yields no list of pairs, but its exact counts still take n * n
-comparisons. Shingles and sets are told apart by 64-bit hashes.
+3. Those sets are dealt into blocks of bounded size, each next to its likely partners.
+4. A group that fills several blocks is measured against one typical set. Those within half the
+   allowed distance of it are a core: Jaccard distance is a metric, so they are all linked to each
+   other, and their links are counted without another comparison.
+5. Every other pair of blocks that holds a candidate pair is a tile, which is compared exactly, from
+   its texts. Two sets meet in only one tile or core, so each can report counts and a spanning
+   forest instead of its pairs.
+
+So no link is false, no task holds more than two blocks, and a tight group of near copies takes
+linear work. Sets outside a core still meet all their candidates, spread over many tasks, because
+links are counted exactly. Shingles and sets are told apart by 64-bit hashes.
 """
 
 import itertools
@@ -74,7 +77,11 @@ class JaccardJoin:
         rows, sets = self._sketch(documents)
         release(rows)
         schema = "left_id bigint, right_id bigint, similarity double"
-        return map_slices(self._tiles(documents, sets), partial(_list_pairs, self), schema)
+        with scratch_scope() as scope:
+            pairs, crowds = find_candidates(sets, self.search)
+            blocks = self._deal_blocks(_residents(sets, pairs, crowds))
+            tiles = _tiles(_fetch_texts(documents, blocks), _seats(blocks, pairs, crowds))
+            return map_slices(scope.keep(tiles), partial(_list_pairs, self), schema)
 
     def drop_near_copies(self, documents: DataFrame) -> DataFrame:
         """One row of each class, with the columns that it came with.
@@ -101,10 +108,10 @@ class JaccardJoin:
 
     def _classify(self, documents: DataFrame) -> DataFrame:
         rows, sets = self._sketch(documents)
-        schema = "set_key bigint, root bigint, n_linked bigint"
-        reports = map_slices(self._tiles(documents, sets), partial(_count_links, self), schema)
+        with scratch_scope() as scope:
+            reports = scope.keep(materialize(self._report_links(documents, sets)))
         members = materialize(
-            sets.join(_join_forests(materialize(reports)), "set_key", "left").select(
+            sets.join(_join_forests(reports), "set_key", "left").select(
                 "set_key",
                 "first",
                 "n_rows",
@@ -145,53 +152,117 @@ class JaccardJoin:
         )
         return rows, materialize(sets)
 
-    def _tiles(self, documents: DataFrame, sets: DataFrame) -> DataFrame:
-        """One row per tile, with the texts of its one or two blocks as ``members``."""
-        with scratch_scope() as scope:
-            seats = scope.keep(materialize(self._seats(sets)))
-        texts = documents.select(row_key(documents).alias("row_key"), "text")
-        member = F.struct(
-            "set_key",
-            "doc_id",
-            "n_rows",
-            (F.col("block") == F.col("low")).alias("is_left"),
-            (F.col("block") == F.col("high")).alias("is_right"),
-            whole_text().alias("text"),
-        )
-        tiles = texts.join(beside_texts(seats), "row_key").groupBy("low", "high")
-        return tiles.agg(F.collect_set(member).alias("members")).select("members")
-
-    def _seats(self, sets: DataFrame) -> DataFrame:
-        """Each candidate set once for every tile, ``(low, high)``, that its block is part of."""
+    def _report_links(self, documents: DataFrame, sets: DataFrame) -> DataFrame:
+        """``(set_key, root, n_linked)`` from each tile and each core that a set is part of."""
         pairs, crowds = find_candidates(sets, self.search)
-        blocks = self._deal_blocks(sets, pairs, crowds)
-        block_of = blocks.select(F.col("set_key").alias("id"), "block")
-        ends = ("src_block", "dst_block")
-
-        # A set has a bounded number of candidates from small buckets, so none is a hub.
-        meetings = join_ends(pairs, block_of, hubs={}).select(*ends)
-        present = crowds.join(blocks, "set_key").select("path", "block").distinct()
-        in_crowds = present.toDF("path", ends[0]).join(present.toDF("path", ends[1]), "path")
-        sides = (
-            meetings.union(in_crowds.select(*ends))
-            .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-            .distinct()
-            .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+        blocks = self._deal_blocks(_residents(sets, pairs, crowds))
+        texts = _fetch_texts(documents, blocks)
+        blocks = self._set_cores_apart(blocks, crowds, texts)
+
+        tiles = _tiles(texts, _seats(blocks, pairs, crowds))
+        schema = "set_key bigint, root bigint, n_linked bigint"
+        return map_slices(tiles, partial(_count_links, self), schema).union(_core_links(blocks))
+
+    def _deal_blocks(self, residents: DataFrame) -> DataFrame:
+        """Give each set one ``block`` of the ``n_blocks`` that its home needs."""
+        residents = materialize(residents)
+        load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / _MAX_SETS_PER_BLOCK))
+        sizes = materialize(residents.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")))
+        block = F.xxhash64("home", F.pmod("set_key", "n_blocks"))
+        return materialize(spread_join(residents, sizes, "home").withColumn("block", block))
+
+    def _set_cores_apart(self, blocks: DataFrame, crowds: DataFrame, texts: DataFrame) -> DataFrame:
+        """Fill in ``core``, the key of a home's centre, and give each core blocks of its own."""
+        large = blocks.where(F.col("n_blocks") > 1)
+        # The set that the search most often left in a crowd has the fewest shingles of its own.
+        company = crowds.groupBy("set_key").agg(F.sum("size").alias("company"))
+        typical = F.max(F.struct("company", "set_key"))["set_key"].alias("set_key")
+        centres, n_centres = materialize_counted(
+            large.join(company, "set_key", "left").groupBy("home").agg(typical)
         )
-        return blocks.join(sides, "block")
-
-    def _deal_blocks(self, sets: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-        """Give each candidate set one block of its home."""
-        homes = materialize(
-            _choose_homes(pairs, crowds)
-            .join(sets, "set_key")
-            .select("set_key", "home", "first.doc_id", "first.row_key", "n_rows", "n_bytes")
+        if not n_centres:
+            return blocks
+
+        centres = texts.join(beside_texts(centres), "set_key")
+        guests = spread_join(large.select("home", "block").distinct(), centres, "home")
+        hosts = texts.join(beside_texts(large.select("set_key", "home", "block")), "set_key")
+        visits = (
+            guests.withColumn("is_centre", F.lit(True))
+            .unionByName(hosts.withColumn("is_centre", F.lit(False)))
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("set_key", "is_centre", "text")).alias("members"))
         )
-        load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / _MAX_SETS_PER_BLOCK))
-        sizes = materialize(homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")))
-        block = F.xxhash64("home", F.pmod("set_key", "n_blocks")).alias("block")
-        dealt = spread_join(homes, sizes, "home")
-        return materialize(dealt.select("set_key", "doc_id", "row_key", "n_rows", block))
+        cores = map_slices(visits, partial(_find_cores, self), "set_key bigint, core bigint")
+        marked = blocks.drop("core", "block", "n_blocks").join(cores, "set_key", "left")
+        return self._deal_blocks(marked.withColumn("home", F.xxhash64("home", "core")))
+
+
+def _residents(sets: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The candidate sets with their ``home``, and as yet without a ``core``."""
+    return (
+        _choose_homes(pairs, crowds)
+        .join(sets, "set_key")
+        .select("set_key", "home", "first.doc_id", "first.row_key", "n_rows", "n_bytes")
+        .withColumn("core", F.lit(None).cast("bigint"))
+    )
+
+
+def _fetch_texts(documents: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A stored table with one ``text`` for each candidate ``set_key``."""
+    texts = documents.select(row_key(documents).alias("row_key"), "text")
+    found = texts.join(beside_texts(blocks.select("row_key", "set_key")), "row_key").distinct()
+    return materialize(found.select("set_key", whole_text().alias("text")))
+
+
+def _seats(blocks: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each candidate set once for every tile, ``(low, high)``, that its block is part of."""
+    block_of = blocks.select(F.col("set_key").alias("id"), "core", "block")
+    ends = ("src_block", "dst_block")
+    is_open = F.coalesce(F.col("src_core") != F.col("dst_core"), F.lit(True))
+
+    # A set has a bounded number of candidates from small buckets, so none is a hub.
+    meetings = join_ends(pairs, block_of, hubs={}).where(is_open).select(*ends)
+
+    # A block first meets each core of its crowd as a whole, so blocks of one core are never paired.
+    present = materialize(crowds.join(blocks, "set_key").select("path", "core", "block").distinct())
+    party = F.struct("path", "core").alias("party")
+    parties = present.select("path", party, F.col("core").alias("dst_core")).distinct()
+    in_crowds = (
+        present.toDF("path", "src_core", "src_block")
+        .join(parties, "path")
+        .where(is_open)
+        .join(present.select(party, F.col("block").alias("dst_block")), "party")
+    )
+    sides = (
+        meetings.union(in_crowds.select(*ends))
+        .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .distinct()
+        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    )
+    return materialize(blocks.select("block", "set_key", "doc_id", "n_rows").join(sides, "block"))
+
+
+def _tiles(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """One row per tile, with the texts of its one or two blocks as ``members``."""
+    member = F.struct(
+        "set_key",
+        "doc_id",
+        "n_rows",
+        (F.col("block") == F.col("low")).alias("is_left"),
+        (F.col("block") == F.col("high")).alias("is_right"),
+        "text",
+    )
+    tiles = texts.join(beside_texts(seats), "set_key").groupBy("low", "high")
+    return tiles.agg(F.collect_list(member).alias("members")).select("members")
+
+
+def _core_links(blocks: DataFrame) -> DataFrame:
+    """``(set_key, root, n_linked)``: a set in a core is linked to the rows of all the others."""
+    members = blocks.where(F.col("core").isNotNull()).select("set_key", "core", "n_rows")
+    sizes = members.groupBy("core").agg(F.sum("n_rows").alias("size"))
+    return spread_join(members, sizes, "core").select(
+        "set_key", F.col("core").alias("root"), (F.col("size") - F.col("n_rows")).alias("n_linked")
+    )
 
 
 def _choose_homes(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -225,6 +296,15 @@ def _sketch_texts(join: JaccardJoin, texts: pa.Array) -> Columns:
     return [row_sums(shingles, offsets, np.uint64).view(np.int64), *lists]
 
 
+def _find_cores(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block in itertools.chain.from_iterable(rows["members"] for rows in slices):
+        keys, is_centre, texts = block.values.flatten()
+        keys, is_centre = keys.to_numpy(), is_centre.to_numpy(False)
+        (to_centre,) = similarities(texts, is_centre, ~is_centre, join.n_words)
+        close = keys[~is_centre][to_centre > (1 + join.search.threshold) / 2]
+        yield [close, np.repeat(keys[is_centre], len(close))]
+
+
 def _compare_tiles(
     join: JaccardJoin, slices: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]]:

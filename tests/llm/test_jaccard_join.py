@@ -14,7 +14,7 @@ from signfold.llm.chosen_path import SearchPlan
 from signfold.llm.jaccard_join import JaccardJoin
 from signfold.llm.shingles import similarities
 from tests.llm.corpus import TRICKY_TEXT, document_frame, odd_documents, prose, with_clashes
-from tests.support import LARGEST_ID, SMALLEST_ID
+from tests.support import LARGEST_ID, SMALLEST_ID, recorded_writes
 
 
 def shingles(text):
@@ -80,6 +80,20 @@ def test_crowds_chains_copies_and_odd_rows(spark, tiny_tasks):
     assert Counter(map(tuple, result.collect())) == expected_classes(documents)
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark):
+    tight = [f"{prose(1, 200)} ending{k}" for k in range(300)]
+    fringe = [altered(prose(1, 200), 4, seed) for seed in range(3)]
+    documents = [*enumerate(tight + fringe), (None, tight[0]), (0, tight[0])]
+    join = JaccardJoin(search=SearchPlan(small_bucket=8), block_bytes=12_000)
+    with recorded_writes() as writes:
+        result = join.classes(document_frame(spark, documents))
+
+    assert Counter(map(tuple, result.collect())) == expected_classes(documents)
+    # The group fills about thirty blocks. Pairing them would seat each text thirty times.
+    (n_seats,) = [n for _, n, plan in writes if "AS low#" in plan]
+    assert n_seats < 3 * len(documents)
+
+
 def test_recall_at_the_threshold_itself(spark):
     documents = []
     for seed in range(300):
