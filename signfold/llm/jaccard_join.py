@@ -19,6 +19,7 @@ import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -305,44 +306,62 @@ def _find_cores(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator
         yield [close, np.repeat(keys[is_centre], len(close))]
 
 
-def _compare_tiles(
-    join: JaccardJoin, slices: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each tile with links: its members, and the two members and the similarity of each."""
+class _Tile(NamedTuple):
+    """Two matrices, whose rows are the ``left`` places in ``members`` and columns the ``right``."""
+
+    members: pa.StructArray
+    left: np.ndarray
+    right: np.ndarray
+    similarity: np.ndarray
+    is_link: np.ndarray
+
+
+def _compare_tiles(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator[_Tile]:
+    """The tiles that have links. Each link is marked once, even where a block meets itself."""
     for tile in itertools.chain.from_iterable(rows["members"] for rows in slices):
         members = tile.values
         left, right = (members.field(side).to_numpy(False) for side in ("is_left", "is_right"))
         values = similarities(members.field("text"), left, right, join.n_words)
         is_link = values >= join.search.threshold
-        rows, columns = np.nonzero(np.triu(is_link, 1) if (left & right).any() else is_link)
-        if len(rows):
-            ends = np.flatnonzero(left)[rows], np.flatnonzero(right)[columns]
-            yield members, *ends, values[rows, columns]
+        if (left & right).any():
+            is_link = np.triu(is_link, 1)
+        if is_link.any():
+            yield _Tile(members, np.flatnonzero(left), np.flatnonzero(right), values, is_link)
 
 
 def _list_pairs(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for members, one, other, values in _compare_tiles(join, slices):
-        ids = members.field("doc_id")
+    for tile in _compare_tiles(join, slices):
+        rows, columns = np.nonzero(tile.is_link)
+        one, other = tile.left[rows], tile.right[columns]
+        ids = tile.members.field("doc_id")
         order = ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         lower, higher = np.where(order[one] <= order[other], [one, other], [other, one])
-        yield [ids.take(lower), ids.take(higher), values]
+        yield [ids.take(lower), ids.take(higher), tile.similarity[rows, columns]]
 
 
 def _count_links(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for members, one, other, _ in _compare_tiles(join, slices):
-        keys, n_rows = (members.field(name).to_numpy() for name in ("set_key", "n_rows"))
-        ends, partners = np.concatenate([one, other]), np.concatenate([other, one])
-        n_linked = np.bincount(ends, n_rows[partners], len(keys)).astype(np.int64)
-        roots = _lowest_reachable(keys, ends, partners)
-        yield [column[n_linked > 0] for column in (keys, roots, n_linked)]
+    for tile in _compare_tiles(join, slices):
+        keys, n_rows = (tile.members.field(name).to_numpy() for name in ("set_key", "n_rows"))
+        n_linked = np.zeros(len(keys), np.int64)
+        n_linked[tile.left] += tile.is_link @ n_rows[tile.right]
+        n_linked[tile.right] += n_rows[tile.left] @ tile.is_link
+        yield [column[n_linked > 0] for column in (keys, _lowest_reachable(keys, tile), n_linked)]
 
 
-def _lowest_reachable(keys: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """The lowest key in each member's component, by hooking trees and flattening them in turn."""
+def _lowest_reachable(keys: np.ndarray, tile: _Tile) -> np.ndarray:
+    """The lowest key in each member's component, by hooking trees and flattening them in turn.
+
+    A member follows one link to another tree at a time, so a dense tile is never listed as pairs.
+    """
     parents = np.arange(len(keys))
-    while (is_split := parents[ends] != parents[partners]).any():
-        ends, partners = ends[is_split], partners[is_split]
-        np.minimum.at(parents, parents[ends], parents[partners])
+    while (is_split := tile.is_link & (parents[tile.left, None] != parents[tile.right])).any():
+        sides = (is_split, tile.left, tile.right), (is_split.T, tile.right, tile.left)
+        followed = [
+            np.stack([own, others[links.argmax(axis=1)]])[:, links.any(axis=1)]
+            for links, own, others in sides
+        ]
+        lower, higher = np.sort(parents[np.hstack(followed)], axis=0)
+        np.minimum.at(parents, higher, lower)
         while (parents != parents[parents]).any():
             parents = parents[parents]
     lowest = keys.copy()
