@@ -15,11 +15,9 @@ linear work. Sets outside a core still meet all their candidates, spread over ma
 links are counted exactly. Shingles and sets are told apart by 64-bit hashes.
 """
 
-import itertools
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,8 @@ from signfold.llm.arrays import list_array, row_sums
 from signfold.llm.batches import Columns, map_slices, with_computed
 from signfold.llm.chosen_path import SearchPlan, find_candidates
 from signfold.llm.columns import beside_texts, row_key, whole_text
-from signfold.llm.shingles import sample_tokens, shingle_hashes, short_sketches, similarities
+from signfold.llm.shingles import sample_tokens, shingle_hashes, short_sketches
+from signfold.llm.tiles import count_links, find_cores, list_pairs
 from signfold.operators.components import connected_components
 from signfold.operators.graph import ENDS, both_directions, join_ends
 from signfold.plans.scratch import materialize, materialize_counted, release, scratch_scope
@@ -82,7 +81,7 @@ class JaccardJoin:
             pairs, crowds = find_candidates(sets, self.search)
             blocks = self._deal_blocks(_residents(sets, pairs, crowds))
             tiles = _tiles(_fetch_texts(documents, blocks), _seats(blocks, pairs, crowds))
-            return map_slices(scope.keep(tiles), partial(_list_pairs, self), schema)
+            return self._compare(scope.keep(tiles), list_pairs, schema)
 
     def drop_near_copies(self, documents: DataFrame) -> DataFrame:
         """One row of each class, with the columns that it came with.
@@ -162,7 +161,10 @@ class JaccardJoin:
 
         tiles = _tiles(texts, _seats(blocks, pairs, crowds))
         schema = "set_key bigint, root bigint, n_linked bigint"
-        return map_slices(tiles, partial(_count_links, self), schema).union(_core_links(blocks))
+        return self._compare(tiles, count_links, schema).union(_core_links(blocks))
+
+    def _compare(self, groups: DataFrame, report: Callable, schema: str) -> DataFrame:
+        return map_slices(groups, partial(report, self.n_words, self.search.threshold), schema)
 
     def _deal_blocks(self, residents: DataFrame) -> DataFrame:
         """Give each set one ``block`` of the ``n_blocks`` that its home needs."""
@@ -193,7 +195,7 @@ class JaccardJoin:
             .groupBy("block")
             .agg(F.collect_list(F.struct("set_key", "is_centre", "text")).alias("members"))
         )
-        cores = map_slices(visits, partial(_find_cores, self), "set_key bigint, core bigint")
+        cores = self._compare(visits, find_cores, "set_key bigint, core bigint")
         marked = blocks.drop("core", "block", "n_blocks").join(cores, "set_key", "left")
         return self._deal_blocks(marked.withColumn("home", F.xxhash64("home", "core")))
 
@@ -297,78 +299,6 @@ def _sketch_texts(join: JaccardJoin, texts: pa.Array) -> Columns:
     return [row_sums(shingles, offsets, np.uint64).view(np.int64), *lists]
 
 
-def _find_cores(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block in itertools.chain.from_iterable(rows["members"] for rows in slices):
-        keys, is_centre, texts = block.values.flatten()
-        keys, is_centre = keys.to_numpy(), is_centre.to_numpy(False)
-        (to_centre,) = similarities(texts, is_centre, ~is_centre, join.n_words)
-        close = keys[~is_centre][to_centre > (1 + join.search.threshold) / 2]
-        yield [close, np.repeat(keys[is_centre], len(close))]
-
-
-class _Tile(NamedTuple):
-    """Two matrices, whose rows are the ``left`` places in ``members`` and columns the ``right``."""
-
-    members: pa.StructArray
-    left: np.ndarray
-    right: np.ndarray
-    similarity: np.ndarray
-    is_link: np.ndarray
-
-
-def _compare_tiles(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator[_Tile]:
-    """The tiles that have links. Each link is marked once, even where a block meets itself."""
-    for tile in itertools.chain.from_iterable(rows["members"] for rows in slices):
-        members = tile.values
-        left, right = (members.field(side).to_numpy(False) for side in ("is_left", "is_right"))
-        values = similarities(members.field("text"), left, right, join.n_words)
-        is_link = values >= join.search.threshold
-        if (left & right).any():
-            is_link = np.triu(is_link, 1)
-        if is_link.any():
-            yield _Tile(members, np.flatnonzero(left), np.flatnonzero(right), values, is_link)
-
-
-def _list_pairs(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for tile in _compare_tiles(join, slices):
-        rows, columns = np.nonzero(tile.is_link)
-        one, other = tile.left[rows], tile.right[columns]
-        ids = tile.members.field("doc_id")
-        order = ids.fill_null(np.iinfo(np.int64).max).to_numpy()
-        lower, higher = np.where(order[one] <= order[other], [one, other], [other, one])
-        yield [ids.take(lower), ids.take(higher), tile.similarity[rows, columns]]
-
-
-def _count_links(join: JaccardJoin, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for tile in _compare_tiles(join, slices):
-        keys, n_rows = (tile.members.field(name).to_numpy() for name in ("set_key", "n_rows"))
-        n_linked = np.zeros(len(keys), np.int64)
-        n_linked[tile.left] += tile.is_link @ n_rows[tile.right]
-        n_linked[tile.right] += n_rows[tile.left] @ tile.is_link
-        yield [column[n_linked > 0] for column in (keys, _lowest_reachable(keys, tile), n_linked)]
-
-
-def _lowest_reachable(keys: np.ndarray, tile: _Tile) -> np.ndarray:
-    """The lowest key in each member's component, by hooking trees and flattening them in turn.
-
-    A member follows one link to another tree at a time, so a dense tile is never listed as pairs.
-    """
-    parents = np.arange(len(keys))
-    while (is_split := tile.is_link & (parents[tile.left, None] != parents[tile.right])).any():
-        sides = (is_split, tile.left, tile.right), (is_split.T, tile.right, tile.left)
-        followed = [
-            np.stack([own, others[links.argmax(axis=1)]])[:, links.any(axis=1)]
-            for links, own, others in sides
-        ]
-        lower, higher = np.sort(parents[np.hstack(followed)], axis=0)
-        np.minimum.at(parents, higher, lower)
-        while (parents != parents[parents]).any():
-            parents = parents[parents]
-    lowest = keys.copy()
-    np.minimum.at(lowest, parents, keys)
-    return lowest[parents]
-
-
 def _join_forests(reports: DataFrame) -> DataFrame:
     """``(set_key, root, n_linked)`` over all tiles, from the stored reports of each."""
     linked = materialize(

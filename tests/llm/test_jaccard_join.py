@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from signfold.llm.chosen_path import SearchPlan
 from signfold.llm.jaccard_join import JaccardJoin
 from signfold.llm.shingles import similarities
+from signfold.llm.tiles import count_links, find_cores
 from tests.llm.corpus import TRICKY_TEXT, document_frame, odd_documents, prose, with_clashes
 from tests.support import LARGEST_ID, SMALLEST_ID, recorded_writes
 
@@ -65,6 +66,54 @@ def test_similarity_within_a_tile_is_exact(start, rest, padding):
     assert similarities(pa.array(texts), is_left, ~is_left, 5).tolist() == [[expected]]
 
 
+def windows(starts, n_words):
+    """Made-up texts that slide along one run of words, so that only close ones are linked."""
+    return [" ".join(f"w{k}" for k in range(start, start + n_words)) for start in starts]
+
+
+def reported(report, members):
+    slices = iter([pa.record_batch({"members": [members]})])
+    return [row for columns in report(5, 0.8, slices) for row in zip(*columns)]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.dictionaries(st.integers(0, 60), st.booleans(), min_size=1), st.booleans())
+def test_a_tile_reports_the_counts_and_components_of_its_links(is_left, meets_itself):
+    keys = list(is_left)
+    documents = list(zip(keys, windows(keys, 40)))
+    members = [
+        {
+            "set_key": key,
+            "n_rows": key + 1,
+            "is_left": meets_itself or is_left[key],
+            "is_right": meets_itself or not is_left[key],
+            "text": text,
+        }
+        for key, text in documents
+    ]
+
+    n_linked, classes = Counter(), {key: {key} for key in keys}
+    for one, other in ((keys[i], keys[j]) for i, j in all_links(documents)):
+        if meets_itself or is_left[one] != is_left[other]:
+            n_linked.update({one: other + 1, other: one + 1})
+            merged = classes[one] | classes[other]
+            classes |= dict.fromkeys(merged, merged)
+    expected = [(key, min(classes[key]), n_linked[key]) for key in keys if n_linked[key]]
+    assert reported(count_links, members) == expected
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.integers(0, 30), min_size=1, unique=True), st.integers(5, 120))
+def test_all_sets_of_a_core_are_linked(starts, n_words):
+    texts = dict(zip(starts, windows(starts, n_words)))
+    members = [{"set_key": key, "is_centre": False, "text": text} for key, text in texts.items()]
+    found = reported(find_cores, [*members, members[0] | {"is_centre": True}])
+
+    core = [(key, texts[key]) for key, _ in found]
+    assert (starts[0], starts[0]) in found
+    assert len(all_links(core)) == len(core) * (len(core) - 1) // 2
+
+
 def test_crowds_chains_copies_and_odd_rows(spark, tiny_tasks):
     crowd = [altered(prose(1, 200), seed % 4, seed) for seed in range(90)]
     words = prose(2, 700).split()
