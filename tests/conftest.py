@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -52,3 +53,10 @@ def tiny_tasks(spark):
     """Make small inputs take the paths meant for large ones: salting, blocks and many steps."""
     with settings(spark, {TASK_ROWS_SETTING: "20"}):
         yield
+
+
+@pytest.fixture
+def several_parts(tiny_tasks):
+    """Also store resident tables in buckets, which small inputs do not need."""
+    with mock.patch("signfold.plans.resident.resident_parts", return_value=3):
+        yield

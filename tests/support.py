@@ -3,6 +3,7 @@
 import io
 import math
 import random
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -81,19 +82,33 @@ def bag(table):
 @contextmanager
 def recorded_writes():
     """Collect ``(folder, rows, plan)`` for every Parquet table that is written meanwhile."""
-    writes, write = [], DataFrameWriter.parquet
+    writes, write, save = [], DataFrameWriter.parquet, DataFrameWriter.saveAsTable
 
     def record(writer, path, **options):
         plan = plan_of(writer._df)
         write(writer, path, **options)
+        note(path, plan)
+
+    def record_table(writer, name, path, **options):
+        plan = plan_of(writer._df)
+        save(writer, name, path=path, **options)
+        note(path, plan)
+
+    def note(path, plan):
         folder = Path(path.removeprefix("file:"))
         n_rows = sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
         writes.append((folder, n_rows, plan))
 
-    with mock.patch.object(DataFrameWriter, "parquet", record):
+    with mock.patch.multiple(DataFrameWriter, parquet=record, saveAsTable=record_table):
         yield writes
 
 
+def shuffled_columns(*plans):
+    """The set of column names of each shuffle in these plans."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def plan_of(result):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
@@ -164,3 +179,8 @@ def odd_graph(seed, n_vertices=48, n_edges=260):
         edges.append((ids[place], other, weight))
     loners = [(900, 900, 1.0), (901, 901, -1.0), (902, None, 1.0), (None, 903, 1.0)]
     return [*edges, *edges[:15], *loners, (None, None, None)]
+
+
+def graph_with_hubs(seed):
+    """An `odd_graph` in which vertex 0 judges many others and is judged by many."""
+    return odd_graph(seed) + [(0, v) for v in range(40)] + [(v, 0) for v in range(100, 160)]
