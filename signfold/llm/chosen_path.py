@@ -87,54 +87,36 @@ def find_candidates(sets: DataFrame, plan: SearchPlan) -> tuple[DataFrame, DataF
     large = large.select("set_key", "tokens", F.xxhash64(F.lit(plan.seed), "run").alias("path"))
     is_large = F.col("size") > plan.small_bucket
 
-    # The first split leaves most sets alone. The few others go down all further levels in one pass.
-    passes, depth = [], 0
-    for goal in sorted({1, plan.max_depth}):
-        members, figures = materialize_observed(
-            _split(large, depth, goal, plan), n_large=F.count_if(is_large)
-        )
-        passes.append(members)
-        crowded, depth = members.where(is_large & (F.col("depth") == goal)), goal
-        if not figures["n_large"]:
+    # Level by level, so that a set follows a path only for as long as its bucket is large.
+    levels, tokens = [], None
+    for depth in range(1, plan.max_depth + 1):
+        members, figures = materialize_observed(_split(large, plan), n_large=F.count_if(is_large))
+        levels.append(members)
+        crowded = members.where(is_large)
+        if depth == plan.max_depth or not figures["n_large"]:
             break
-        large = crowded.select("set_key", "path").join(sets.select("set_key", "tokens"), "set_key")
+        if tokens is None:
+            # The first split leaves most sets alone, and their tokens are not needed again.
+            needed = crowded.select("set_key").distinct()
+            tokens = materialize(sets.select("set_key", "tokens").join(needed, "set_key", "semi"))
+        large = crowded.select("set_key", "path").join(tokens, "set_key")
 
-    pairs = materialize(_brute_force(union_all(passes).where(~is_large), sets, plan))
+    pairs = materialize(_brute_force(union_all(levels).where(~is_large), sets, plan))
     crowds = materialize(crowded.select("path", "size", "set_key"))
-    release(*passes)
+    release(tokens, *levels)
     return pairs, crowds
 
 
-def _split(members: DataFrame, depth: int, goal: int, plan: SearchPlan) -> DataFrame:
-    """``(path, set_key, depth, size)`` of the shared buckets whose parent had to be split."""
-    nodes = members.withColumns({"parent": F.col("path"), "depth": F.lit(depth)})
-    for level in range(depth, goal):
-        nodes = _with_children(nodes, level, plan)
-    nodes = nodes.where(F.col("depth") > depth)
-
-    size = F.col("size")
-    buckets = nodes.groupBy("path", "parent", "depth").agg(F.count("*").alias("size"))
-    buckets = buckets.where(size > 1)
-    if goal > depth + 1:
-        finished = buckets.where(size <= plan.small_bucket).select(F.col("path").alias("parent"))
-        buckets = buckets.join(finished, "parent", "left_anti")
-    return spread_join(nodes.select("path", "set_key"), buckets.drop("parent"), "path", "inner")
-
-
-def _with_children(nodes: DataFrame, level: int, plan: SearchPlan) -> DataFrame:
-    """Keep every row, and add the buckets that the sets at this level go on to."""
-    path, depth, branch = F.col("path"), F.col("depth"), F.col("branch")
+def _split(members: DataFrame, plan: SearchPlan) -> DataFrame:
+    """``(path, set_key, size)`` of the shared buckets that these members go on to."""
+    path, branch = F.col("path"), F.col("branch")
     n_children = F.floor(1 / plan.threshold + hashed_draw(plan.seed, "path")).cast("int")
-    branches = F.sequence(F.lit(0), F.when(depth == level, n_children).otherwise(0))
     token = F.get("tokens", F.pmod(F.hash(path, branch), F.lit(N_TOKENS)))
-    is_child = branch > 0
-    return nodes.withColumn("branch", F.explode(branches)).select(
-        "set_key",
-        "tokens",
-        F.when(is_child, F.xxhash64(path, branch, token)).otherwise(path).alias("path"),
-        F.when(is_child, path).otherwise(F.col("parent")).alias("parent"),
-        (depth + is_child.cast("int")).alias("depth"),
+    children = members.withColumn("branch", F.explode(F.sequence(F.lit(1), n_children))).select(
+        F.xxhash64(path, branch, token).alias("path"), "set_key"
     )
+    shared = children.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return spread_join(children, shared, "path", "inner")
 
 
 def _brute_force(small: DataFrame, sets: DataFrame, plan: SearchPlan) -> DataFrame:
