@@ -50,9 +50,10 @@ class Grammar:
         lengths = np.ones(n_terminals, np.int64)
         # A pass sorts two symbols and a position as one 63-bit integer.
         max_symbols = math.isqrt(2 ** (63 - len(sequence).bit_length()))
+        is_open = np.ones(len(sequence), bool)
         while len(sequence) > MIN_USES and len(lengths) <= max_symbols:
             n_before = len(sequence)
-            sequence, pairs = _replace_pairs(sequence, len(lengths))
+            sequence, is_open, pairs = _replace_pairs(sequence, is_open, len(lengths))
             rules = np.hstack([rules, pairs])
             lengths = np.concatenate([lengths, lengths[pairs].sum(axis=0)])
             if n_before - len(sequence) < _MIN_GAIN * n_before:
@@ -81,9 +82,14 @@ class Grammar:
         return ids
 
 
-def _replace_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and the pairs behind the new symbols as two rows."""
-    priorities, pairs = _rank_pairs(sequence, n_symbols)
+def _replace_pairs(
+    sequence: np.ndarray, is_open: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass: the shorter sequence, its open places, and the new symbols' pairs as two rows.
+
+    A place is open if its pair may be frequent. A rare pair stays rare, and is not counted again.
+    """
+    priorities, pairs = _rank_pairs(sequence, np.flatnonzero(is_open[:-1]), n_symbols)
     padded = np.pad(priorities, 1)
     rivals = np.maximum(np.maximum(padded[:-2], padded[2:]), 1)
     places = np.flatnonzero(priorities >= rivals)
@@ -94,17 +100,25 @@ def _replace_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np
     chosen = priorities[places] - 1
     pays = np.bincount(chosen, minlength=len(pairs)) >= MIN_USES
     places, chosen = places[pays[chosen]], chosen[pays[chosen]]
-    shorter = np.delete(sequence, places + 1)
-    shorter[places - np.arange(len(places))] = (n_symbols + np.cumsum(pays) - 1)[chosen]
-    return shorter, np.array(np.divmod(pairs[pays], n_symbols))
-
-
-def _rank_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The priority of the pair at each place, or 0 if it is rare, and the pairs by priority."""
+    stays = np.ones(len(sequence), bool)
+    stays[places + 1] = False
+    kept, places = np.flatnonzero(stays), places - np.arange(len(places))
+    shorter, is_open = sequence[kept], padded[1:][kept] > 0
+    shorter[places] = (n_symbols + np.cumsum(pays) - 1)[chosen]
+    is_open[places] = is_open[places - 1] = True
+    return shorter, is_open, np.array(np.divmod(pairs[pays], n_symbols))
+
+
+def _rank_pairs(
+    sequence: np.ndarray, places: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The priority of each pair, or 0 if it is rare among ``places``, and the pairs by priority."""
     place_bits = len(sequence).bit_length()
-    entries = sequence[:-1].astype(np.int64) * n_symbols + sequence[1:]
+    entries = sequence[places].astype(np.int64)
+    entries *= n_symbols
+    entries += sequence[1:][places]
     entries <<= place_bits
-    entries |= np.arange(len(entries))
+    entries |= places
     entries.sort()
 
     keys = entries >> place_bits
@@ -116,6 +130,6 @@ def _rank_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.nd
 
     ranks = np.zeros(len(firsts), np.int32)
     ranks[frequent] = np.arange(1, len(frequent) + 1)
-    priorities = np.empty(len(entries), np.int32)
+    priorities = np.zeros(len(sequence) - 1, np.int32)
     priorities[entries & (2**place_bits - 1)] = np.repeat(ranks, counts)
     return priorities, keys[firsts[frequent]]

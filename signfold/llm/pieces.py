@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from signfold.llm.arrays import binary_array, list_array, string_bytes
 
@@ -42,6 +43,41 @@ class PieceCache(dict[bytes, bytes]):
         return pa.array(packed, pa.large_binary())
 
 
+class PieceTable:
+    """Like `PieceCache`, in Arrow arrays, for an encoder that works on whole arrays too.
+
+    Args:
+        encode: Gives the packed ids of each of an array of pieces.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode = encode
+        self._pieces = self._packed = pa.array([], pa.large_binary())
+
+    def __len__(self) -> int:
+        return len(self._pieces)
+
+    def packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct pieces."""
+        pieces = pieces.cast(pa.large_binary())
+        # The few wanted pieces are hashed, and the many known ones only stream past them.
+        wanted_at = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(wanted_at >= 0)
+        places = np.full(len(pieces), -1)
+        places[wanted_at[hits]] = hits
+        missed = np.flatnonzero(places < 0)
+        places[missed] = len(self) + np.arange(len(missed))
+
+        unknown = pieces.take(missed)
+        packed = self._encode(unknown)
+        result = pa.concat_arrays([self._packed, packed]).take(places)
+        is_short = pc.less_equal(pc.binary_length(unknown), MAX_CACHED_PIECE_BYTES)
+        kept = slice(3 * MAX_CACHED_PIECES // 4 if len(self) > MAX_CACHED_PIECES else None)
+        self._pieces = pa.concat_arrays([self._pieces[kept], unknown.filter(is_short)])
+        self._packed = pa.concat_arrays([self._packed[kept], packed.filter(is_short)])
+        return result
+
+
 def pack(ids: Sequence[int]) -> bytes:
     """Token ids as the bytes of `TOKEN_ID` integers."""
     return struct.pack(f"<{len(ids)}i", *ids)

@@ -12,15 +12,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from signfold.llm.arrays import binary_array, list_array, offsets_of, string_bytes
 from signfold.llm.batches import Columns, map_slices
 from signfold.llm.columns import whole_text
 from signfold.llm.grammar import Grammar
-from signfold.llm.pieces import TOKEN_ID, PieceCache, encode_pieces, pack
+from signfold.llm.pieces import TOKEN_ID, PieceTable, encode_pieces
 from signfold.sources.filesystem import Location
 from signfold.sources.sinks import staging_beside
 
@@ -42,6 +44,7 @@ _SHARD_FILE_OPTIONS = {
 
 # Has each kind of cut of `_piece_starts`, next to white space and punctuation of several kinds.
 _PROBE = "It's one  Test,\n\nof\t42 cuts... \"here.\" (l'été, ß.)  \n the!!\nEnd.\n"
+_PLAIN_PROBE = "the quick brown fox jumps over a lazy dog s ll abcdefghijklmnopqrstuvwxyz"
 _WORDS_PER_CALL = 64
 _FIRST_BYTE_OF_MARKS = 0xCC
 
@@ -138,7 +141,8 @@ class LibraryEncoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
-        self._cache = PieceCache(self._encode_new)
+        self._cache = PieceTable(self._encode_new)
+        self._for_plain_words = _bare_model(tokenizer) or tokenizer
 
         probe, expected = pa.array([_PROBE]), self._ids(_PROBE)
         by_word = encode_pieces(probe, _piece_starts(probe), self._cache.packed_ids)
@@ -152,19 +156,34 @@ class LibraryEncoder:
         starts = _piece_starts(texts) if self.cuts_words else string_bytes(texts)[1][:-1]
         return encode_pieces(texts, starts, self._cache.packed_ids)
 
-    def _encode_new(self, pieces: list[bytes]) -> list[bytes]:
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
         """A call costs as much as a word, so words share calls if their last tokens are marked."""
-        texts = [piece.decode() for piece in pieces]
-        words = [text for text in texts if text.lstrip(" ").isalpha()]
-        packed = {}
-        for first in range(0, len(words) if self._ends_word.any() else 0, _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            ids = pack(self._ids(" ".join(some)))
-            last_tokens = np.flatnonzero(self._ends_word[np.frombuffer(ids, TOKEN_ID)])
-            if len(last_tokens) == len(some):
-                stops = ((last_tokens + 1) * TOKEN_ID.itemsize).tolist()
-                packed.update(zip(some, [ids[a:b] for a, b in itertools.pairwise([0, *stops])]))
-        return [packed.get(text) or pack(self._ids(text)) for text in texts]
+        texts, marks_ends = pieces.cast(pa.large_string()), self._ends_word.any()
+        is_word, is_plain = (
+            pc.match_substring_regex(texts, f"^ ?{letter}+$").to_numpy(False) & marks_ends
+            for letter in (r"\pL", "[a-z]")
+        )
+        groups = [np.flatnonzero(chosen) for chosen in (is_plain, is_word & ~is_plain, ~is_word)]
+        plain, words, others = (texts.take(group).to_numpy(False).tolist() for group in groups)
+        packed = [
+            self._encode_words(self._for_plain_words, plain),
+            self._encode_words(self._tokenizer, words),
+            _packed(*_encode_each(self._tokenizer, others)),
+        ]
+        return pa.concat_arrays(packed).take(np.argsort(np.concatenate(groups)))
+
+    def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+        calls = [words[k : k + _WORDS_PER_CALL] for k in range(0, len(words), _WORDS_PER_CALL)]
+        ids, bounds = _encode_each(tokenizer, [" ".join(some) for some in calls])
+        stops = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        by_word, firsts = _packed(ids, stops), np.searchsorted(stops, bounds, "right") - 1
+        packed = [
+            by_word[first:last]
+            if last - first == len(some) and stops[first] == start
+            else _packed(*_encode_each(self._tokenizer, some))
+            for some, start, first, last in zip(calls, bounds, firsts, firsts[1:])
+        ]
+        return pa.concat_arrays([by_word[:0], *packed])
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -175,6 +194,26 @@ def _encoder(definition: bytes) -> LibraryEncoder:
     return LibraryEncoder(definition)
 
 
+def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The model alone, if a probe shows that nothing before it alters a word of a to z."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    one, other = (_encode_each(each, [_PLAIN_PROBE])[0] for each in (bare, tokenizer))
+    adds_words = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
+    return bare if np.array_equal(one, other) and not adds_words else None
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and the offsets between those of one text and the next."""
+    lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    offsets = np.cumsum([0, *map(len, lists)])
+    return np.fromiter(itertools.chain.from_iterable(lists), TOKEN_ID, offsets[-1]), offsets
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_array(ids, offsets * TOKEN_ID.itemsize).cast(pa.large_binary())
+
+
 def _without_capitals(texts: pa.Array) -> pa.Array:
     """Lower the ASCII capitals, except before a mark, with which they could combine differently."""
     data, offsets = string_bytes(texts)
