@@ -23,6 +23,7 @@ from signfold.functions.ranks import (
     md5_rank,
     trial_seeds,
 )
+from signfold.operators.costs import complete_disagreements
 from signfold.operators.graph import (
     ENDS,
     both_directions,
@@ -30,12 +31,13 @@ from signfold.operators.graph import (
     graph_vertices,
     sign_counts,
     usable_edges,
+    vertex_mentions,
     without_loops,
 )
 from signfold.operators.labels import label_edges, same_cluster
 from signfold.operators.merges import compose_levels
 from signfold.operators.sweep import Sweeps, edge_votes
-from signfold.plans.scratch import materialize_observed, release
+from signfold.plans.scratch import materialize, materialize_observed, release
 from signfold.plans.skew import HotKeys
 
 logger = logging.getLogger(__name__)
@@ -107,11 +109,12 @@ def bucket_trials(
     """
     if ranks is None:
         return _trials(edges, trials, width, seed, vertices, rank).finish().stacked()
-    given = ranks.groupBy("id").agg(F.min("bucket").alias("bucket"))
-    everyone = graph_vertices(edges, vertices).join(given, "id", "left")
+    given = materialize(ranks.groupBy("id").agg(F.min("bucket").alias("bucket")))
     (last,) = given.agg(F.greatest(F.max("bucket"), F.lit(0))).first()
-    sweeps = Sweeps(edge_votes(edges), everyone, [F.col("bucket")], last + 1, find_hubs(edges))
-    return sweeps.finish().stacked()
+    votes, everyone = edge_votes(edges), vertex_mentions(edges, vertices)
+    runs = Sweeps(votes, everyone, [F.col("bucket")], last + 1, find_hubs(edges), given).finish()
+    release(given)
+    return runs.stacked()
 
 
 def bucket_trial_scores(
@@ -132,9 +135,7 @@ def bucket_trial_scores(
         return F.row_number().over(Window.orderBy(cost, "trial")) == 1
 
     return (
-        _trials(edges, trials, width, seed)
-        .finish()
-        .scores(edges)
+        _scores(_trials(edges, trials, width, seed), edges)
         .select("trial", "n_clusters", "max_size", "signed_cost", "complete_cost")
         .withColumn("best_signed", is_best("signed_cost"))
         .withColumn("best_complete", is_best("complete_cost"))
@@ -152,8 +153,8 @@ def bucket_width_sweep(
     # The short sweeps start late, so that their labels are not carried through the long ones.
     buckets = [bucket_of(rank, width) + max(counts) - bucket_count(width) for width in widths]
     votes, hubs = edge_votes(edges), find_hubs(edges)
-    runs = Sweeps(votes, graph_vertices(edges), buckets, max(counts), hubs).finish()
-    return runs.scores(edges).select(
+    sweeps = Sweeps(votes, vertex_mentions(edges), buckets, max(counts), hubs)
+    return _scores(sweeps, edges).select(
         F.get(F.lit(counts), "trial").alias("n_buckets"),
         "n_clusters",
         "max_size",
@@ -192,7 +193,7 @@ def multilevel_bucket_clustering(
     for level in itertools.count():
         votes, hubs = without_loops(graph).select(*ENDS, "net"), find_hubs(graph)
         bucket = bucket_of(md5_rank(F.col("id"), seed + level), width)
-        labels = Sweeps(votes, graph_vertices(votes), [bucket], n_buckets, hubs).finish().pick(0)
+        labels = Sweeps(votes, vertex_mentions(votes), [bucket], n_buckets, hubs).finish().pick(0)
         coarser, figures = materialize_observed(_between(votes, labels, hubs), net_cut=net_cut)
         release(graph)
         graph, new_cost = coarser, n_negative + figures["net_cut"]
@@ -216,7 +217,7 @@ def _trials(
 ) -> Sweeps:
     buckets = [bucket_of(rank(F.col("id"), each), width) for each in trial_seeds(seed, trials)]
     votes = edge_votes(edges if directed else both_directions(usable_edges(edges)))
-    everyone = graph_vertices(edges, vertices)
+    everyone = vertex_mentions(edges, vertices)
     return Sweeps(votes, everyone, buckets, bucket_count(width), find_hubs(edges))
 
 
@@ -225,7 +226,7 @@ def _cheapest(sweeps: Sweeps, edges: DataFrame, directed: bool = True) -> BestTr
     src, dst = F.col("src"), F.col("dst")
     runs = sweeps.run()
     # An undirected edge votes at both ends, and must count once.
-    cuts = sweeps.net_cuts(runs, src != dst if directed else src < dst)
+    cuts, _ = sweeps.cuts(runs, (src != dst if directed else src < dst) & (F.col("net") != 0))
     sweeps.release()
     trial = cuts.index(min(cuts))
     cost = cuts[trial] + edge_votes(edges).where("net < 0").count()
@@ -233,6 +234,25 @@ def _cheapest(sweeps: Sweeps, edges: DataFrame, directed: bool = True) -> BestTr
     return BestTrial(trial, cost, runs.pick(trial))
 
 
+def _scores(sweeps: Sweeps, edges: DataFrame) -> DataFrame:
+    """The `Labelings.shapes` and both costs of every trial, from the votes that are laid out."""
+    runs = sweeps.run()
+    net_cuts, n_cut = sweeps.cuts(runs, F.col("src") != F.col("dst"))
+    sweeps.release()
+    n_positive, n_negative = usable_edges(edges).agg(*sign_counts()).first()
+    n_edges = n_positive + n_negative
+
+    def of_trial(figures: list[int]) -> Column:
+        return F.get(F.lit(figures), "trial").cast("bigint")
+
+    counts = {
+        "n_edges": F.lit(n_edges).cast("bigint"),
+        "n_inside": n_edges - of_trial(n_cut),
+        "signed_cost": n_negative + of_trial(net_cuts),
+    }
+    return runs.shapes().withColumns(counts).withColumn("complete_cost", complete_disagreements())
+
+
 def _between(votes: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     """The net votes from cluster to cluster."""
     return (

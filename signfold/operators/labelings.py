@@ -129,28 +129,34 @@ class Labelings:
 
         Sizes count the labelled vertices, so use `covering` first unless they are the graph's.
         """
-        size = F.col("size")
-        shapes = (
-            cluster_sizes(listed_labels(self.stacked()), [self.by.name])
-            .groupBy(self.by.name)
-            .agg(
-                F.count("*").alias("n_clusters"),
-                F.max(size).alias("max_size"),
-                F.sum(pair_count(size)).alias("n_cluster_pairs"),
-            )
-        )
-        return self._per_name(self._edge_counts(edges), shapes).withColumns(
+        return self._per_name(self._edge_counts(edges), self._size_counts()).withColumns(
             {
                 "agreement": share(F.col("n_agree"), F.col("n_edges")),
                 "complete_cost": complete_disagreements(),
             }
         )
 
+    def shapes(self) -> DataFrame:
+        """``(by, n_clusters, max_size, n_cluster_pairs)`` over the labelled vertices."""
+        return self._per_name(self._size_counts())
+
     def cheapest(self, scores: DataFrame, cost: str) -> tuple[Name, int]:
         """The name and cost of the clustering with the lowest ``cost``, the first one on a tie."""
         best = scores.orderBy(cost, self.by.name).first()
         return best[self.by.name], best[cost]
 
+    def _size_counts(self) -> DataFrame:
+        size = F.col("size")
+        return (
+            cluster_sizes(listed_labels(self.stacked()), [self.by.name])
+            .groupBy(self.by.name)
+            .agg(
+                F.count("*").alias("n_clusters"),
+                F.max(size).alias("max_size"),
+                F.sum(pair_count(size)).alias("n_cluster_pairs"),
+            )
+        )
+
     def _edge_counts(self, edges: DataFrame) -> DataFrame:
         edges = usable_edges(edges)
         hubs = find_hubs(edges) if self.hubs is None else self.hubs

@@ -10,7 +10,8 @@ source, and the state holds only the vertices that have moved. A label changes o
 the vertex it names, so a voter always still carries its own id.
 
 With several trials the votes are stored once by source and once by target, and stay there. A step
-shuffles only the labels of targets that have moved, to the voters whose turn it is.
+shuffles only the labels of targets that have moved, to the voters whose turn it is, and the
+followers of those voters. It stores only the labels that it changes, beside the votes by target.
 """
 
 from collections.abc import Sequence
@@ -18,18 +19,23 @@ from dataclasses import replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField
 
 from signfold.functions.counts import total
 from signfold.operators.graph import ENDS, sign_edges
 from signfold.operators.labelings import Labelings
-from signfold.operators.merges import apply_merges, best_merges
+from signfold.operators.merges import best_merges
 from signfold.plans.combine import union_all
+from signfold.plans.packed import PART, gather_with, packed_distinct
 from signfold.plans.resident import Resident
-from signfold.plans.scratch import materialize, release
+from signfold.plans.scratch import materialize, materialize_bucketed, release
 from signfold.plans.skew import HotKeys, hot_keys, lane_count, spread_join
 
+# The changes of so many steps are merged into one table, which keeps the plans small.
+_MAX_CHANGE_TABLES = 8
+
 
 def edge_votes(edges: DataFrame) -> DataFrame:
     """``(src, dst, net)``: the sign of each edge."""
@@ -41,9 +47,10 @@ class Sweeps:
 
     Args:
         votes: ``(src, dst, net)``. The rows of a pair add up, and a 0 still names a candidate.
-        vertices: Every vertex once, with whatever columns ``buckets`` needs.
-        buckets: Per trial, the bucket of a vertex. Outside ``range(n_buckets)`` it never chooses.
+        vertices: The ``id`` of every vertex, at least once.
+        buckets: Per trial, the bucket of an ``id``. Outside ``range(n_buckets)`` it never chooses.
         hubs: The hot vertices of the graph.
+        traits: At most one row per ``id``, with any other columns that ``buckets`` needs.
     """
 
     def __init__(
@@ -53,44 +60,57 @@ class Sweeps:
         buckets: Sequence[Column],
         n_buckets: int,
         hubs: HotKeys,
+        traits: DataFrame | None = None,
     ):
         self._trials, self._n_buckets = range(len(buckets)), n_buckets
+        self._buckets, self._traits = buckets, traits
+        self._label_names = [f"label_{trial}" for trial in self._trials]
+        voters = Resident.of(votes, "src", hot_keys(votes, "src") if hubs else {})
+        targets, n_parts = replace(voters, on="dst", hubs=hubs), voters.n_parts
+
         words, self._turns = _packed_turns(len(buckets), n_buckets)
-        ranked = vertices.withColumns({f"bucket_{t}": bucket for t, bucket in enumerate(buckets)})
+        everyone = self._with_traits(packed_distinct(vertices, n_parts), {})
+        ranked = everyone.withColumns({f"bucket_{t}": bucket for t, bucket in enumerate(buckets)})
         self._schedule = materialize(ranked.select("id", *words))
 
-        by_voter = Resident.of(votes, "src", hot_keys(votes, "src") if hubs else {})
-        netted = by_voter.rows.groupBy(*by_voter.keys, "dst").agg(F.sum("net").alias("net"))
-        turns = by_voter.visiting(self._schedule.withColumnRenamed("id", "src"))
-        by_voter = by_voter.holding(by_voter.holding(netted).meet(turns))
-        by_target = replace(by_voter, on="dst", hubs=hubs)
+        turns = voters.in_all_lanes(self._schedule.withColumnRenamed("id", "src"))
+        netted = (
+            gather_with(voters.in_lanes(votes, "dst"), turns, voters.keys, n_parts)
+            .groupBy(*turns.columns, "dst", PART)
+            .agg(F.sum("net").alias("net"), F.count("*").alias("n_votes"))
+        )
 
         # With few trials a step needs few votes, so each gets a folder of its own. With many it
         # needs a good part of them, and tables for all steps are far less to write and to shuffle.
         self._by_step = None
         if len(buckets) ** 2 <= n_buckets:
-            self._by_step = materialize(self._per_trial(by_voter.rows), split_by="bucket")
-            self._by_voter, self._by_target = by_voter, by_target.holding(by_target.beside(votes))
+            self._by_step = materialize(self._per_trial(netted), split_by="bucket")
+            single_votes = targets.beside(votes.withColumn("n_votes", F.lit(1)))
+            self._by_voter, self._by_target = voters, targets.holding(single_votes)
         else:
-            self._by_voter = by_voter.stored()
-            self._by_target = by_target.holding(by_target.beside(self._by_voter.rows)).stored()
+            stored = materialize_bucketed(netted, n_parts, [PART], order=ENDS)
+            self._by_voter = voters.holding(stored)
+            sent = targets.in_lanes(stored.drop(PART, *voters.keys[1:]))
+            self._by_target = targets.receiving(sent).stored()
 
     def run(self) -> Labelings:
         """The stored labels of every trial."""
-        turns = F.posexplode(F.array(*self._turns)).alias("trial", "bucket")
-        starters = self._schedule.select(turns, "id", F.col("id").alias("cluster_id"))
-        moved = None
+        targets, changes = self._by_target, []
         for bucket in range(self._n_buckets):
-            present, giants = starters.where(F.col("bucket") == bucket).drop("bucket"), {}
-            if moved is not None:
-                present, giants = present.unionByName(moved), hot_keys(moved, "cluster_id")
-            merges = self._choices(bucket, moved).hint("shuffle_hash")
-            labels = apply_merges(present, merges, ["trial"], giants=giants)
-            previous, moved = moved, materialize(labels.where("cluster_id != id"))
-            release(previous)
-        runs = Labelings.of(moved, "trial", self._trials).covering(self._schedule).materialized()
-        release(moved)
-        return replace(runs, hubs=self._by_target.hubs)
+            if len(changes) > _MAX_CHANGE_TABLES:
+                merged = targets.holding(self._latest(changes)).stored().rows
+                release(*changes)
+                changes = [merged]
+            moves = targets.in_all_lanes(self._moves(bucket, changes))
+            changes.append(targets.receiving(moves).stored().rows)
+
+        moved = targets.without_copies(self._labels(changes))
+        moved = moved.select("dst", F.array(*self._label_names)).toDF("id", "labels")
+        by = StructField("trial", IntegerType())
+        runs = Labelings(moved, by, tuple(self._trials), targets.hubs)
+        runs = runs.covering(self._schedule).materialized()
+        release(*changes)
+        return runs
 
     def finish(self) -> Labelings:
         """`run`, then `release`."""
@@ -98,56 +118,96 @@ class Sweeps:
         self.release()
         return runs
 
-    def net_cuts(self, runs: Labelings, counted: Column) -> list[int]:
-        """Per trial, the sum of the ``counted`` votes whose ends have different labels."""
-        votes = self._by_target.holding(self._by_target.rows.where(counted & (F.col("net") != 0)))
-        sent = votes.join(runs.table.toDF("dst", "theirs")).select("src", "net", "theirs")
-        at_voter = self._by_voter.holding(self._by_voter.beside(sent))
-        both = at_voter.join(runs.table.toDF("src", "own"))
-        cuts = [F.when(F.get("own", t) != F.get("theirs", t), F.col("net")) for t in self._trials]
-        return list(both.agg(*map(total, cuts)).first())
+    def cuts(self, runs: Labelings, counted: Column) -> tuple[list[int], list[int]]:
+        """Per trial, the sum and the number of the ``counted`` votes between different labels."""
+        voters, names = self._by_voter, self._label_names
+        labels = [F.get("labels", trial) for trial in self._trials]
+        flat = runs.table.select("id", *labels)
+        votes = self._by_target.holding(self._by_target.rows.where(counted))
+        sent = votes.join(flat.toDF("dst", *names)).select("src", "net", "n_votes", *names)
+        # A voter's own labels travel in the same columns, as the one row that holds no vote.
+        rows = [voters.in_lanes(sent), voters.in_all_lanes(flat.toDF("src", *names))]
+        voter, is_own = Window.partitionBy("src", PART), F.col("net").isNull()
+        own = {f"own_{name}": F.max(F.when(is_own, F.col(name))).over(voter) for name in names}
+        both = voters.gathered(union_all(rows)).withColumns(own)
+        is_cut = [F.col(ours) != F.col(theirs) for ours, theirs in zip(own, names)]
+        sums = [
+            F.array(*[total(F.when(its, F.col(amount))) for its in is_cut])
+            for amount in ("net", "n_votes")
+        ]
+        return tuple(both.agg(*sums).first())
 
     def release(self) -> None:
         """Free the stored votes."""
         release(self._schedule, self._by_step, self._by_voter.rows, self._by_target.rows)
 
-    def _choices(self, bucket: int, moved: DataFrame | None) -> DataFrame:
+    def _moves(self, bucket: int, changes: Sequence[DataFrame]) -> DataFrame:
+        """``(trial, dst, label, due, step)`` for each vertex, ``dst``, that a step relabels.
+
+        ``due`` is the bucket of the new label, and so the only step that can change it again.
+        """
+        choices = self._choices(bucket, changes).toDF("trial", "voter", "id")
+        due = self._of_trial(self._buckets)
+        choices = self._with_traits(choices, self._by_target.hubs).select(
+            "trial", "voter", F.col("id").alias("label"), due.cast("bigint").alias("due")
+        )
+
+        turns = F.posexplode(F.array(*self._turns)).alias("trial", "bucket")
+        starters = self._schedule.select(turns, "id").where(F.col("bucket") == bucket)
+        present, giants = starters.selectExpr("trial", "id AS voter", "NULL::bigint AS dst"), {}
+        if changes:
+            followers = union_all(changes).where(F.col("due") == bucket)
+            followers = self._by_target.without_copies(followers).select("trial", "label", "dst")
+            present, giants = present.union(followers), hot_keys(followers, "label")
+        choices = choices.hint("shuffle_hash")
+        moves = spread_join(present, choices, "voter", hot=giants, by=["trial"])
+        return moves.where(F.col("label").isNotNull()).selectExpr(
+            "trial", "coalesce(dst, voter) AS dst", "label", "due", f"{bucket} AS step"
+        )
+
+    def _choices(self, bucket: int, changes: Sequence[DataFrame]) -> DataFrame:
         """``(trial, src_cluster, dst_cluster)`` of the voters that join another cluster."""
-        voters = self._by_voter
-        is_hub = lane_count(F.col("src"), voters.hubs) > 1
+        voters, targets = self._by_voter, self._by_target
+        unlabelled = F.lit(None).cast("bigint")
         if self._by_step is None:
-            due = self._due(voters.rows, bucket, voters.keys[1:])
-            ballots = [due.withColumn("label", F.lit(None).cast("bigint"))]
-            gathered = [ballots[0].where(~is_hub)]
-            if moved is not None:
-                ballots.append(self._news(bucket, moved))
-                gathered.append(voters.beside(ballots[1].where(~is_hub)))
+            ballots = [self._due(voters.rows, bucket, [PART]).withColumn("label", unlabelled)]
+            sent = [self._news(bucket, changes)] if changes else []
         else:
-            due = self._by_step.where(F.col("bucket") == bucket)
-            if moved is None:
-                ballots = [due.withColumn("label", F.lit(None).cast("bigint"))]
-            else:
-                labels, hubs = moved.toDF("trial", "dst", "label"), self._by_target.hubs
-                ballots = [spread_join(due, labels, "dst", hot=hubs, by=["trial"])]
-            gathered = [voters.beside(ballots[0].where(~is_hub))]
-
-        # A voter's rows lie in one part. Only those of a hub have to be combined across parts.
-        choices = _count_ballots(gathered, voters.keys[1:])
-        if voters.hubs:
-            return choices.union(_count_ballots([rows.where(is_hub) for rows in ballots]))
-        return choices
-
-    def _news(self, bucket: int, moved: DataFrame) -> DataFrame:
+            due = self._by_step.where(F.col("bucket") == bucket).drop("bucket")
+            ballots, sent = [], [due.withColumn("label", unlabelled)]
+            if changes:
+                labels = targets.without_copies(self._latest(changes)).drop("due", "step")
+                sent = [spread_join(due, labels, "dst", hot=targets.hubs, by=["trial"])]
+        ballots += [voters.gathered(voters.in_lanes(rows, "dst")) for rows in sent]
+        return _count_ballots(ballots, voters.hubs)
+
+    def _news(self, bucket: int, changes: Sequence[DataFrame]) -> DataFrame:
         """``(src, dst, trial, label)`` for the votes of a step whose target has moved."""
-        targets = self._by_target
-        of_trial = {f"label_{trial}": F.col("trial") == trial for trial in self._trials}
-        columns = [F.min(F.when(its, F.col("label"))).alias(name) for name, its in of_trial.items()]
-        labels = targets.visiting(moved.toDF("trial", "dst", "label"))
-        labelled = targets.meet(labels.groupBy(*targets.keys).agg(*columns), "inner")
-        label = F.coalesce(*[F.when(its, F.col(name)) for name, its in of_trial.items()])
-        news = self._due(labelled, bucket, list(of_trial)).withColumn("label", label)
+        names = self._label_names
+        labelled = self._by_target.meet(self._labels(changes), "inner")
+        label = self._of_trial([F.col(name) for name in names])
+        news = self._due(labelled, bucket, names).withColumn("label", label)
         return news.where(F.col("label").isNotNull()).select(*ENDS, "trial", "label")
 
+    def _labels(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """One row per vertex that has moved and lane, with its latest label in each trial."""
+        labels = [
+            F.max_by("label", F.when(F.col("trial") == trial, F.col("step"))).alias(name)
+            for trial, name in enumerate(self._label_names)
+        ]
+        return self._by_target.combined(changes, [], *labels)
+
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """The changes that no later one replaces."""
+        latest = [F.max_by(name, "step").alias(name) for name in ("label", "due", "step")]
+        return self._by_target.combined(changes, ["trial"], *latest)
+
+    def _of_trial(self, values: Sequence[Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("trial") == t, values[t]) for t in self._trials])
+
+    def _with_traits(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        return rows if self._traits is None else spread_join(rows, self._traits, "id", hot=hot)
+
     def _due(self, votes: DataFrame, bucket: int, keep: Sequence[str]) -> DataFrame:
         voting = votes.where(reduce(or_, [turn == bucket for turn in self._turns]))
         return self._per_trial(voting, keep).where(F.col("bucket") == bucket).drop("bucket")
@@ -173,17 +233,27 @@ def _packed_turns(n_trials: int, n_buckets: int) -> tuple[list[Column], list[Col
     return [sum(parts).alias(name) for name, parts in fields.items()], turns
 
 
-def _count_ballots(ballots: Sequence[DataFrame], lane: Sequence[str] = ()) -> DataFrame:
+def _count_ballots(ballots: Sequence[DataFrame], hubs: HotKeys) -> DataFrame:
     """The best other cluster of each voter. A vote and its target's ``label`` may be two rows."""
-    names = {"src": "src_cluster"} | {name: "lane" for name in lane}
-    by = ["trial", "lane"] if lane else ["trial"]
+
+    def best(gains: DataFrame, by: Sequence[str]) -> DataFrame:
+        moves = best_merges(gains, by).where("src_cluster != dst_cluster")
+        return moves.select("trial", "src_cluster", "dst_cluster")
+
     # Renamed before the union, which only then sees that its inputs are partitioned alike.
+    names = {"src": "src_cluster", PART: "part"}
     gains = (
         union_all(rows.withColumnsRenamed(names) for rows in ballots)
-        .groupBy("src_cluster", *by, "dst")
+        .groupBy("src_cluster", "trial", "part", "dst")
         .agg(F.sum("net").alias("net"), F.coalesce(F.max("label"), "dst").alias("dst_cluster"))
-        .groupBy("src_cluster", *by, "dst_cluster")
+        .groupBy("src_cluster", "trial", "part", "dst_cluster")
         .agg(F.sum("net").alias("gain"))
     )
-    moves = best_merges(gains, by).where("src_cluster != dst_cluster")
-    return moves.select("trial", "src_cluster", "dst_cluster")
+    if not hubs:
+        return best(gains, ["trial", "part"])
+
+    # A voter's rows lie in one part. Only those of a hub have to be combined across parts.
+    is_hub = lane_count(F.col("src_cluster"), hubs) > 1
+    of_hubs = gains.where(is_hub).groupBy("src_cluster", "trial", "dst_cluster")
+    combined = best(of_hubs.agg(F.sum("gain").alias("gain")), ["trial"])
+    return best(gains.where(~is_hub), ["trial", "part"]).union(combined)
