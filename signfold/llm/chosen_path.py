@@ -7,6 +7,10 @@ buckets are searched by brute force, and runs are repeated until the target reca
 
 A bucket is named by a hash of the path to it, which also seeds its choices. So each set works out
 its own buckets, and all runs share the same few shuffles of 16-byte rows.
+
+Splitting a bucket of near copies would only multiply it. So a bucket leaves the search as soon as
+all but a few strays are much like its most typical set. Those alike are handed on as a *crowd*, and
+the strays are compared with every member by brute force, so no pair of the bucket is lost.
 """
 
 import itertools
@@ -22,7 +26,7 @@ from signfold.functions.ranks import DEFAULT_SEED, hashed_draw
 from signfold.llm.shingles import N_SKETCH_WORDS, N_TOKENS
 from signfold.plans.combine import union_all
 from signfold.plans.scratch import materialize, materialize_observed, release
-from signfold.plans.skew import spread_join
+from signfold.plans.skew import hot_keys, spread_join
 
 _EVERY_OTHER_BIT = 0x5555555555555555
 # The part of the allowed misses that the comparison of sketches may cause.
@@ -74,13 +78,19 @@ class SearchPlan:
         chances = _binomial(self.threshold)
         return next(n for n in itertools.count(1) if chances @ (1 - survival) ** n <= allowed)
 
+    @cached_property
+    def crowd_mismatches(self) -> float:
+        """How far sketches may differ for sets that some run would keep together to the end."""
+        similarity = self.threshold * self.n_runs ** (-1 / self.max_depth)
+        return N_TOKENS * 0.75 * (1 - similarity)
+
 
 def find_candidates(sets: DataFrame, plan: SearchPlan) -> tuple[DataFrame, DataFrame]:
     """Search a stored table of distinct ``(set_key, tokens, sketch)``.
 
     Returns:
-        Two stored tables: the pairs ``(src, dst)`` from small buckets whose sketches are close, and
-        the members ``(path, size, set_key)`` of the buckets that never became small.
+        Two stored tables: the pairs ``(src, dst)`` from brute force whose sketches are close, and
+        the members ``(path, size, set_key)`` of crowds and of buckets that never became small.
     """
     runs = F.explode(F.sequence(F.lit(1), F.lit(plan.n_runs))).alias("run")
     large = sets.select("set_key", "tokens", runs)
@@ -88,33 +98,74 @@ def find_candidates(sets: DataFrame, plan: SearchPlan) -> tuple[DataFrame, DataF
     is_large = F.col("size") > plan.small_bucket
 
     # Level by level, so that a set follows a path only for as long as its bucket is large.
-    levels, tokens = [], None
+    levels, verdicts, unparted, details = [], [], [], None
     for depth in range(1, plan.max_depth + 1):
-        members, figures = materialize_observed(_split(large, plan), n_large=F.count_if(is_large))
+        children = materialize(_split(large, plan))
+        members, figures = materialize_observed(_shared(children), n_large=F.count_if(is_large))
+        release(children)
         levels.append(members)
         crowded = members.where(is_large)
         if depth == plan.max_depth or not figures["n_large"]:
+            unparted.append(crowded)
             break
-        if tokens is None:
+        if details is None:
             # The first split leaves most sets alone, and their tokens are not needed again.
-            needed = crowded.select("set_key").distinct()
-            tokens = materialize(sets.select("set_key", "tokens").join(needed, "set_key", "semi"))
-        large = crowded.select("set_key", "path").join(tokens, "set_key")
-
-    pairs = materialize(_brute_force(union_all(levels).where(~is_large), sets, plan))
-    crowds = materialize(crowded.select("path", "size", "set_key"))
-    release(tokens, *levels)
+            company = crowded.groupBy("set_key").agg(F.sum("size").alias("company"))
+            needed = sets.select("set_key", "tokens", "sketch").join(company, "set_key")
+            details = materialize(needed)
+        verdicts.append(materialize(_find_crowds(crowded, details, plan)))
+        mixed = verdicts[-1].where(~F.col("is_crowd")).select("set_key", "path")
+        large = mixed.join(details.select("set_key", "tokens"), "set_key")
+
+    close = _brute_force(union_all(levels).where(~is_large), sets, plan)
+    if verdicts:
+        settled = union_all(verdicts).where("is_crowd")
+        close = close.union(_pairs_of_strays(settled, details, plan))
+        unparted.append(settled.where(~F.col("is_stray")))
+    pairs = materialize(close.distinct())
+    crowds = materialize(union_all(unparted).select("path", "size", "set_key"))
+    release(details, *levels, *verdicts)
     return pairs, crowds
 
 
+def _find_crowds(members: DataFrame, details: DataFrame, plan: SearchPlan) -> DataFrame:
+    """Mark the members of large buckets: whether each ``is_stray``, and its bucket ``is_crowd``."""
+    hot = hot_keys(members, "path")
+    sketched = members.join(details.select("set_key", "company", "sketch"), "set_key")
+    # The set that had the most company in the first split has the fewest shingles of its own.
+    typical = F.max_by("sketch", F.struct("company", "set_key")).alias("centre")
+    is_stray = _mismatches(F.col("sketch"), F.col("centre")) > plan.crowd_mismatches
+    marked = spread_join(sketched, sketched.groupBy("path").agg(typical), "path", hot=hot).select(
+        *members.columns, is_stray.alias("is_stray")
+    )
+    n_strays, n_alike = F.count_if("is_stray"), F.count_if(~F.col("is_stray"))
+    is_crowd = (n_strays <= plan.small_bucket) & (n_alike > plan.small_bucket)
+    buckets = marked.groupBy("path").agg(is_crowd.alias("is_crowd"))
+    return spread_join(marked, buckets, "path", hot=hot)
+
+
+def _pairs_of_strays(members: DataFrame, details: DataFrame, plan: SearchPlan) -> DataFrame:
+    """``(src, dst)`` for each stray and the members of its bucket whose sketches are close."""
+    sketched = members.join(details.select("set_key", "sketch"), "set_key")
+    strays = sketched.where("is_stray").selectExpr("path", "set_key AS stray", "sketch AS other")
+    met = spread_join(sketched, strays, "path", "inner", hot_keys(members, "path"))
+    is_close = _mismatches(F.col("sketch"), F.col("other")) <= plan.max_mismatches
+    close = met.where((F.col("set_key") != F.col("stray")) & is_close)
+    return close.selectExpr("least(set_key, stray) AS src", "greatest(set_key, stray) AS dst")
+
+
 def _split(members: DataFrame, plan: SearchPlan) -> DataFrame:
-    """``(path, set_key, size)`` of the shared buckets that these members go on to."""
+    """``(path, set_key)`` of the buckets that these members go on to."""
     path, branch = F.col("path"), F.col("branch")
     n_children = F.floor(1 / plan.threshold + hashed_draw(plan.seed, "path")).cast("int")
     token = F.get("tokens", F.pmod(F.hash(path, branch), F.lit(N_TOKENS)))
-    children = members.withColumn("branch", F.explode(F.sequence(F.lit(1), n_children))).select(
+    return members.withColumn("branch", F.explode(F.sequence(F.lit(1), n_children))).select(
         F.xxhash64(path, branch, token).alias("path"), "set_key"
     )
+
+
+def _shared(children: DataFrame) -> DataFrame:
+    """``(path, set_key, size)`` of the buckets that hold more than one set."""
     shared = children.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     return spread_join(children, shared, "path", "inner")
 
@@ -127,7 +178,7 @@ def _brute_force(small: DataFrame, sets: DataFrame, plan: SearchPlan) -> DataFra
     )
     is_close = _mismatches(F.col("src_sketch"), F.col("dst_sketch")) <= plan.max_mismatches
     close = left.join(right, "path").where((F.col("src") < F.col("dst")) & is_close)
-    return close.select("src", "dst").distinct()
+    return close.select("src", "dst")
 
 
 def _mismatches(one: Column, other: Column) -> Column:

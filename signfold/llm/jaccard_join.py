@@ -223,8 +223,7 @@ def _seats(blocks: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     ends = ("src_block", "dst_block")
     is_open = F.coalesce(F.col("src_core") != F.col("dst_core"), F.lit(True))
 
-    # A set has a bounded number of candidates from small buckets, so none is a hub.
-    meetings = join_ends(pairs, block_of, hubs={}).where(is_open).select(*ends)
+    meetings = join_ends(pairs, block_of).where(is_open).select(*ends)
 
     # A block first meets each core of its crowd as a whole, so blocks of one core are never paired.
     present = materialize(crowds.join(blocks, "set_key").select("path", "core", "block").distinct())
@@ -281,10 +280,9 @@ def _choose_homes(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     settled = spread_join(crowds, hosts, "path").groupBy("set_key").agg(strongest)
 
     by_key = F.struct(F.lit(0).cast("bigint").alias("size"), F.greatest(*ENDS).alias("path"))
-    offers = (
-        both_directions(pairs)
-        .join(settled.toDF("dst", "pull"), "dst", "left")
-        .select(F.col("src").alias("set_key"), F.coalesce("pull", by_key).alias("pull"))
+    pulls = settled.toDF("dst", "pull")
+    offers = spread_join(both_directions(pairs), pulls, "dst").select(
+        F.col("src").alias("set_key"), F.coalesce("pull", by_key).alias("pull")
     )
     return settled.union(offers).groupBy("set_key").agg(F.max("pull")["path"].alias("home"))
 

@@ -1,7 +1,9 @@
 """The search splits only the buckets that are still large."""
 
+import numpy as np
+
 from signfold.llm.chosen_path import SearchPlan, find_candidates
-from signfold.llm.shingles import N_SKETCH_WORDS, N_TOKENS
+from signfold.llm.shingles import N_SKETCH_WORDS, N_TOKENS, short_sketches
 from signfold.plans.scratch import materialize
 from tests.support import frame, recorded_writes, rows
 
@@ -18,3 +20,27 @@ def test_a_crowd_goes_down_one_level_at_a_time(spark):
     assert rows(crowds.select("set_key", "size").distinct()) == [(key, 5) for key in range(5)]
     # The runs and one level, once to count the buckets and once to list their members.
     assert max(plan.count(") Generate") for *_, plan in writes) <= 4
+
+
+def stored_sets(spark, tokens):
+    listed = zip(range(len(tokens)), tokens.tolist(), short_sketches(tokens).tolist())
+    schema = "set_key bigint, tokens array<int>, sketch array<bigint>"
+    return materialize(frame(spark, listed, schema))
+
+
+def test_near_copies_leave_the_search_after_one_split(spark):
+    tokens = np.eye(40, N_TOKENS, dtype=np.int32)
+    with recorded_writes() as writes:
+        _, crowds = find_candidates(stored_sets(spark, tokens), SearchPlan())
+
+    assert rows(crowds.select("set_key").distinct()) == [(key,) for key in range(40)]
+    assert sum(n_rows > 0 for _, n_rows, plan in writes if "branch#" in plan) == 1
+
+
+def test_a_stray_still_meets_the_member_of_a_crowd_that_it_is_close_to(spark, tiny_tasks):
+    tokens = np.eye(42, N_TOKENS, dtype=np.int32)
+    tokens[40, -36:] = tokens[41, -54:] = 2
+    pairs, crowds = find_candidates(stored_sets(spark, tokens), SearchPlan())
+
+    assert rows(pairs) == [(40, 41)]
+    assert rows(crowds.select("set_key").distinct()) == [(key,) for key in range(41)]
