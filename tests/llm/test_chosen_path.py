@@ -44,3 +44,18 @@ def test_a_stray_still_meets_the_member_of_a_crowd_that_it_is_close_to(spark, ti
 
     assert rows(pairs) == [(40, 41)]
     assert rows(crowds.select("set_key").distinct()) == [(key,) for key in range(41)]
+
+
+def test_members_get_the_size_and_the_verdict_of_their_bucket_in_one_pass(spark):
+    # Equal tokens keep these sets together to the end, and unlike sketches make them no crowd.
+    sketches = short_sketches(np.random.default_rng(0).integers(4, size=(12, N_TOKENS)))
+    listed = [(key, [0] * N_TOKENS, sketch) for key, sketch in enumerate(sketches.tolist())]
+    schema = "set_key bigint, tokens array<int>, sketch array<bigint>"
+    sets = materialize(frame(spark, listed, schema))
+    with recorded_writes() as writes:
+        _, crowds = find_candidates(sets, SearchPlan(small_bucket=4, max_depth=4))
+
+    assert rows(crowds.select("set_key", "size").distinct()) == [(key, 12) for key in range(12)]
+    splits = [place for place, (*_, plan) in enumerate(writes) if "branch#" in plan]
+    # Below the first level, a single table of members lies between one split and the next.
+    assert np.diff(splits[1:]).tolist() == [2, 2]
