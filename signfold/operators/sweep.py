@@ -146,27 +146,73 @@ class Sweeps:
 
         ``due`` is the bucket of the new label, and so the only step that can change it again.
         """
-        choices = self._choices(bucket, changes).toDF("trial", "voter", "id")
-        due = self._of_trial(self._buckets)
-        choices = self._with_traits(choices, self._by_target.hubs).select(
-            "trial", "voter", F.col("id").alias("label"), due.cast("bigint").alias("due")
+        voters, gains = self._by_voter, self._gains(bucket, changes)
+        followers, giants = None, {}
+        if changes:
+            due = self._by_target.without_copies(union_all(changes).where(F.col("due") == bucket))
+            followers = due.selectExpr("trial", "label AS voter", "dst")
+            giants = hot_keys(followers, "voter")
+        heavy = {**voters.hubs, **giants}
+        is_heavy = lane_count(F.col("voter"), heavy) > 1
+
+        # A choice stays in the part where it is made, and the voter's followers come to it.
+        moves = self._choices(gains.where(~is_heavy), ["trial", "part"])
+        moves = moves.withColumn("dst", F.col("voter"))
+        if changes:
+            moves = self._with_followers(moves, followers.where(~is_heavy))
+        moves = moves.select("trial", "dst", "label", "due")
+        if heavy:
+            spread = self._spread_moves(bucket, gains, followers, giants, is_heavy)
+            moves = moves.union(spread)
+        return moves.withColumn("step", F.lit(bucket))
+
+    def _with_followers(self, choices: DataFrame, followers: DataFrame) -> DataFrame:
+        """The choices, and a copy of each for every follower, ``dst``, of its voter."""
+        voters = self._by_voter
+        # One sender per part, however many tables of changes there are, keeps the packs full.
+        sent = followers.withColumnRenamed("voter", "src").coalesce(voters.n_parts)
+        arrived = voters.gathered(voters.in_lanes(sent, "dst"))
+        arrived = arrived.selectExpr("trial", f"{PART} AS part", "src AS voter", "dst")
+        party = Window.partitionBy("voter", "trial", "part")
+        return (
+            choices.unionByName(arrived, allowMissingColumns=True)
+            .withColumns({name: F.max(name).over(party) for name in ("label", "due")})
+            .where(F.col("label").isNotNull())
         )
 
+    def _spread_moves(
+        self,
+        bucket: int,
+        gains: DataFrame,
+        followers: DataFrame | None,
+        giants: HotKeys,
+        is_heavy: Column,
+    ) -> DataFrame:
+        """The moves of the voters whose votes or followers are too many for one part."""
+        gains = gains.where(is_heavy)
+        if self._by_voter.hubs:
+            gains = gains.groupBy("voter", "trial", "dst_cluster").agg(F.sum("gain").alias("gain"))
+        choices = self._choices(gains, ["trial"]).hint("shuffle_hash")
+
         turns = F.posexplode(F.array(*self._turns)).alias("trial", "bucket")
         starters = self._schedule.select(turns, "id").where(F.col("bucket") == bucket)
-        present, giants = starters.selectExpr("trial", "id AS voter", "NULL::bigint AS dst"), {}
-        if changes:
-            followers = union_all(changes).where(F.col("due") == bucket)
-            followers = self._by_target.without_copies(followers).select("trial", "label", "dst")
-            present, giants = present.union(followers), hot_keys(followers, "label")
-        choices = choices.hint("shuffle_hash")
-        moves = spread_join(present, choices, "voter", hot=giants, by=["trial"])
-        return moves.where(F.col("label").isNotNull()).selectExpr(
-            "trial", "coalesce(dst, voter) AS dst", "label", "due", f"{bucket} AS step"
+        present = starters.selectExpr("trial", "id AS voter", "id AS dst")
+        if followers is not None:
+            present = present.union(followers)
+        moves = spread_join(present.where(is_heavy), choices, "voter", hot=giants, by=["trial"])
+        return moves.where(F.col("label").isNotNull()).select("trial", "dst", "label", "due")
+
+    def _choices(self, gains: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``(*by, voter, label, due)`` of the voters that join another cluster."""
+        best = best_merges(gains.withColumnRenamed("voter", "src_cluster"), by)
+        choices = best.selectExpr(*by, "src_cluster AS voter", "dst_cluster AS id")
+        due = self._of_trial(self._buckets)
+        return self._with_traits(choices.where("voter != id"), self._by_target.hubs).select(
+            *by, "voter", F.col("id").alias("label"), due.cast("bigint").alias("due")
         )
 
-    def _choices(self, bucket: int, changes: Sequence[DataFrame]) -> DataFrame:
-        """``(trial, src_cluster, dst_cluster)`` of the voters that join another cluster."""
+    def _gains(self, bucket: int, changes: Sequence[DataFrame]) -> DataFrame:
+        """``(voter, trial, part, dst_cluster, gain)``. Only a hub has rows in several parts."""
         voters, targets = self._by_voter, self._by_target
         unlabelled = F.lit(None).cast("bigint")
         if self._by_step is None:
@@ -179,7 +225,7 @@ class Sweeps:
                 labels = targets.without_copies(self._latest(changes)).drop("due", "step")
                 sent = [spread_join(due, labels, "dst", hot=targets.hubs, by=["trial"])]
         ballots += [voters.gathered(voters.in_lanes(rows, "dst")) for rows in sent]
-        return _count_ballots(ballots, voters.hubs)
+        return _count_ballots(ballots)
 
     def _news(self, bucket: int, changes: Sequence[DataFrame]) -> DataFrame:
         """``(src, dst, trial, label)`` for the votes of a step whose target has moved."""
@@ -233,27 +279,14 @@ def _packed_turns(n_trials: int, n_buckets: int) -> tuple[list[Column], list[Col
     return [sum(parts).alias(name) for name, parts in fields.items()], turns
 
 
-def _count_ballots(ballots: Sequence[DataFrame], hubs: HotKeys) -> DataFrame:
-    """The best other cluster of each voter. A vote and its target's ``label`` may be two rows."""
-
-    def best(gains: DataFrame, by: Sequence[str]) -> DataFrame:
-        moves = best_merges(gains, by).where("src_cluster != dst_cluster")
-        return moves.select("trial", "src_cluster", "dst_cluster")
-
+def _count_ballots(ballots: Sequence[DataFrame]) -> DataFrame:
+    """Sum the votes per part and cluster. A vote and its target's ``label`` may be two rows."""
     # Renamed before the union, which only then sees that its inputs are partitioned alike.
-    names = {"src": "src_cluster", PART: "part"}
-    gains = (
+    names = {"src": "voter", PART: "part"}
+    return (
         union_all(rows.withColumnsRenamed(names) for rows in ballots)
-        .groupBy("src_cluster", "trial", "part", "dst")
+        .groupBy("voter", "trial", "part", "dst")
         .agg(F.sum("net").alias("net"), F.coalesce(F.max("label"), "dst").alias("dst_cluster"))
-        .groupBy("src_cluster", "trial", "part", "dst_cluster")
+        .groupBy("voter", "trial", "part", "dst_cluster")
         .agg(F.sum("net").alias("gain"))
     )
-    if not hubs:
-        return best(gains, ["trial", "part"])
-
-    # A voter's rows lie in one part. Only those of a hub have to be combined across parts.
-    is_hub = lane_count(F.col("src_cluster"), hubs) > 1
-    of_hubs = gains.where(is_hub).groupBy("src_cluster", "trial", "dst_cluster")
-    combined = best(of_hubs.agg(F.sum("gain").alias("gain")), ["trial"])
-    return best(gains.where(~is_hub), ["trial", "part"]).union(combined)

@@ -4,6 +4,8 @@ from signfold.plans.packed import PART
 from tests.support import shuffled_columns
 
 RINGS = [(v, (v * k + 1) % 50) for v in range(50) for k in (3, 7, 11)]
+# Paths of three vertices: some vertices follow others, and none is a hub.
+TRIPLES = [(v, v + 1) for v in range(90) if v % 3 < 2]
 
 
 def row_shuffles(writes, *plans):

@@ -1,7 +1,11 @@
 """More steps do not mean more rows."""
 
+from collections import Counter
+
 from signfold.operators.bucket import bucket_width_sweep
+from tests import brute_force
 from tests.support import edge_frame, recorded_writes, rows
+from tests.volume.shuffles import TRIPLES, row_shuffles
 
 
 def test_labels_are_not_rewritten_in_every_step(spark):
@@ -12,3 +16,16 @@ def test_labels_are_not_rewritten_in_every_step(spark):
     assert rows(scores) == [(1, 200, 2, 0), (10, 200, 2, 0)]
     # Vertices and their final labels, and per width the votes, the moves and one merge of those.
     assert sum(n_rows for _, n_rows, _ in writes) <= 2 * 400 + 2 * 3 * 200
+
+
+def test_choices_stay_in_place_and_followers_come_in_packs(spark, several_parts):
+    with recorded_writes() as writes:
+        scores = bucket_width_sweep(edge_frame(spark, TRIPLES), [1, 1 / 2])
+
+    assert not any("trial" in columns for columns in row_shuffles(writes))
+    expected = []
+    for n_buckets in (1, 2):
+        labels = brute_force.best_sweep(TRIPLES, trials=1, width=1 / n_buckets)
+        sizes, cost = Counter(labels.values()), sum(labels[a] != labels[b] for a, b in TRIPLES)
+        expected.append((n_buckets, len(sizes), max(sizes.values()), cost))
+    assert rows(scores) == expected
