@@ -104,11 +104,14 @@ class Sweeps:
             moves = targets.in_all_lanes(self._moves(bucket, changes))
             changes.append(targets.receiving(moves).stored().rows)
 
-        moved = targets.without_copies(self._labels(changes))
-        moved = moved.select("dst", F.array(*self._label_names)).toDF("id", "labels")
+        # The labels already lie beside the votes by target, so only bare ids are sent to join them.
+        everyone = targets.holding(targets.visiting(self._schedule.selectExpr("id AS dst")))
+        own = {name: F.coalesce(name, "dst") for name in self._label_names}
+        labels = everyone.meet(self._labels(changes)).withColumns(own)
+        table = targets.without_copies(labels).select("dst", F.array(*self._label_names))
         by = StructField("trial", IntegerType())
-        runs = Labelings(moved, by, tuple(self._trials), targets.hubs)
-        runs = runs.covering(self._schedule).materialized()
+        runs = Labelings(table.toDF("id", "labels"), by, tuple(self._trials), targets.hubs)
+        runs = runs.materialized()
         release(*changes)
         return runs
 

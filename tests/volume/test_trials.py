@@ -1,7 +1,9 @@
 """A label is stored when it changes, and not again."""
 
 from signfold.operators.bucket import bucket_trials
-from tests.support import edge_frame, recorded_writes, rows
+from tests import brute_force
+from tests.support import edge_frame, id_frame, recorded_writes, rows
+from tests.volume.shuffles import TRIPLES, row_shuffles
 
 
 def test_a_vertex_that_moves_once_is_written_once_per_trial(spark):
@@ -12,3 +14,12 @@ def test_a_vertex_that_moves_once_is_written_once_per_trial(spark):
     assert rows(labels) == [(trial, v, v | 1) for trial in range(5) for v in range(200)]
     # Vertices and their final labels, the votes by either end, and the moves of five trials.
     assert sum(n_rows for _, n_rows, _ in writes) == 2 * 200 + 2 * 100 + 5 * 100
+
+
+def test_final_labels_are_completed_where_they_lie(spark, several_parts):
+    with recorded_writes() as writes:
+        labels = bucket_trials(edge_frame(spark, TRIPLES), 2, 1, vertices=id_frame(spark, [500]))
+
+    assert row_shuffles(writes[-1:]) == [{"dst"}]
+    expected = sorted({**brute_force.best_sweep(TRIPLES, width=1), 500: 500}.items())
+    assert rows(labels) == [(trial, *row) for trial in range(2) for row in expected]
