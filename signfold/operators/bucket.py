@@ -226,7 +226,7 @@ def _cheapest(sweeps: Sweeps, edges: DataFrame, directed: bool = True) -> BestTr
     src, dst = F.col("src"), F.col("dst")
     runs = sweeps.run()
     # An undirected edge votes at both ends, and must count once.
-    cuts, _ = sweeps.cuts(runs, (src != dst if directed else src < dst) & (F.col("net") != 0))
+    cuts, _ = sweeps.cuts((src != dst if directed else src < dst) & (F.col("net") != 0))
     sweeps.release()
     trial = cuts.index(min(cuts))
     cost = cuts[trial] + edge_votes(edges).where("net < 0").count()
@@ -237,7 +237,7 @@ def _cheapest(sweeps: Sweeps, edges: DataFrame, directed: bool = True) -> BestTr
 def _scores(sweeps: Sweeps, edges: DataFrame) -> DataFrame:
     """The `Labelings.shapes` and both costs of every trial, from the votes that are laid out."""
     runs = sweeps.run()
-    net_cuts, n_cut = sweeps.cuts(runs, F.col("src") != F.col("dst"))
+    net_cuts, n_cut = sweeps.cuts(F.col("src") != F.col("dst"))
     sweeps.release()
     n_positive, n_negative = usable_edges(edges).agg(*sign_counts()).first()
     n_edges = n_positive + n_negative

@@ -63,7 +63,7 @@ class Sweeps:
         traits: DataFrame | None = None,
     ):
         self._trials, self._n_buckets = range(len(buckets)), n_buckets
-        self._buckets, self._traits = buckets, traits
+        self._buckets, self._traits, self._final = buckets, traits, None
         self._label_names = [f"label_{trial}" for trial in self._trials]
         voters = Resident.of(votes, "src", hot_keys(votes, "src") if hubs else {})
         targets, n_parts = replace(voters, on="dst", hubs=hubs), voters.n_parts
@@ -108,12 +108,11 @@ class Sweeps:
         everyone = targets.holding(targets.visiting(self._schedule.selectExpr("id AS dst")))
         own = {name: F.coalesce(name, "dst") for name in self._label_names}
         labels = everyone.meet(self._labels(changes)).withColumns(own)
-        table = targets.without_copies(labels).select("dst", F.array(*self._label_names))
-        by = StructField("trial", IntegerType())
-        runs = Labelings(table.toDF("id", "labels"), by, tuple(self._trials), targets.hubs)
-        runs = runs.materialized()
+        self._final = targets.holding(labels).stored().rows
         release(*changes)
-        return runs
+        table = targets.without_copies(self._final).select("dst", F.array(*self._label_names))
+        by = StructField("trial", IntegerType())
+        return Labelings(table.toDF("id", "labels"), by, tuple(self._trials), targets.hubs)
 
     def finish(self) -> Labelings:
         """`run`, then `release`."""
@@ -121,13 +120,12 @@ class Sweeps:
         self.release()
         return runs
 
-    def cuts(self, runs: Labelings, counted: Column) -> tuple[list[int], list[int]]:
-        """Per trial, the sum and the number of the ``counted`` votes between different labels."""
-        voters, names = self._by_voter, self._label_names
-        labels = [F.get("labels", trial) for trial in self._trials]
-        flat = runs.table.select("id", *labels)
-        votes = self._by_target.holding(self._by_target.rows.where(counted))
-        sent = votes.join(flat.toDF("dst", *names)).select("src", "net", "n_votes", *names)
+    def cuts(self, counted: Column) -> tuple[list[int], list[int]]:
+        """Per trial, the sum and the number of the ``counted`` votes that `run` has left cut."""
+        voters, targets, names = self._by_voter, self._by_target, self._label_names
+        flat = targets.without_copies(self._final).select("dst", *names)
+        votes = targets.holding(targets.rows.where(counted))
+        sent = votes.meet(self._final).select("src", "net", "n_votes", *names)
         # A voter's own labels travel in the same columns, as the one row that holds no vote.
         rows = [voters.in_lanes(sent), voters.in_all_lanes(flat.toDF("src", *names))]
         voter, is_own = Window.partitionBy("src", PART), F.col("net").isNull()
