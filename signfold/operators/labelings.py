@@ -16,6 +16,8 @@ from signfold.operators.graph import ENDS, find_hubs, join_ends, usable_edges
 from signfold.operators.labels import listed_labels
 from signfold.operators.sizes import cluster_sizes
 from signfold.plans.combine import add_up, union_all
+from signfold.plans.limits import resident_parts
+from signfold.plans.packed import packed_counts
 from signfold.plans.resident import Resident
 from signfold.plans.scratch import materialize, scratch_scope
 from signfold.plans.skew import HotKeys
@@ -129,7 +131,8 @@ class Labelings:
 
         Sizes count the labelled vertices, so use `covering` first unless they are the graph's.
         """
-        return self._per_name(self._edge_counts(edges), self._size_counts()).withColumns(
+        sizes = cluster_sizes(listed_labels(self.stacked()), [self.by.name])
+        return self._per_name(self._edge_counts(edges), self._size_counts(sizes)).withColumns(
             {
                 "agreement": share(F.col("n_agree"), F.col("n_edges")),
                 "complete_cost": complete_disagreements(),
@@ -138,23 +141,23 @@ class Labelings:
 
     def shapes(self) -> DataFrame:
         """``(by, n_clusters, max_size, n_cluster_pairs)`` over the labelled vertices."""
-        return self._per_name(self._size_counts())
+        slots = self.table.select("id", F.posexplode("labels").alias("slot", "cluster_id"))
+        labels = listed_labels(slots).select("cluster_id", "slot")
+        sizes = packed_counts(labels, resident_parts(self.table), "size")
+        name = F.get(_name_array(self.by, self.names), "slot")
+        return self._per_name(self._size_counts(sizes.withColumn(self.by.name, name)))
 
     def cheapest(self, scores: DataFrame, cost: str) -> tuple[Name, int]:
         """The name and cost of the clustering with the lowest ``cost``, the first one on a tie."""
         best = scores.orderBy(cost, self.by.name).first()
         return best[self.by.name], best[cost]
 
-    def _size_counts(self) -> DataFrame:
+    def _size_counts(self, sizes: DataFrame) -> DataFrame:
         size = F.col("size")
-        return (
-            cluster_sizes(listed_labels(self.stacked()), [self.by.name])
-            .groupBy(self.by.name)
-            .agg(
-                F.count("*").alias("n_clusters"),
-                F.max(size).alias("max_size"),
-                F.sum(pair_count(size)).alias("n_cluster_pairs"),
-            )
+        return sizes.groupBy(self.by.name).agg(
+            F.count("*").alias("n_clusters"),
+            F.max(size).alias("max_size"),
+            F.sum(pair_count(size)).alias("n_cluster_pairs"),
         )
 
     def _edge_counts(self, edges: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Trials are scored on the votes that their sweep has laid out."""
 
+from unittest import mock
+
 from signfold.operators.bucket import bucket_trial_scores, bucket_trials
 from signfold.operators.labelings import Labelings
 from tests.support import edge_frame, graph_with_hubs, plan_of, rows, shuffled_columns
+from tests.volume.shuffles import TRIPLES, row_shuffles
 
 
 def test_the_edges_are_not_shuffled_again(spark, several_parts):
@@ -12,3 +15,12 @@ def test_the_edges_are_not_shuffled_again(spark, several_parts):
     assert not any("dst" in columns for columns in shuffled_columns(plan_of(scores)))
     runs = Labelings.of(bucket_trials(edges, 2, 1), "trial", range(2))
     assert rows(scores) == rows(runs.scores(edges).select(*scores.columns))
+
+
+def test_cluster_sizes_are_counted_in_packs(spark):
+    star = [(v, 100) for v in range(101, 400)]
+    with mock.patch("signfold.plans.limits._heavy_tasks", return_value=3):
+        scores = bucket_trial_scores(edge_frame(spark, TRIPLES + star), 2, 1)
+
+    assert not any("cluster_id" in columns for columns in row_shuffles([], plan_of(scores)))
+    assert rows(scores.select("trial", "n_clusters", "max_size")) == [(0, 61, 300), (1, 61, 300)]
