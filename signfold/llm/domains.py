@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signfold.functions.counts import total
 from signfold.llm.columns import row_key
-from signfold.plans.scratch import materialize, release
+from signfold.plans.scratch import materialize_compact, release
 
 N_FEATURES = 1 << 16
 # The words of a text are far from independent. All are read, but together they weigh as at most
@@ -43,7 +43,7 @@ def fit_domain_classifier(labelled: DataFrame, label: str = "domain") -> DomainC
     Rows with a null label or without words are skipped, a repeated row counts each time, and other
     columns are ignored. An empty table gives a classifier without domains.
     """
-    counts = materialize(
+    counts = materialize_compact(
         labelled.select(F.col(label).cast("string"), F.explode(_words()))
         .toDF("domain", "word")
         .where(F.col("domain").isNotNull() & (F.col("word") != ""))
@@ -59,7 +59,9 @@ def fit_domain_classifier(labelled: DataFrame, label: str = "domain") -> DomainC
         return F.log((1 - _SMOOTHING) * own + _SMOOTHING * F.sum("count") / n_all)
 
     columns = [weight(domain).alias(f"w{slot}") for slot, domain in enumerate(n_words)]
-    weights = materialize(counts.groupBy("feature").agg(F.sum("count").alias("n"), *columns))
+    weights = materialize_compact(
+        counts.groupBy("feature").agg(F.sum("count").alias("n"), *columns)
+    )
     release(counts)
     log_priors = tuple(math.log(n / n_all) for n in n_words.values())
     return DomainClassifier(tuple(n_words), log_priors, weights.drop("n"))

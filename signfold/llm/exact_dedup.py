@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signfold.llm.columns import beside_texts
-from signfold.plans.scratch import materialize, release, scratch_path
+from signfold.plans.limits import gather_small
+from signfold.plans.scratch import materialize_compact, release, scratch_path
 from signfold.plans.skew import counted_hot_keys, spread_join
 from signfold.sources.filesystem import Location, literal_path
 from signfold.streaming.feeds import Feed
@@ -89,7 +90,7 @@ class ExactDedupStream(StreamJob):
         new_files = _file_names(files)
         arrivals = spread_join(self._located(self._read(new_files)), hits, "digest", hot=hot)
         content_if_hit = F.when(F.col("original").isNotNull(), F.col("content"))
-        arrivals = materialize(arrivals.withColumn("content", content_if_hit))
+        arrivals = materialize_compact(arrivals.withColumn("content", content_if_hit))
 
         is_original = F.col("place") == F.col("original")
         originals = arrivals.where(is_original).select("digest", "content")
@@ -101,7 +102,7 @@ class ExactDedupStream(StreamJob):
         )
         differs = ~F.col("content").eqNullSafe(F.col("expected"))
 
-        self._collisions.append(compared.where(differs), version=version)
+        self._collisions.append(gather_small(compared.where(differs)), version=version)
         self._rows.append(arrivals, version=version)
         self._groups.upsert(groups, version=version)
         # Written last, because it marks the batch as complete for readers.

@@ -32,7 +32,14 @@ from signfold.llm.shingles import sample_tokens, shingle_hashes, short_sketches
 from signfold.llm.tiles import count_links, find_cores, list_pairs
 from signfold.operators.components import connected_components
 from signfold.operators.graph import ENDS, both_directions, join_ends
-from signfold.plans.scratch import materialize, materialize_counted, release, scratch_scope
+from signfold.plans.limits import gather_small
+from signfold.plans.scratch import (
+    materialize,
+    materialize_compact,
+    materialize_counted,
+    release,
+    scratch_scope,
+)
 from signfold.plans.skew import spread_join
 
 _MAX_SETS_PER_BLOCK = 1024
@@ -95,7 +102,7 @@ class JaccardJoin:
             .groupBy("row_key")
             .agg((F.count("*") > 1).alias("is_repeated"))
         )
-        keepers = materialize(keepers)
+        keepers = materialize_compact(keepers)
 
         def rows_of(keys: DataFrame) -> DataFrame:
             is_listed = row_key(documents) == keys["row_key"]
@@ -109,8 +116,8 @@ class JaccardJoin:
     def _classify(self, documents: DataFrame) -> DataFrame:
         rows, sets = self._sketch(documents)
         with scratch_scope() as scope:
-            reports = scope.keep(materialize(self._report_links(documents, sets)))
-        members = materialize(
+            reports = scope.keep(materialize_compact(self._report_links(documents, sets)))
+        members = materialize_compact(
             sets.join(_join_forests(reports), "set_key", "left").select(
                 "set_key",
                 "first",
@@ -123,7 +130,7 @@ class JaccardJoin:
         names = members.groupBy("root").agg(
             F.min("first").alias("keeper"), F.sum("n_rows").alias("class_size")
         )
-        named = spread_join(members, materialize(names), "root").select(
+        named = spread_join(members, materialize_compact(names), "root").select(
             "set_key",
             F.col("keeper.doc_id").alias("class_id"),
             F.col("keeper.row_key").alias("keeper_key"),
@@ -150,7 +157,7 @@ class JaccardJoin:
             F.max("n_bytes").alias("n_bytes"),
             *[F.any_value(name).alias(name) for name in ("tokens", "sketch")],
         )
-        return rows, materialize(sets)
+        return rows, materialize_compact(sets)
 
     def _report_links(self, documents: DataFrame, sets: DataFrame) -> DataFrame:
         """``(set_key, root, n_linked)`` from each tile and each core that a set is part of."""
@@ -168,11 +175,13 @@ class JaccardJoin:
 
     def _deal_blocks(self, residents: DataFrame) -> DataFrame:
         """Give each set one ``block`` of the ``n_blocks`` that its home needs."""
-        residents = materialize(residents)
+        residents = materialize_compact(residents)
         load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / _MAX_SETS_PER_BLOCK))
-        sizes = materialize(residents.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")))
+        sizes = materialize_compact(
+            residents.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks"))
+        )
         block = F.xxhash64("home", F.pmod("set_key", "n_blocks"))
-        return materialize(spread_join(residents, sizes, "home").withColumn("block", block))
+        return materialize_compact(spread_join(residents, sizes, "home").withColumn("block", block))
 
     def _set_cores_apart(self, blocks: DataFrame, crowds: DataFrame, texts: DataFrame) -> DataFrame:
         """Fill in ``core``, the key of a home's centre, and give each core blocks of its own."""
@@ -181,7 +190,7 @@ class JaccardJoin:
         company = crowds.groupBy("set_key").agg(F.sum("size").alias("company"))
         typical = F.max(F.struct("company", "set_key"))["set_key"].alias("set_key")
         centres, n_centres = materialize_counted(
-            large.join(company, "set_key", "left").groupBy("home").agg(typical)
+            gather_small(large.join(company, "set_key", "left").groupBy("home").agg(typical))
         )
         if not n_centres:
             return blocks
@@ -214,7 +223,7 @@ def _fetch_texts(documents: DataFrame, blocks: DataFrame) -> DataFrame:
     """A stored table with one ``text`` for each candidate ``set_key``."""
     texts = documents.select(row_key(documents).alias("row_key"), "text")
     found = texts.join(beside_texts(blocks.select("row_key", "set_key")), "row_key").distinct()
-    return materialize(found.select("set_key", whole_text().alias("text")))
+    return materialize_compact(found.select("set_key", whole_text().alias("text")))
 
 
 def _seats(blocks: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -226,7 +235,9 @@ def _seats(blocks: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     meetings = join_ends(pairs, block_of).where(is_open).select(*ends)
 
     # A block first meets each core of its crowd as a whole, so blocks of one core are never paired.
-    present = materialize(crowds.join(blocks, "set_key").select("path", "core", "block").distinct())
+    present = materialize_compact(
+        crowds.join(blocks, "set_key").select("path", "core", "block").distinct()
+    )
     party = F.struct("path", "core").alias("party")
     parties = present.select("path", party, F.col("core").alias("dst_core")).distinct()
     in_crowds = (
@@ -241,7 +252,8 @@ def _seats(blocks: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     )
-    return materialize(blocks.select("block", "set_key", "doc_id", "n_rows").join(sides, "block"))
+    seats = blocks.select("block", "set_key", "doc_id", "n_rows").join(sides, "block")
+    return materialize_compact(seats)
 
 
 def _tiles(texts: DataFrame, seats: DataFrame) -> DataFrame:
@@ -276,7 +288,7 @@ def _choose_homes(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     """
     strongest = F.max("pull").alias("pull")
     own = crowds.groupBy("set_key").agg(F.max(F.struct("size", "path")).alias("pull"))
-    hosts = materialize(crowds.join(own, "set_key").groupBy("path").agg(strongest))
+    hosts = materialize_compact(crowds.join(own, "set_key").groupBy("path").agg(strongest))
     settled = spread_join(crowds, hosts, "path").groupBy("set_key").agg(strongest)
 
     by_key = F.struct(F.lit(0).cast("bigint").alias("size"), F.greatest(*ENDS).alias("path"))
@@ -299,18 +311,19 @@ def _sketch_texts(join: JaccardJoin, texts: pa.Array) -> Columns:
 
 def _join_forests(reports: DataFrame) -> DataFrame:
     """``(set_key, root, n_linked)`` over all tiles, from the stored reports of each."""
-    linked = materialize(
+    linked = materialize_compact(
         reports.groupBy("set_key").agg(
             F.min("root").alias("root"), F.sum("n_linked").alias("n_linked")
         )
     )
-    bridges, n_bridges = materialize_counted(
+    between_trees = (
         reports.select("set_key", F.col("root").alias("src"))
         .join(linked.select("set_key", F.col("root").alias("dst")), "set_key")
         .where(F.col("src") != F.col("dst"))
         .select("src", "dst")
         .distinct()
     )
+    bridges, n_bridges = materialize_counted(gather_small(between_trees))
     if n_bridges:
         merged = spread_join(linked, connected_components(bridges).toDF("root", "lowest"), "root")
         linked = merged.withColumn("root", F.coalesce("lowest", "root"))

@@ -21,6 +21,7 @@ from signfold.functions.counts import total
 from signfold.functions.ranks import DEFAULT_SEED, hashed_draw
 from signfold.llm.columns import beside_texts, row_key
 from signfold.llm.domains import DomainClassifier, domain_posteriors
+from signfold.plans.limits import gather_small
 from signfold.plans.scratch import materialize_observed, release
 from signfold.plans.skew import counted_hot_keys, spread_join
 
@@ -83,7 +84,7 @@ def fit_mixture(
         raise ValueError("the greatest rate has to be positive, and the size cannot be negative")
     domains = classifier.domains
     start = domain_posteriors(documents, classifier).withColumn("rate", F.lit(1.0))
-    stored, available = _store(start, len(domains))
+    stored, available = _store(gather_small(start), len(domains))
     targets = _targets(domains, available, weights, n_tokens, max_rate)
     allowed = tolerance * sum(targets)
     # With these sizes the problem's curvature is at most 1, so a step of 1 is always safe.

@@ -19,7 +19,7 @@ from signfold.llm.batches import Columns, with_computed
 from signfold.llm.columns import whole_text
 from signfold.llm.passages import PASSAGE_BYTES, passage_features, split_passages
 from signfold.llm.sampling import bounded_sample
-from signfold.plans.scratch import materialize, release
+from signfold.plans.scratch import materialize_compact, release
 
 DEFAULT_MAX_DOCUMENTS = 6_000
 DEFAULT_MAX_PASSAGES = 40_000
@@ -55,8 +55,8 @@ def fit_quality_classifier(
             not at all. Training holds about 2 KB per passage in the calling process.
     """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-    marks = materialize(marks.groupBy("doc_id").agg(F.avg("quality").alias("label")))
-    sample = materialize(
+    marks = materialize_compact(marks.groupBy("doc_id").agg(F.avg("quality").alias("label")))
+    sample = materialize_compact(
         documents.select("doc_id", "text")
         .join(F.broadcast(bounded_sample(marks, max_documents, seed)), "doc_id")
         .groupBy("doc_id", "label")

@@ -27,7 +27,8 @@ from signfold.operators.labelings import Labelings, in_batches, labeling_names
 from signfold.operators.labels import canonical_labels, label_edges, same_cluster
 from signfold.operators.merges import apply_merges, compose_levels
 from signfold.plans.combine import add_up
-from signfold.plans.scratch import materialize, materialize_counted, release
+from signfold.plans.limits import gather_small
+from signfold.plans.scratch import materialize, materialize_compact, materialize_counted, release
 
 logger = logging.getLogger(__name__)
 
@@ -43,17 +44,17 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     for step in itertools.count():
         hubs, lowest = find_hubs(live), _lowest_neighbors(live, step)
         onward = lowest.toDF("src_cluster", "dst_cluster")
-        levels.append(materialize(apply_merges(lowest, onward, giants=hubs)))
+        levels.append(materialize_compact(apply_merges(lowest, onward, giants=hubs)))
         labelled = label_edges(live, levels[-1], keep_unlabelled=True, hubs=hubs)
         between = labelled.select("src_cluster", "dst_cluster").toDF(*ENDS)
-        contracted, n_pairs = materialize_counted(simple_pairs(between))
+        contracted, n_pairs = materialize_counted(gather_small(simple_pairs(between)))
         logger.info("%d pairs are left after %d contraction(s)", n_pairs, step + 1)
         release(live)
         live = contracted
         if not n_pairs:
             break
     everyone = graph_vertices(graph) if vertices is None else vertices
-    roots = materialize(compose_levels(everyone, levels))
+    roots = materialize_compact(compose_levels(everyone, levels))
     release(graph, live, *levels)
     return canonical_labels(roots)
 
